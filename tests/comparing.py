@@ -1,0 +1,68 @@
+"""Comparing results with DuckDB's or with rows worked out in plain Python."""
+
+import math
+from collections.abc import Iterable
+from pathlib import Path
+
+import duckdb
+from pyspark.sql import DataFrame
+
+from tillwatch.queries.cross_checks import duckdb_sql
+
+INPUT_TABLES = ("card_transactions", "history_lines", "topic_messages", "merchants", "score_log")
+
+
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with a view for each input table of a data folder."""
+    connection = duckdb.connect()
+    connection.execute("SET TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        path = Path(data_dir, f"{name}.parquet")
+        if path.exists():
+            connection.read_parquet(str(path)).create_view(name)
+    return connection
+
+
+def select(data_dir: str, sql: str) -> list[dict]:
+    with connect(data_dir) as connection:
+        return connection.sql(sql).to_arrow_table().to_pylist()
+
+
+def stated_rows(data_dir: str, query_name: str) -> list[dict]:
+    """What a query's DuckDB statement gives."""
+    return select(data_dir, duckdb_sql(query_name))
+
+
+def rows_of(frame: DataFrame) -> list[dict]:
+    """A frame's rows, with timestamps in UTC whatever the machine's time zone is."""
+    return frame.toArrow().to_pylist()
+
+
+def keep(rows: Iterable[dict], *names: str) -> list[dict]:
+    return [{name: row[name] for name in names} for row in rows]
+
+
+def assert_same_rows(actual: DataFrame | list[dict], expected: Iterable[dict], ordered: bool = False) -> None:
+    """Columns must agree in name and order, doubles up to rounding noise, and everything else exactly."""
+    actual = rows_of(actual) if isinstance(actual, DataFrame) else actual
+    expected = list(expected)
+    if not ordered:
+        actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
+    for got, wanted in zip(actual, expected):
+        assert list(got) == list(wanted)
+        assert all(_same(got[name], wanted[name]) for name in got), f"\n got    {got}\n wanted {wanted}"
+    assert len(actual) == len(expected)
+
+
+def _sort_key(row: dict) -> tuple:
+    inexact = {name for name, value in row.items() if value is None or isinstance(value, float)}
+    return (
+        [str(getattr(value, "timestamp", lambda: value)()) for name, value in row.items() if name not in inexact],
+        [f"{value or 0:.6e}" for name, value in row.items() if name in inexact],
+    )
+
+
+def _same(got: object, wanted: object) -> bool:
+    if isinstance(got, float) and isinstance(wanted, float):
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(got) and math.isnan(wanted))
+    return got == wanted
