@@ -1,104 +1,112 @@
 """Strict parsing of JSON events, entirely with Spark's own expressions.
 
-Spark's JSON reader forgives too much for a contract: it turns numbers into strings and ignores
-whatever follows the first value. So a line is read once as text, which gives the values, and once
-as variants, which give each value's real JSON type.
+Spark's JSON reader forgives too much for a contract: it turns numbers into strings, rounds them on
+the way and ignores whatever follows the first value. So each string and number of a line is first
+turned into a tagged string: ``"abc"`` becomes ``":abc"`` and ``1.50`` becomes ``"1.50:"``. One parse
+then gives every field exactly as it was written, together with its JSON type.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from tillwatch import schemas
 from tillwatch.events import CHANNELS, FIELDS, LAST_EVENT_MS, Field
 
+# JSON's grammar of strings and numbers. A string that is cut off ends with the line, and a number in
+# the place of a name stays untagged, so that both remain the errors that they are.
+_STRING = r'"((?:[^"\\]++|\\.?)*+)(?:"|\z)'
+_NUMBER = r"((?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))(?!\s*:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
-def parse_events(lines: DataFrame) -> DataFrame:
+def parse_events(lines: DataFrame, spellings: Mapping[str, str] | None = None) -> DataFrame:
     """Add the event's columns, ``reason`` and ``field_name`` to rows that have a ``line_text``.
 
     ``reason`` is null for a valid line. Otherwise it names the first rule that the line breaks
     (``not_an_object``, ``missing_field``, ``wrong_type``, ``unknown_channel``, ``out_of_range``),
     ``field_name`` is the first field that breaks it, and the event's columns mean nothing.
+
+    ``spellings`` gives the JSON name of each field that the sender calls something else.
     """
-    line = F.col("line_text")
-    readings = F.struct(
-        _single_object(line).alias("_texts"),
-        F.from_json(line, _all_fields_as("variant"), _STRICT).alias("_variants"),
-    )
+    spellings = spellings or {}
+    if unknown := set(spellings) - {field.name for field in FIELDS}:
+        raise ValueError(f"The event has no field {', '.join(sorted(unknown))}.")
+    json_names = [spellings.get(field.name, field.name) for field in FIELDS]
     # Filters cannot be pushed through a generator, which keeps them from parsing the line again for each field.
-    parsed = lines.select("*", F.inline(F.array(readings)))
+    parsed = lines.select("*", F.explode(_single_object(F.col("line_text"), json_names)).alias("_tokens"))
     typed = parsed.withColumns({field.column: _value(field) for field in FIELDS})
-    return typed.withColumn("_fault", _first_fault()).select("*", "_fault.*").drop("_texts", "_variants", "_fault")
+    return typed.select("*", F.inline(F.array(_first_fault()))).drop("_tokens")
 
 
-def _all_fields_as(sql_type: str) -> str:
-    return "struct<" + ", ".join(f"{field.name}: {sql_type}" for field in FIELDS) + ">"
+def _single_object(line: Column, json_names: list[str]) -> Column:
+    """An array with one element: the line's tagged fields, or null unless the line is exactly one JSON object.
 
-
-def _single_object(line: Column) -> Column:
-    """The line's fields as text, or null unless it is exactly one JSON object.
-
-    The line is parsed inside a list, followed by an end mark made from its own hash. Only a single
-    complete value leaves that mark in second place.
+    The line is parsed inside a list, followed by an end mark whose untagged name no line can contain.
+    Only a single complete value leaves that mark in second place.
     """
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(',{"txn_id":"'), mark, F.lit('"}]}'))
-    parsed = F.from_json(wrapped, f"items array<{_all_fields_as('string')}>, broken string", _STRICT)
+    tagged = F.regexp_replace(line, f"(?s){_STRING}|{_NUMBER}", '"$2:$1"')
+    item = schemas.schema(**{f":{name}": schemas.TEXT for name in json_names}, end=schemas.TEXT)
+    parsed = F.from_json(
+        F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":"mark"}]}')),
+        schemas.schema(items=ArrayType(item), broken=schemas.TEXT),
+        _STRICT,
+    )
+    by_field = schemas.schema(**{field.name: schemas.TEXT for field in FIELDS}, end=schemas.TEXT)
 
     def first_item(outcome: Column) -> Column:
-        whole = outcome["broken"].isNull() & (F.get(outcome["items"], 1)["txn_id"] == mark)
-        return F.when(whole, F.get(outcome["items"], 0))
+        whole = outcome["broken"].isNull() & F.get(outcome["items"], 1)["end"].isNotNull()
+        return F.when(whole, F.get(outcome["items"], 0).cast(by_field))
 
-    return F.transform(F.array(parsed), first_item)[0]
+    return F.transform(F.array(parsed), first_item)
 
 
-def _text(field: Field) -> Column:
-    return F.col(f"_texts.{field.name}")
-
-
-def _variant(field: Field) -> Column:
-    return F.col(f"_variants.{field.name}")
+def _token(field: Field) -> Column:
+    return F.col(f"_tokens.{field.name}")
 
 
 def _value(field: Field) -> Column:
     """The field in its table type; null if it is out of range."""
+    token = _token(field)
+    number = F.substring_index(token, ":", 1)
     match field.kind:
         case "instant":
-            millis = _text(field).try_cast("long")
+            millis = number.try_cast("long")
             return F.timestamp_millis(F.when(millis.between(0, LAST_EVENT_MS), millis))
         case "money":
-            return F.try_variant_get(_variant(field), "$", "decimal(12,2)")
+            # Rounding a number such as 1e-999999999 as a decimal would write out all of its zeros.
+            return F.when(F.abs(number.try_cast("double")) < 0.001, "0").otherwise(number).try_cast(schemas.MONEY)
         case "int":
-            return _text(field).try_cast("int")
+            return number.try_cast("int")
         case "degrees":
-            return _text(field).try_cast("double")
+            return number.try_cast("double")
         case "flag":
-            return _text(field).eqNullSafe("true")
+            return token.eqNullSafe("true")
         case _:
-            return _text(field)
+            return F.substr(token, F.lit(2))
 
 
-def _has_right_type(field: Field) -> Column:
-    json_type = F.schema_of_variant(_variant(field))
+def _has_wrong_type(field: Field) -> Column:
+    """Null for an absent field."""
+    token = _token(field)
     match field.kind:
         case "text" | "channel":
-            return json_type == "STRING"
+            return ~token.startswith(":")
         case "flag":
-            return json_type == "BOOLEAN"
+            return ~token.isin("true", "false")
         case "instant" | "int":
-            return (json_type != "STRING") & _text(field).rlike(r"^-?\d+$")
+            return ~token.rlike(r"^-?\d+:")
         case _:
-            return json_type.rlike("^(BIGINT|DECIMAL|DOUBLE)")
+            return ~token.rlike(r"^-?\d")
 
 
 def _first_fault() -> Column:
     """A struct of ``reason`` and ``field_name``, or null for a valid line."""
-    checks = [("not_an_object", None, F.col("_texts").isNull())]
-    checks += [("missing_field", field.name, _text(field).isNull()) for field in FIELDS if field.required]
-    checks += [
-        ("wrong_type", field.name, _text(field).isNotNull() & ~_has_right_type(field).eqNullSafe(True))
-        for field in FIELDS
-    ]
+    checks = [("not_an_object", None, F.col("_tokens").isNull())]
+    checks += [("missing_field", field.name, _token(field).isNull()) for field in FIELDS if field.required]
+    checks += [("wrong_type", field.name, _has_wrong_type(field)) for field in FIELDS]
     checks += [("unknown_channel", "channel", ~F.col("channel").isin(*CHANNELS))]
     checks += [
         ("out_of_range", field.name, F.col(field.column).isNull())

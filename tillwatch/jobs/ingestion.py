@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch import schemas
 from tillwatch.functions.event_json import parse_events
+from tillwatch.operators.keyed import without_keys_of
 from tillwatch.plans import messages, silver, windows
 from tillwatch.session import in_parallel
 from tillwatch.sources.exports import read_lines
@@ -28,7 +29,7 @@ def publish_exports(exports: str, topic: Topic, rejected: Table) -> None:
     """Publish each valid line that the topic does not hold yet, keyed by merchant, and set the others aside."""
 
     def publish(events: DataFrame) -> None:
-        topic.publish(messages.with_message(events.join(topic.origins(), _ORIGIN, "left_anti")))
+        topic.publish(messages.with_message(without_keys_of(events, topic.origins(), _ORIGIN)))
 
     _deliver_valid_lines(exports, publish, rejected)
 

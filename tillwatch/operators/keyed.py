@@ -34,6 +34,16 @@ def with_keys_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return lookup(rows, others.select(key).distinct(), key, "left_semi")
 
 
+def without_keys_of(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows, unique by ``key``, whose key does not occur in ``stored``.
+
+    A plain anti join would shuffle all that is stored for the sake of a few new rows, as Spark can only
+    broadcast its right side. Looking the new keys up first lets it broadcast those if they measure small.
+    """
+    known = stored.select(*key).join(rows.select(*key), list(key), "left_semi")
+    return rows.join(known, list(key), "left_anti")
+
+
 def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep a key's first row within each Arrow batch, without a shuffle or state.
 

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tillwatch.functions.clock import micros
 from tillwatch.functions.sampling import uniform_draw
+from tillwatch.sources.scratch import materialize
 
 # The setting for the size below which a key is never cut.
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
@@ -80,14 +81,17 @@ class _Cuts:
     size: int
     key_hashes: list[int]
 
-    def slice_of(self, position: Column) -> Column:
-        """The number of cut points at or before a position, by binary search."""
+    def slices_of(self, positions: Column) -> Column:
+        """For each position of an array, the number of cut points at or before it, by binary search."""
         strides = F.lit([2**power for power in reversed(range(self.size.bit_length()))])
 
-        def narrow(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(self.points, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+        def search(position: Column) -> Column:
+            def narrow(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(self.points, passed + stride - 1) <= position, passed + stride).otherwise(passed)
 
-        return F.aggregate(strides, F.lit(0), narrow)
+            return F.aggregate(strides, F.lit(0), narrow)
+
+        return F.transform(positions, search)
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,10 @@ class Timeline:
         return Measure(partial(F.last, ignorenulls=True), row, last_row=-1, combine_unordered=F.max)
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure, null where its frame is empty. Runs one small job to size the keys."""
+        """Add one column per measure, null where its frame is empty.
+
+        Runs one small job to size the keys and, only if some are cut, one pass to sum up their slices.
+        """
         time = F.col(self.order[0])
         if isinstance(rows.schema[self.order[0]].dataType, T.TimestampType):
             time = F.unix_micros(time)
@@ -132,15 +139,15 @@ class Timeline:
         return F.struct(self._key_hash.alias("_key_hash"), time.alias("_time"), *ties)
 
     def _run_windows(self, rows: DataFrame, group: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
-        window = Window.partitionBy(*group)
+        in_time = Window.partitionBy(*group).orderBy("_time")
+        in_order = Window.partitionBy(*group).orderBy("_time", *self.order[1:])
         by_row, by_time = {}, {}
         for name, measure in measures.items():
+            total = measure.combine(F.col(name))
             if measure.min_age is None:
-                frame = window.orderBy("_time", *self.order[1:]).rowsBetween(Window.unboundedPreceding, measure.last_row)
-                by_row[name] = measure.combine(F.col(name)).over(frame)
+                by_row[name] = total.over(in_order.rowsBetween(Window.unboundedPreceding, measure.last_row))
             else:
-                frame = window.orderBy("_time").rangeBetween(Window.unboundedPreceding, -measure.min_age)
-                by_time[name] = measure.combine(F.col(name)).over(frame)
+                by_time[name] = total.over(in_time.rangeBetween(Window.unboundedPreceding, -measure.min_age))
         # The finer order comes first, so that one sort serves both kinds of frame.
         return rows.withColumns(by_row).withColumns(by_time)
 
@@ -176,19 +183,20 @@ class Timeline:
         for measure in measures.values():
             if measure.min_age is not None:
                 positions[_first_slice(measure)] = self._position(F.col("_time") + measure.min_age, before_all_ties)
-        is_cut = self._key_hash.isin(cuts.key_hashes)
-        return rows.withColumns(
-            {name: F.when(is_cut, cuts.slice_of(position)).otherwise(0) for name, position in positions.items()}
+        slices = F.when(self._key_hash.isin(cuts.key_hashes), cuts.slices_of(F.array(*positions.values())))
+        return rows.withColumn("_slices", slices).withColumns(
+            {name: F.zeroifnull(F.col("_slices")[index]) for index, name in enumerate(positions)}
         )
 
     def _hand_over(self, placed: DataFrame, measures: Mapping[str, Measure]) -> list[DataFrame]:
         """The extra rows that tell each slice about the others."""
         slice_columns = sorted({"_slice", *map(_first_slice, measures.values())})
         target = F.col("_target")
-        parts = (
+        time_if_elsewhere = F.when(target != F.col("_slice"), F.col("_time"))
+        parts = materialize(
             placed.withColumn("_target", F.explode(F.array_distinct(F.array(*slice_columns))))
             .withColumns(_counted_in(target, measures))
-            .groupBy(*self.key, target.alias("_slice"), F.when(target != F.col("_slice"), F.col("_time")).alias("_time"))
+            .groupBy(*self.key, target.alias("_slice"), time_if_elsewhere.alias("_time"))
             .agg(*_totals(measures))
         )
         per_slice = parts.groupBy(*self.key, "_slice").agg(*_totals(measures))

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.operators.keyed import without_keys_of
 from tillwatch.sources.files import Location
 
 
@@ -82,7 +83,7 @@ class Table:
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows, unique by ``key``, whose key is not stored yet. Stored files are never touched."""
-        self.append(rows.join(self.read_or_empty().select(*key), list(key), "left_anti"))
+        self.append(without_keys_of(rows, self.read_or_empty(), key))
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that have the keys of ``rows``, and add the others. Null keys match each other.
