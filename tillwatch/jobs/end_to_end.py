@@ -21,16 +21,21 @@ log = logging.getLogger(__name__)
 
 
 def run_all(
-    exports: str, topic: Topic, lakehouse: Lakehouse, report_date: date, recipe: Recipe = STANDARD
+    exports: str,
+    topic: Topic,
+    lakehouse: Lakehouse,
+    report_date: date,
+    recipe: Recipe = STANDARD,
+    spellings: ingestion.Spellings = None,
 ) -> list[reporting.Outcome]:
     """Run every stage and return the reports' outcomes; those that need alerts are skipped unless gold has some.
 
     To restart, run it again: publishing and ingestion go on from where they stopped, and the later
     stages replace their output.
     """
-    ingestion.publish_exports(exports, topic, lakehouse.rejected_lines)
+    ingestion.publish_exports(exports, topic, lakehouse.rejected_lines, spellings)
     ingestion.ingest(topic.stream(), lakehouse)
-    transactions = materialize(silver.transactions(lakehouse.bronze.read()))
+    transactions = materialize(silver.transactions(lakehouse.bronze.read_or_empty()))
     in_parallel(
         lakehouse.spark,
         lambda: lakehouse.silver.overwrite(transactions),
@@ -47,7 +52,7 @@ def run_all(
 def reconcile(lakehouse: Lakehouse) -> DataFrame:
     """Per event date, the rows in each stored layer and a few totals that should be plausible."""
     layers = {
-        "bronze": lakehouse.bronze.read().select("event_date"),
+        "bronze": lakehouse.bronze.read_or_empty().select("event_date"),
         "silver": lakehouse.silver.read().select("event_date", "amount", "is_fraud"),
         "feature": silver.with_event_date(lakehouse.features.read()).select("event_date", "geo_speed"),
     }

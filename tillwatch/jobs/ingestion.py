@@ -1,7 +1,7 @@
 """Getting events in: exports to the topic or to bronze, and the topic to bronze."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,20 @@ log = logging.getLogger(__name__)
 
 _ORIGIN = schemas.LINE_ORIGIN.names
 
+# For each event field that a sender calls something else, its name in their JSON.
+Spellings = Mapping[str, str] | None
 
-def publish_exports(exports: str, topic: Topic, rejected: Table) -> None:
+
+def publish_exports(exports: str, topic: Topic, rejected: Table, spellings: Spellings = None) -> None:
     """Publish each valid line that the topic does not hold yet, keyed by merchant, and set the others aside."""
 
     def publish(events: DataFrame) -> None:
         topic.publish(messages.with_message(without_keys_of(events, topic.origins(), _ORIGIN)))
 
-    _deliver_valid_lines(exports, publish, rejected)
+    _deliver_valid_lines(exports, spellings, publish, rejected)
 
 
-def load_exports(exports: str, lakehouse: Lakehouse) -> None:
+def load_exports(exports: str, lakehouse: Lakehouse, spellings: Spellings = None) -> None:
     """Add each valid line that is not loaded yet to the bronze history, and set the others aside.
 
     The rows arrive at the time of the load and in line order, so the table can feed any job that reads bronze.
@@ -45,12 +48,14 @@ def load_exports(exports: str, lakehouse: Lakehouse) -> None:
         arrival = {"record_id": F.col("sequence") + table.greatest("record_id"), "arrived_at": F.current_timestamp()}
         table.insert_new(silver.with_event_date(events.withColumns(arrival)), _ORIGIN)
 
-    _deliver_valid_lines(exports, load, lakehouse.rejected_lines)
+    _deliver_valid_lines(exports, spellings, load, lakehouse.rejected_lines)
 
 
-def _deliver_valid_lines(exports: str, deliver: Callable[[DataFrame], None], rejected: Table) -> None:
+def _deliver_valid_lines(
+    exports: str, spellings: Spellings, deliver: Callable[[DataFrame], None], rejected: Table
+) -> None:
     is_rejected = F.col("reason").isNotNull()
-    parsed = parse_events(read_lines(rejected.spark, exports))
+    parsed = parse_events(read_lines(rejected.spark, exports), spellings)
     lines = materialize(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
 
     def set_aside(faulty: DataFrame) -> None:
@@ -58,17 +63,18 @@ def _deliver_valid_lines(exports: str, deliver: Callable[[DataFrame], None], rej
         for reason, count in sorted(faulty.groupBy("reason").count().collect()):
             log.warning("%d lines are rejected as %s; see %s", count, reason, rejected.path)
 
-    in_parallel(rejected.spark, lambda: deliver(lines.where(~is_rejected)), lambda: set_aside(lines.where(is_rejected)))
+    valid, faulty = lines.where(~is_rejected), lines.where(is_rejected)
+    in_parallel(rejected.spark, lambda: deliver(valid), lambda: set_aside(faulty))
 
 
 def ingest(topic: DataFrame, lakehouse: Lakehouse, follow: bool = False) -> None:
     """Stream messages into the lakehouse's bronze table, resuming where the last run stopped."""
-    run(*_bronze_writers(topic, lakehouse), follow=follow)
+    run(_bronze_writer(topic, lakehouse), follow=follow)
 
 
 def ingest_and_monitor(topic: DataFrame, lakehouse: Lakehouse, follow: bool = False, echo_rows: int = 0) -> None:
     """Run the bronze append and the live customer windows together; if either fails, both stop."""
-    run(*_bronze_writers(topic, lakehouse), monitor_writer(topic, lakehouse, echo_rows), follow=follow)
+    run(_bronze_writer(topic, lakehouse), monitor_writer(topic, lakehouse, echo_rows), follow=follow)
 
 
 def monitor_writer(topic: DataFrame, lakehouse: Lakehouse, echo_rows: int = 0) -> DataStreamWriter:
@@ -82,5 +88,5 @@ def window_feed(lakehouse: Lakehouse) -> BatchTable:
     return lakehouse.live("customer_windows", windows.CUSTOMER_WINDOWS)
 
 
-def _bronze_writers(topic: DataFrame, lakehouse: Lakehouse) -> list[DataStreamWriter]:
+def _bronze_writer(topic: DataFrame, lakehouse: Lakehouse) -> DataStreamWriter:
     return layers.topic_to_bronze(topic, lakehouse.bronze, lakehouse.rejected_messages, lakehouse.checkpoint("bronze"))

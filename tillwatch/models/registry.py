@@ -39,7 +39,7 @@ class ModelRegistry:
         if version is None:
             raise FileNotFoundError(f"No model has been promoted in {self._folder}.")
         if self._loaded is None or self._loaded[0] != version:
-            self._loaded = version, FraudModel.load(self.version_folder(version))
+            self._loaded = version, FraudModel.load(self._spark, self.version_folder(version))
         return self._loaded
 
     def _promotions(self) -> list[str]:

@@ -40,7 +40,8 @@ def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into bronze, quarantining unreadable messages, and return the bronze table."""
     lakehouse = new_lakehouse(spark)
     ingestion.ingest(topic_stream(spark, data_dir), lakehouse)
-    return lakehouse.bronze.read().select(F.col("record_id").alias("message_id"), *schemas.EVENT.names, "event_date")
+    bronze = lakehouse.bronze.read_or_empty()
+    return bronze.select(F.col("record_id").alias("message_id"), *schemas.EVENT.names, "event_date")
 
 
 def topic_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:

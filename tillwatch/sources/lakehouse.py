@@ -61,7 +61,7 @@ class Lakehouse:
 
     @property
     def rejected_messages(self) -> Table:
-        return self._table("quarantine/messages", schemas.REJECTED_MESSAGES)
+        return self._table("quarantine/messages", schemas.REJECTED_MESSAGES, ["status"])
 
     @property
     def rejected_arrivals(self) -> Table:
@@ -92,7 +92,9 @@ class Lakehouse:
     def declare(self) -> None:
         """Create the three databases and five tables if they are absent. Stored data is kept."""
         for name, table in self.catalogued.items():
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.partition('.')[0]}")
+            layer = name.partition(".")[0]
+            layer_folder = Location(self.spark, f"{self.root}/{layer}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {_quoted(layer_folder)}")
             location = Location(self.spark, table.path)
             if self.spark.catalog.tableExists(name):
                 self._require_location(name, location)
@@ -135,8 +137,12 @@ class Lakehouse:
 
 def _create_table(name: str, table: Table, location: Location) -> str:
     partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-    quoted = location.qualified().replace("\\", "\\\\").replace("'", "\\'")
     return (
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) "
-        f"USING {table.format} {partitioning} LOCATION '{quoted}'"
+        f"USING {table.format} {partitioning} LOCATION {_quoted(location)}"
     )
+
+
+def _quoted(location: Location) -> str:
+    """A path as a string literal of SQL."""
+    return "'" + location.qualified().replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,17 +12,25 @@ from tillwatch.sources.files import Location
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[Location] | None] = ContextVar("short_lived", default=None)
 
-def application_folder(spark: SparkSession) -> str:
-    """This application's own folder under ``spark.checkpoint.dir``, removed when the application ends."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
-    if shared is None:
-        if not context.master.startswith("local"):
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``, which MLlib then checkpoints to as well.
+
+    Only a local session may leave it unset, and gets a temporary folder.
+    """
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER, None)
+    if context.getCheckpointDir() is None:
+        if named is None and not context.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-        shared = context.getCheckpointDir()
-    folder = f"{shared.rstrip('/')}/tillwatch-{context.applicationId}"
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="tillwatch-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder in the shared one, removed when the application ends."""
+    folder = f"{shared_folder(spark)}/tillwatch-{spark.sparkContext.applicationId}"
     Location(spark, folder).create_temporary_folder()
     return folder
 
@@ -38,4 +49,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)
+    if (written := _short_lived.get()) is not None:
+        written.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived() -> Iterator[None]:
+    """Remove what :func:`materialize` writes in a block when the block ends, so that a stream piles nothing up."""
+    written: list[Location] = []
+    outer = _short_lived.set(written)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in written:
+            folder.remove()

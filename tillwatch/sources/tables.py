@@ -68,15 +68,16 @@ class Table:
         return (self.exists() and self.read().agg(F.max(id_column)).first()[0]) or 0
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, oldest first; by default one file per core in each batch."""
+        """The table's files as a stream, oldest first; by default each batch takes all that are new."""
         self._require()
-        limit = files_per_batch or self.spark.sparkContext.defaultParallelism
-        reader = self.spark.readStream.schema(self.schema).format(self.format).option("maxFilesPerTrigger", limit)
-        return reader.load(self.path).select(*self.schema.names)
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.spark.readStream.load(self.path, self.format, self.schema, **limit).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, whatever partition overwrite mode the session has."""
         self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+        for staged in self._unfinished_upserts():
+            staged._marker("_DONE").create_marker()
 
     def append(self, rows: DataFrame) -> None:
         isolated(self._writer(rows)).save(self.path, mode="append")
@@ -96,20 +97,15 @@ class Table:
         same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in key]
         staged = replace(self, path=f"{self._staging_folder}/{uuid.uuid4().hex}")
         staged.overwrite(stored.join(changes, same_key, "left_anti").unionByName(changes))
-        ready = Location(self.spark, f"{staged.path}/_READY")
-        ready.create_marker()
+        staged._marker("_READY").create_marker()
         self.overwrite(staged.read())
-        ready.remove()
+        staged._marker("_READY").remove()
         Location(self.spark, staged.path).remove()
 
     def finish_upsert(self) -> None:
-        """Complete an upsert that an earlier run staged but did not finish copying."""
-        for ready in Location(self.spark, f"{self._staging_folder}/*/_READY").matches():
-            staged = replace(self, path=ready.removesuffix("/_READY"))
-            done = Location(self.spark, f"{staged.path}/_DONE")
-            if not done.exists():
-                self.overwrite(staged.read())
-                done.create_marker()
+        """Complete an upsert that an earlier run staged but did not finish copying, unless it is superseded."""
+        for staged in self._unfinished_upserts():
+            self.overwrite(staged.read())
 
     def sink(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
         """A writer that appends a stream exactly once; readers see only whole batches."""
@@ -122,6 +118,14 @@ class Table:
     def _staging_folder(self) -> str:
         return f"{self.path.rstrip('/')}.staging"
 
+    def _unfinished_upserts(self) -> list["Table"]:
+        ready = Location(self.spark, f"{self._staging_folder}/*/_READY").matches()
+        staged = [replace(self, path=marker.removesuffix("/_READY")) for marker in ready]
+        return [table for table in staged if not table._marker("_DONE").exists()]
+
+    def _marker(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/{name}")
+
     def _require(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"There is no table at {self.path}.")
@@ -147,7 +151,7 @@ class BatchTable(Table):
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch has been written completely."""
-        return Location(self.spark, f"{self.batch(batch_id).path}/_SUCCESS").exists()
+        return self.batch(batch_id)._marker("_SUCCESS").exists()
 
     def batch(self, batch_id: int) -> Table:
         """One batch as a table of its own."""

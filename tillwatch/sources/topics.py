@@ -34,8 +34,9 @@ class FolderTopic:
         return self._table.read().select(*schemas.MESSAGES.names)
 
     def stream(self) -> DataFrame:
-        """The messages from the earliest on, each partition's in their order."""
-        return self._table.stream(self.files_per_batch).select(*schemas.MESSAGES.names)
+        """The messages from the earliest on, each partition's in their order; by default a file per core at a time."""
+        limit = self.files_per_batch or self.spark.sparkContext.defaultParallelism
+        return self._table.stream(limit).select(*schemas.MESSAGES.names)
 
     def origins(self) -> DataFrame:
         """The ``source_file`` and ``line_no`` of every published message."""
@@ -54,7 +55,8 @@ class FolderTopic:
 
     @property
     def _table(self) -> Table:
-        return Table(self.spark, self.path, schemas.schema(schemas.MESSAGES, schemas.LINE_ORIGIN), ["topic_partition"])
+        columns = schemas.schema(schemas.MESSAGES, schemas.LINE_ORIGIN)
+        return Table(self.spark, self.path, columns, ["topic_partition"])
 
 
 @dataclass(frozen=True)
@@ -77,6 +79,7 @@ class KafkaTopic:
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.enable.idempotence": "true",
+            "kafka.linger.ms": "5",
         }
 
     def read(self) -> DataFrame:

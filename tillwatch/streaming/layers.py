@@ -1,5 +1,7 @@
 """Streams that fill the lakehouse: topic to bronze, bronze to silver, and the category dashboard."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,13 +17,33 @@ from tillwatch.streaming.runner import each_batch
 DASHBOARD = schemas.schema(dashboards.CATEGORY_DAYS, last_batch_id=schemas.LONG)
 
 
-def topic_to_bronze(topic: DataFrame, bronze: Table, quarantine: Table, checkpoint: str) -> list[DataStreamWriter]:
-    """Append every readable message's event to bronze, and every other message to the quarantine, exactly once."""
-    decoded = messages.decode(topic)
-    return [
-        bronze.sink(silver.with_event_date(messages.arrivals(decoded)), f"{checkpoint}/events"),
-        quarantine.sink(messages.unreadable(decoded), f"{checkpoint}/quarantine"),
-    ]
+def topic_to_bronze(topic: DataFrame, bronze: Table, quarantine: Table, checkpoint: str) -> DataStreamWriter:
+    """Append every readable message's event to bronze, and every other message to the quarantine, exactly once.
+
+    Only the first batch after a start or a failure can have been written before, in whole or in part,
+    so only that one is compared with what is stored. Spark's file sink would need the topic read twice
+    for two tables, and its log would hide the rows that a batch job loaded into bronze.
+    """
+    next_unwritten = None
+
+    def handle(decoded: DataFrame, batch_id: int) -> None:
+        nonlocal next_unwritten
+        is_unwritten, next_unwritten = batch_id == next_unwritten, None
+
+        def add(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
+            if is_unwritten:
+                table.append(rows)
+            else:
+                table.insert_new(rows, identity)
+
+        in_parallel(
+            bronze.spark,
+            lambda: add(bronze, silver.with_event_date(messages.arrivals(decoded)), schemas.ARRIVAL_ORDER),
+            lambda: add(quarantine, messages.unreadable(decoded), schemas.MESSAGE_ORDER),
+        )
+        next_unwritten = batch_id + 1
+
+    return each_batch(messages.decode(topic), checkpoint, handle)
 
 
 def bronze_to_silver(arrivals: DataFrame, table: Table, quarantine: BatchTable, checkpoint: str) -> DataStreamWriter:
@@ -65,6 +87,7 @@ def category_dashboard(transactions: DataFrame, master: DataFrame, table: Table,
             else (F.col(f"added.{name}") + F.zeroifnull(f"stored.{name}")).cast(DASHBOARD[name].dataType).alias(name)
             for name in added.columns
         ]
-        table.upsert(pending.select(*totals, F.lit(batch_id).cast("long").alias("last_batch_id")), dashboards.CATEGORY_KEY)
+        stamp = F.lit(batch_id).cast("long").alias("last_batch_id")
+        table.upsert(pending.select(*totals, stamp), dashboards.CATEGORY_KEY)
 
     return each_batch(transactions, checkpoint, handle)

@@ -6,7 +6,9 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_POLL_SECONDS = 0.2
+from tillwatch.sources.scratch import short_lived
+
+_POLL_SECONDS = 0.5
 
 
 @contextmanager
@@ -35,7 +37,7 @@ def each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
     """A writer that hands every micro-batch and its id to ``handle``, which must be safe to repeat after a stop."""
 
     def handle_once_read(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with short_lived(), cached(batch):
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(handle_once_read).option("checkpointLocation", checkpoint)
