@@ -1,25 +1,24 @@
 """Comparing results with DuckDB's or with rows worked out in plain Python."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillwatch.queries.cross_checks import duckdb_sql
-
-INPUT_TABLES = ("card_transactions", "history_lines", "topic_messages", "merchants", "score_log")
+from tests.support.rows import INPUT_SCHEMAS
+from tillwatch.queries.cross_checks import duckdb_sql, with_shared_views
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table of a data folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.read_parquet(str(path)).create_view(name)
+    for name in INPUT_SCHEMAS:
+        connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
     return connection
 
 
@@ -33,11 +32,28 @@ def stated_rows(data_dir: str, query_name: str) -> list[dict]:
     return select(data_dir, duckdb_sql(query_name))
 
 
+def shared_rows(data_dir: str, sql: str) -> list[dict]:
+    """What a statement over the shared views, such as ``transactions`` or ``scored``, gives."""
+    return select(data_dir, with_shared_views(sql))
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     """A frame's rows, with timestamps in UTC whatever the machine's time zone is."""
     return frame.toArrow().to_pylist()
 
 
+def values_of(frame: DataFrame, column: str, order: str = "txn_id") -> list:
+    """One column of a frame, in the order of another."""
+    return [row[column] for row in sorted(rows_of(frame), key=itemgetter(order))]
+
+
+def grouped(rows: Iterable[dict], *key: str) -> dict[object, list[dict]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[itemgetter(*key)(row)].append(row)
+    return dict(groups)
+
+
 def keep(rows: Iterable[dict], *names: str) -> list[dict]:
     return [{name: row[name] for name in names} for row in rows]
 

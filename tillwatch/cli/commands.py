@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
+from tillwatch.events import CURRENT_VERSION, SPANISH_SPELLINGS, avro_schema
 from tillwatch.functions.clock import midnight
 from tillwatch.jobs import end_to_end, gold, ingestion, live, reporting, silver, training
 from tillwatch.models.classifier import STANDARD, Recipe, labelled_features
 from tillwatch.models.registry import ModelRegistry
+from tillwatch.plans import messages
 from tillwatch.plans.silver import transactions
 from tillwatch.queries import catalogue
 from tillwatch.sources.lakehouse import Lakehouse
@@ -41,18 +43,31 @@ def create(spark: SparkSession, lakehouse: str, arrivals: str, merchants: str, f
 
 
 @_command
-def publish(spark: SparkSession, exports: str, topic: str, quarantine: str, spelling: Pairs = None) -> None:
+def print_schema(spark: SparkSession, schema_id: int = CURRENT_VERSION) -> None:
+    """Print the event's Avro schema, for a schema registry or for other consumers of the topic."""
+    print(avro_schema(schema_id))
+
+
+@_command
+def publish(
+    spark: SparkSession, exports: str, topic: str, quarantine: str, spanish: bool = False, spelling: Pairs = None
+) -> None:
     """Publish the valid lines of JSON exports to the topic, each once, and set the others aside."""
     rejected = Table(spark, quarantine, schemas.REJECTED_LINES)
-    ingestion.publish_exports(exports, open_topic(spark, topic), rejected, dict(spelling or ()))
+    ingestion.publish_exports(exports, open_topic(spark, topic), rejected, _spellings(spanish, spelling))
 
 
 @_command
 def load_history(
-    spark: SparkSession, exports: str, lakehouse: str, spelling: Pairs = None, format: str = "parquet"
+    spark: SparkSession,
+    exports: str,
+    lakehouse: str,
+    spanish: bool = False,
+    spelling: Pairs = None,
+    format: str = "parquet",
 ) -> None:
     """Load the valid lines of JSON exports straight into the bronze history, each once."""
-    ingestion.load_exports(exports, Lakehouse(spark, lakehouse, format), dict(spelling or ()))
+    ingestion.load_exports(exports, Lakehouse(spark, lakehouse, format), _spellings(spanish, spelling))
 
 
 @_command
@@ -69,8 +84,8 @@ def ingest(
     """Stream the topic into a bronze table, resuming from the checkpoint."""
     bronze = Table(spark, table, schemas.BRONZE, ["event_date"], format)
     rejected = Table(spark, quarantine, schemas.REJECTED_MESSAGES, ["status"], format)
-    messages = open_topic(spark, topic, batch_limit).stream()
-    run(layers.topic_to_bronze(messages, bronze, rejected, checkpoint), follow=not drain)
+    stream = open_topic(spark, topic, batch_limit).stream()
+    run(layers.topic_to_bronze(stream, bronze, rejected, checkpoint), follow=not drain)
 
 
 @_command
@@ -84,8 +99,8 @@ def monitor(
     format: str = "parquet",
 ) -> None:
     """Stream the topic into bronze and into the live 5-minute customer windows, until either stream ends."""
-    messages = open_topic(spark, topic, batch_limit).stream()
-    ingestion.ingest_and_monitor(messages, Lakehouse(spark, lakehouse, format), not drain, echo_rows)
+    stream = open_topic(spark, topic, batch_limit).stream()
+    ingestion.ingest_and_monitor(stream, Lakehouse(spark, lakehouse, format), not drain, echo_rows)
 
 
 @_command
@@ -236,6 +251,30 @@ def watch_travel(spark: SparkSession, lakehouse: str, drain: bool = False, forma
     live.watch_travel(house, house.bronze.stream(), follow=not drain)
 
 
+@_command
+def close_windows(
+    spark: SparkSession, topic: str, lakehouse: str, batch_limit: int | None = None, drain: bool = False
+) -> None:
+    """Append each customer's 5-minute window of the topic once, when it closes."""
+    live.close_windows(Lakehouse(spark, lakehouse), _topic_events(spark, topic, batch_limit), follow=not drain)
+
+
+@_command
+def join_windows(
+    spark: SparkSession, topic: str, lakehouse: str, batch_limit: int | None = None, drain: bool = False
+) -> None:
+    """Append each event of the topic with the figures of its 5-minute windows, as they close."""
+    live.join_windows(Lakehouse(spark, lakehouse), _topic_events(spark, topic, batch_limit), follow=not drain)
+
+
+@_command
+def filter_resends(
+    spark: SparkSession, topic: str, lakehouse: str, batch_limit: int | None = None, drain: bool = False
+) -> None:
+    """Append the topic's events without those that are sent again within ten minutes."""
+    live.filter_resends(Lakehouse(spark, lakehouse), _topic_events(spark, topic, batch_limit), follow=not drain)
+
+
 @_command
 def keep_dashboard(spark: SparkSession, lakehouse: str, drain: bool = False, format: str = "parquet") -> None:
     """Keep daily totals per merchant category current from the transactions that follow-silver adds."""
@@ -264,6 +303,7 @@ def run_all(
     topic: str,
     lakehouse: str,
     report_date: date | None = None,
+    spanish: bool = False,
     spelling: Pairs = None,
     max_depth: int = STANDARD.max_depth,
     trees: int = STANDARD.rounds,
@@ -271,7 +311,7 @@ def run_all(
 ) -> None:
     """Take JSON exports through topic, bronze, silver, features and model to the reports. Run it again to resume."""
     house, recipe = Lakehouse(spark, lakehouse, format), Recipe(max_depth, trees)
-    day, spellings = report_date or _today(), dict(spelling or ())
+    day, spellings = report_date or _today(), _spellings(spanish, spelling)
     _print_reports(end_to_end.run_all(exports, open_topic(spark, topic), house, day, recipe, spellings))
     end_to_end.reconcile(house).orderBy(F.desc("event_date")).show()
 
@@ -294,10 +334,18 @@ def _arrivals_or_bronze(lakehouse: Lakehouse, path: str | None) -> Table:
     return _arrivals(lakehouse.spark, path) if path else lakehouse.bronze
 
 
+def _topic_events(spark: SparkSession, topic: str, batch_limit: int | None) -> DataFrame:
+    return messages.arrivals(messages.decode(open_topic(spark, topic, batch_limit).stream()))
+
+
 def _labelled(spark: SparkSession, arrivals: str) -> DataFrame:
     return labelled_features(transactions(_arrivals(spark, arrivals).read_checked()))
 
 
+def _spellings(spanish: bool, spelling: Pairs) -> dict[str, str]:
+    return (SPANISH_SPELLINGS if spanish else {}) | dict(spelling or ())
+
+
 def _today() -> date:
     return datetime.now(timezone.utc).date()
 

@@ -3,6 +3,7 @@
 from argparse import ArgumentTypeError
 from datetime import date
 
+from tillwatch.events import VERSIONS
 from tillwatch.queries import catalogue
 
 
@@ -19,6 +20,7 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 OPTIONS = {
     # Inputs
     "exports": {"help": "a folder of JSON-lines files with one event per line"},
+    "spanish": {"action": "store_true", "help": "the exports name their fields in Spanish"},
     "spelling": {"action": "append", "type": pair, "metavar": "FIELD=NAME", "help": "a field's name in the exports"},
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for the topic"},
     "arrivals": {"help": "a table of decoded events as they arrived, such as bronze"},
@@ -49,6 +51,7 @@ OPTIONS = {
     "max_depth": {"type": int, "help": "the depth of each tree (default: %(default)s)"},
     "trees": {"type": int, "help": "the number of boosted trees (default: %(default)s)"},
     # Others
+    "schema_id": {"type": int, "choices": sorted(VERSIONS), "help": "the event's version (default: %(default)s)"},
     "load_no": {"type": int, "help": "the number to record with the rows that this load inserts"},
     "name": {"choices": sorted(catalogue()), "metavar": "NAME", "help": "one of: %(choices)s"},
 }

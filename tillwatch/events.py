@@ -55,6 +55,27 @@ FIELDS = (
 VERSIONS = {1: FIELDS[:14], 2: FIELDS}
 CURRENT_VERSION = 2
 
+# The fields' names in the exports of senders that write them in Spanish.
+SPANISH_SPELLINGS = {
+    "txn_id": "id_transaccion",
+    "event_ms": "timestamp_evento",
+    "customer_id": "id_cliente",
+    "merchant_id": "id_comercio",
+    "terminal_id": "id_terminal",
+    "channel": "canal",
+    "card_hash": "hash_tarjeta",
+    "amount": "monto",
+    "currency": "moneda",
+    "mcc": "mcc",
+    "card_present": "tarjeta_presente",
+    "country": "pais",
+    "lat": "latitud",
+    "lon": "longitud",
+    "device_id": "id_dispositivo",
+    "source_ip": "ip_origen",
+    "is_fraud": "es_fraude",
+}
+
 _AVRO_TYPES = {
     "text": "string",
     "instant": {"type": "long", "logicalType": "timestamp-millis"},

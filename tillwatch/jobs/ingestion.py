@@ -72,20 +72,25 @@ def ingest(topic: DataFrame, lakehouse: Lakehouse, follow: bool = False) -> None
     run(_bronze_writer(topic, lakehouse), follow=follow)
 
 
-def ingest_and_monitor(topic: DataFrame, lakehouse: Lakehouse, follow: bool = False, echo_rows: int = 0) -> None:
-    """Run the bronze append and the live customer windows together; if either fails, both stop."""
-    run(_bronze_writer(topic, lakehouse), monitor_writer(topic, lakehouse, echo_rows), follow=follow)
+def monitor(topic: DataFrame, lakehouse: Lakehouse, follow: bool = False, echo_rows: int = 0) -> BatchTable:
+    """Stream messages into the live customer windows alone, and return :func:`window_feed`."""
+    run(_monitor_writer(topic, lakehouse, echo_rows), follow=follow)
+    return window_feed(lakehouse)
 
 
-def monitor_writer(topic: DataFrame, lakehouse: Lakehouse, echo_rows: int = 0) -> DataStreamWriter:
-    """The stream from messages to :func:`window_feed`."""
-    events = messages.arrivals(messages.decode(topic))
-    return customer_windows.monitor(events, window_feed(lakehouse), lakehouse.checkpoint("monitor"), echo_rows)
+def ingest_and_monitor(topic: DataFrame, lakehouse: Lakehouse, follow: bool = False, echo_rows: int = 0) -> None:
+    """Run the bronze append and the live customer windows together; if either fails, both stop."""
+    run(_bronze_writer(topic, lakehouse), _monitor_writer(topic, lakehouse, echo_rows), follow=follow)
 
 
 def window_feed(lakehouse: Lakehouse) -> BatchTable:
     """The monitor's output: the customer windows that each batch changed."""
-    return lakehouse.live("customer_windows", windows.CUSTOMER_WINDOWS)
+    return lakehouse.live_batches("customer_windows", windows.CUSTOMER_WINDOWS)
+
+
+def _monitor_writer(topic: DataFrame, lakehouse: Lakehouse, echo_rows: int) -> DataStreamWriter:
+    events = messages.arrivals(messages.decode(topic))
+    return customer_windows.monitor(events, window_feed(lakehouse), lakehouse.checkpoint("monitor"), echo_rows)
 
 
 def _bronze_writer(topic: DataFrame, lakehouse: Lakehouse) -> DataStreamWriter:

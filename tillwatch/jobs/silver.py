@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch import schemas
 from tillwatch.plans import merchants, messages, silver
 from tillwatch.session import in_parallel
 from tillwatch.sources.lakehouse import Lakehouse
@@ -48,8 +47,8 @@ def merge_load(lakehouse: Lakehouse, arrivals: DataFrame, load_no: int) -> None:
 
 def follow_bronze(lakehouse: Lakehouse, arrivals: DataFrame, follow: bool = False) -> None:
     """Keep silver current from a stream of arrivals, resuming where the last run stopped."""
-    quarantine = lakehouse.live("negative_amounts", schemas.ARRIVALS)
-    run(layers.bronze_to_silver(arrivals, lakehouse.silver, quarantine, lakehouse.checkpoint("silver")), follow=follow)
+    checkpoint = lakehouse.checkpoint("silver")
+    run(layers.bronze_to_silver(arrivals, lakehouse.silver, lakehouse.negative_amounts, checkpoint), follow=follow)
 
 
 def merge_merchants(lakehouse: Lakehouse, transactions: DataFrame) -> DataFrame:

@@ -22,7 +22,8 @@ class Quality:
     def __str__(self) -> str:
         if self.auc_pr is None:
             return f"no AUC, as {self.frauds} of {self.scored} rows are frauds"
-        return f"AUC-PR {self.auc_pr:.4f} (main), AUC-ROC {self.auc_roc:.4f} on {self.scored} rows, {self.frauds} frauds"
+        areas = f"AUC-PR {self.auc_pr:.4f} (main), AUC-ROC {self.auc_roc:.4f}"
+        return f"{areas} on {self.scored} rows with {self.frauds} frauds"
 
 
 def quality_by(scored: DataFrame, group: str) -> dict[object, Quality]:

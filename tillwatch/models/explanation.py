@@ -49,7 +49,8 @@ def explain_alerts(model: FraudModel, model_folder: str, feature_rows: DataFrame
     alerts = materialize(alerted(scored).select(*alert_columns, *names))
 
     leaves = model.trees.transform(model.assemble(alerts), {model.trees.leafCol: "leaves"})
-    visits = leaves.select("txn_id", F.posexplode(vector_to_array(F.col("leaves")).cast("array<int>")).alias("tree", "leaf"))
+    leaf_per_tree = vector_to_array(F.col("leaves")).cast("array<int>")
+    visits = leaves.select("txn_id", F.posexplode(leaf_per_tree).alias("tree", "leaf"))
     # The credits have one row per leaf, so the recipe bounds them: 120 trees of depth 6 have at most 7,680.
     credits = (
         visits.join(F.broadcast(leaf_credits), ["tree", "leaf"])
@@ -72,8 +73,10 @@ def explain_alerts(model: FraudModel, model_folder: str, feature_rows: DataFrame
         *alert_columns, start.alias("baseline_probability"), per_log_odds.alias("scale"), F.inline(F.array(*reasons))
     )
     strongest_first = Window.partitionBy("txn_id").orderBy(F.desc("log_odds_change"), "feature_name")
-    return explained.withColumns(
-        {"probability_change": F.col("log_odds_change") * F.col("scale"), "reason_rank": F.row_number().over(strongest_first)}
+    return explained.select(
+        "*",
+        (F.col("log_odds_change") * F.col("scale")).alias("probability_change"),
+        F.row_number().over(strongest_first).alias("reason_rank"),
     ).drop("scale")
 
 

@@ -5,13 +5,11 @@ costs no more than its own rows. Every step is a partial aggregation or a skew-s
 pass is written to the shared folder, so a lost executor repeats one pass at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.keyed import lookup
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, read_together
 
 
 def connected_groups(memberships: DataFrame) -> DataFrame:
@@ -58,12 +56,14 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """
     shared = memberships.groupBy("hub").count().where("count > 1").select("hub")
     links = materialize(lookup(memberships, shared, "hub", "left_semi"))
-    levels = [materialize(sources.select("member", F.col("member").alias("source")))]
+    levels = [materialize(sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source")))]
     while not levels[-1].isEmpty():
         hubs = links.join(levels[-1], "member").groupBy("hub").agg(F.min("source").alias("source"))
+        reached = (
+            lookup(links, hubs, "hub", "inner")
+            .groupBy("member")
+            .agg(F.lit(len(levels)).alias("hops"), F.min("source").alias("source"))
+        )
         # A neighbour of the last level is either new or lies in one of the last two levels.
-        known = reduce(DataFrame.unionByName, levels[-2:])
-        reached = lookup(links, hubs, "hub", "inner").groupBy("member").agg(F.min("source").alias("source"))
-        levels.append(materialize(reached.join(known, "member", "left_anti")))
-    numbered = [level.select("member", F.lit(hops).alias("hops"), "source") for hops, level in enumerate(levels)]
-    return reduce(DataFrame.unionByName, numbered)
+        levels.append(materialize(reached.join(read_together(levels[-2:]), "member", "left_anti")))
+    return read_together(levels)

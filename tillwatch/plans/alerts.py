@@ -144,7 +144,8 @@ def escalations(alerts: DataFrame) -> DataFrame:
         rows, head_count=so_far(F.sum, F.lit(1)), head_sum=so_far(F.sum, steps), head_max=so_far(F.max, steps)
     )
 
-    carried = rows.select("customer_id", "txn_id", "reversed", (F.col("block") + span).alias("block"), steps.alias("carried"))
+    next_block = (F.col("block") + span).alias("block")
+    carried = rows.select("customer_id", "txn_id", "reversed", next_block, steps.alias("carried"))
     tail = F.col("carried")
     spans = Timeline(["customer_id", "block"], ["reversed", "txn_id"]).annotate(
         heads.unionByName(carried, allowMissingColumns=True),

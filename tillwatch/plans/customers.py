@@ -60,7 +60,8 @@ def first_seen_devices(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("uses"),
         )
     )
-    numbered = Timeline(["customer_id"], ["first_time", "first_txn_id"]).annotate(pairs, device_no=so_far(F.sum, F.lit(1)))
+    by_first_use = Timeline(["customer_id"], ["first_time", "first_txn_id"])
+    numbered = by_first_use.annotate(pairs, device_no=so_far(F.sum, F.lit(1)))
     users = pairs.groupBy("device_id").agg(F.count("*").alias("device_customers"))
     return lookup(numbered, users, "device_id").select(
         *numbered.columns, "device_customers", is_marked_new().alias("marked_new")

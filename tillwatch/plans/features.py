@@ -25,6 +25,7 @@ from tillwatch.functions.geo import distance_km, sighting, speed_kmh
 from tillwatch.functions.numbers import Moments, amount_cents, rounded_ratio, squared_cents
 from tillwatch.operators.keyed import lookup, with_keys_of
 from tillwatch.operators.timeline import Aggregate, Measure, Timeline, older, overall, up_to_now
+from tillwatch.sources.scratch import materialize
 
 NAMES = tuple(schemas.MODEL_INPUTS.names)
 
@@ -60,31 +61,27 @@ def point_in_time(transactions: DataFrame) -> DataFrame:
 def changes(stored: DataFrame, transactions: DataFrame, new_arrivals: DataFrame) -> DataFrame:
     """The rows of :func:`with_hindsight` that ``new_arrivals`` add or alter, with their ``change_kind``.
 
-    ``transactions`` includes the new ones. Only customers with an arrival are recomputed; all other
-    rows can change in nothing but the rate of a merchant with an arrival.
+    ``transactions`` includes the new ones, and ``stored`` holds all the others. Only customers with an
+    arrival are recomputed; all other rows can change in nothing but the rate of a merchant with an arrival.
     """
-    rates = _merchant_rates(transactions)
-    customers = new_arrivals.select("customer_id").distinct()
-    values = F.struct(*schemas.FEATURES.names)
-
-    active = of_customers(lookup(transactions, customers, "customer_id", "left_semi"))
-    recomputed = (
-        lookup(active, rates, "merchant_id")
-        .join(stored.select("txn_id", values.alias("stored")), "txn_id", "left")
-        .where(~values.eqNullSafe(F.col("stored")))
-        .withColumn("change_kind", F.when(F.col("stored").isNull(), "inserted").otherwise("updated"))
+    customers = materialize(new_arrivals.select("customer_id").distinct())
+    active = materialize(transactions.join(customers, "customer_id", "left_semi"))
+    idle = with_keys_of(transactions.join(customers, "customer_id", "left_anti"), new_arrivals, "merchant_id")
+
+    unrated = F.struct(*[name for name in schemas.FEATURES.names if name != "merchant_fraud_rate"])
+    recomputed = of_customers(active).select("txn_id", "merchant_id", unrated.alias("new"))
+    candidates = recomputed.unionByName(idle.select("txn_id", "merchant_id"), allowMissingColumns=True)
+    as_stored = stored.select("txn_id", unrated.alias("old"), F.col("merchant_fraud_rate").alias("old_rate"))
+    change_kind = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
+    return (
+        lookup(candidates, _merchant_rates(transactions), "merchant_id")
+        .join(as_stored, "txn_id", "left")
+        .withColumn("new", F.coalesce("new", "old"))
+        .where("new IS NOT NULL AND NOT (new <=> old AND merchant_fraud_rate <=> old_rate)")
+        .select("new.*", "merchant_fraud_rate", change_kind.alias("change_kind"))
+        .select(*schemas.FEATURES.names, "change_kind")
     )
 
-    idle = lookup(transactions, customers, "customer_id", "left_anti").select("txn_id", "merchant_id")
-    rerated = (
-        lookup(idle, with_keys_of(rates, new_arrivals, "merchant_id"), "merchant_id", "inner")
-        .join(stored.withColumnRenamed("merchant_fraud_rate", "stored_rate"), "txn_id")
-        .where("merchant_fraud_rate != stored_rate")
-        .withColumn("change_kind", F.lit("updated"))
-    )
-    columns = [*schemas.FEATURES.names, "change_kind"]
-    return recomputed.select(*columns).unionByName(rerated.select(*columns))
-
 
 def of_customers(transactions: DataFrame, baseline: Reach = overall) -> DataFrame:
     """Add all features but the merchant's, with one shuffle and one sort."""
@@ -134,7 +131,11 @@ def with_activity(rows: DataFrame) -> DataFrame:
 
 def baseline_measures(reach: Reach, count: Column, cents: Column, squares: Column) -> dict[str, Measure]:
     """The totals that :func:`with_own_features` needs, over the rows that ``reach`` takes as the customer's usual."""
-    return {"usual_count": reach(F.sum, count), "usual_cents": reach(F.sum, cents), "usual_squares": reach(F.sum, squares)}
+    return {
+        "usual_count": reach(F.sum, count),
+        "usual_cents": reach(F.sum, cents),
+        "usual_squares": reach(F.sum, squares),
+    }
 
 
 def with_own_features(rows: DataFrame) -> DataFrame:
@@ -152,8 +153,8 @@ def with_own_features(rows: DataFrame) -> DataFrame:
 
 def with_merchant_rate(rows: DataFrame) -> DataFrame:
     """Turn ``merchant_frauds`` and ``merchant_count`` into ``merchant_fraud_rate``, 0 without any history."""
-    rate = rounded_ratio(F.col("merchant_frauds"), F.col("merchant_count"), 4)
-    return rows.withColumn("merchant_fraud_rate", F.coalesce(rate, F.lit(0.0))).drop("merchant_frauds", "merchant_count")
+    rate = F.zeroifnull(rounded_ratio(F.col("merchant_frauds"), F.col("merchant_count"), 4))
+    return rows.withColumn("merchant_fraud_rate", rate).drop("merchant_frauds", "merchant_count")
 
 
 def is_marked_new() -> Column:

@@ -167,10 +167,12 @@ def feature_drift(feature_rows: DataFrame, is_recent: Column) -> DataFrame:
 
 
 def _stability_index(bins: DataFrame) -> DataFrame:
-    feature = Window.partitionBy("feature_name")
-    smoothed = {period: F.col(period) + 0.5 for period in ("baseline", "recent")}
-    shares = bins.withColumns({f"{period}_share": count / F.sum(count).over(feature) for period, count in smoothed.items()})
-    psi = F.sum((F.col("recent_share") - F.col("baseline_share")) * F.ln(F.col("recent_share") / F.col("baseline_share")))
+    def share(period: str) -> Column:
+        smoothed = F.col(period) + 0.5
+        return smoothed / F.sum(smoothed).over(Window.partitionBy("feature_name"))
+
+    shares = bins.withColumns({"was": share("baseline"), "now": share("recent")})
+    psi = F.sum((F.col("now") - F.col("was")) * F.ln(F.col("now") / F.col("was")))
     return shares.groupBy("feature_name").agg(
         F.sum("baseline").alias("baseline_rows"),
         F.sum("recent").alias("recent_rows"),

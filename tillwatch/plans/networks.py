@@ -1,6 +1,6 @@
 """Customers as a network, linked by shared cards and devices and by the merchants they use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.graph import connected_groups, nearest_sources
@@ -85,7 +85,11 @@ def _weighted_edges(transactions: DataFrame) -> DataFrame:
 
 
 def _pass_on(edges: DataFrame, senders: DataFrame, sending: str, receiving: str) -> DataFrame:
+    """Each receiver's two risks, one step after the senders' two."""
     base = F.max("base") if receiving == "customer" else F.lit(0.0)
-    share = F.col(f"{sending}_share")
-    received = [((1 - DAMPING) * base + DAMPING * F.sum(F.col(name) * share)).alias(name) for name in ("risk", "next_risk")]
-    return lookup(edges, senders, f"{sending}_id", "inner").groupBy(f"{receiving}_id").agg(*received)
+
+    def received(risk: str) -> Column:
+        return ((1 - DAMPING) * base + DAMPING * F.sum(F.col(risk) * F.col(f"{sending}_share"))).alias(risk)
+
+    flows = lookup(edges, senders, f"{sending}_id", "inner")
+    return flows.groupBy(f"{receiving}_id").agg(received("risk"), received("next_risk"))

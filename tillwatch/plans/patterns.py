@@ -57,7 +57,9 @@ def small_amount_bursts(transactions: DataFrame) -> DataFrame:
 def high_amount_outliers(transactions: DataFrame) -> DataFrame:
     """Purchases of at least eight times the mean of the customer's strictly earlier ones, compared exactly."""
     amount, count, spend = F.col("amount"), F.col("prior_transactions"), F.col("prior_spend")
-    rows = BY_CUSTOMER.annotate(transactions, prior_transactions=older(F.sum, F.lit(1)), prior_spend=older(F.sum, amount))
+    rows = BY_CUSTOMER.annotate(
+        transactions, prior_transactions=older(F.sum, F.lit(1)), prior_spend=older(F.sum, amount)
+    )
     mean = spend.cast("double") / count
     return rows.where((count >= OUTLIER_BASELINE) & (spend > 0) & (amount * count >= spend * OUTLIER_FACTOR)).select(
         *schemas.SUBJECT.names, amount, count, mean.alias("prior_mean"), (amount / mean).alias("ratio"), "is_fraud"
@@ -90,7 +92,9 @@ def common_points_of_purchase(transactions: DataFrame) -> DataFrame:
         .groupBy("merchant_id", "card_hash")
         .agg(F.bool_or(exposed).alias("exposed"))
     )
-    merchants = visits.groupBy("merchant_id").agg(F.count("*").alias("cards"), F.count_if("exposed").alias("exposed_cards"))
+    merchants = visits.groupBy("merchant_id").agg(
+        F.count("*").alias("cards"), F.count_if("exposed").alias("exposed_cards")
+    )
     suspects = merchants.where(F.col("exposed_cards") >= EXPOSED_CARDS)
     return suspects.withColumn("exposed_share", F.col("exposed_cards") / F.col("cards"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.functions.clock import utc_date
 from tillwatch.operators.keyed import first_per_key, lookup
+from tillwatch.sources.scratch import materialize
 
 _COMPARED = ("event_time", "customer_id", "merchant_id", "channel", "amount", "is_fraud")
 
@@ -33,11 +34,16 @@ def left_out(arrivals: DataFrame) -> DataFrame:
 
     That is ``negative_amount``, or ``repeat`` for a later sending that agrees with the kept one, or
     ``conflict`` for one that does not, whose ``differing_fields`` are then listed.
+
+    Nearly every id comes once and is valid, so the few others are picked out first, from two columns alone.
     """
-    kept = transactions(arrivals).select(
+    sendings = arrivals.groupBy("txn_id").agg(F.count("*").alias("sendings"), F.bool_and(is_valid()).alias("valid"))
+    doubtful_ids = materialize(sendings.where("sendings > 1 OR NOT valid").select("txn_id"))
+    doubtful = materialize(arrivals.join(doubtful_ids, "txn_id", "left_semi"))
+    kept = transactions(doubtful).select(
         "txn_id", F.col("record_id").alias("kept_record_id"), F.struct(*_COMPARED).alias("kept")
     )
-    others = lookup(arrivals, kept, "txn_id").where(~F.col("record_id").eqNullSafe(F.col("kept_record_id")))
+    others = lookup(doubtful, kept, "txn_id").where(~F.col("record_id").eqNullSafe(F.col("kept_record_id")))
     differing = F.concat_ws(",", *[F.when(F.col(name) != F.col(f"kept.{name}"), name) for name in _COMPARED])
     return others.withColumns(
         {

@@ -48,6 +48,5 @@ def window_figures(events: DataFrame) -> DataFrame:
 
 def customer_windows(events: DataFrame) -> DataFrame:
     """:func:`window_figures` with the window's bounds as plain columns."""
-    return window_figures(events).select(
-        "customer_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *FIGURES.names
-    )
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    return window_figures(events).select("customer_id", *bounds, *FIGURES.names)

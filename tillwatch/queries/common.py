@@ -9,7 +9,7 @@ from tillwatch.plans import alerts, silver
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.lakehouse import Lakehouse
 from tillwatch.sources.replay import replay
-from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.scratch import application_folder, scratch_folder
 
 REPORT_DATE = date(2026, 3, 1)
 
@@ -32,3 +32,8 @@ def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
     """An empty lakehouse that lasts as long as the application."""
     return Lakehouse(spark, scratch_folder(spark, "lakehouse"))
+
+
+def catalogued_lakehouse(spark: SparkSession) -> Lakehouse:
+    """The same lakehouse at every call of an application, since the catalog keeps a table's location."""
+    return Lakehouse(spark, f"{application_folder(spark)}/catalogued")

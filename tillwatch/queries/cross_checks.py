@@ -14,8 +14,13 @@ _SHARED = ("transactions", "replies", "scored", "legs", "features", "windows", "
 
 def duckdb_sql(query_name: str) -> str:
     """The complete statement for a query."""
+    return with_shared_views(_read(f"{query_name}.sql"))
+
+
+def with_shared_views(statement: str) -> str:
+    """A statement with the definitions of the shared views before it."""
     shared = ",\n".join(f"{name} AS (\n{_read('shared', f'{name}.sql')})" for name in _SHARED)
-    return f"WITH {shared}\nFROM (\n{_read(f'{query_name}.sql')})"
+    return f"WITH {shared}\nFROM (\n{statement})"
 
 
 def checked_queries() -> list[str]:

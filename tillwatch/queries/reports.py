@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch import schemas
 from tillwatch.jobs import gold, reporting, silver
 from tillwatch.plans import alerts, dashboards, features
-from tillwatch.plans.reports import load_reports, register_views
+from tillwatch.plans.reports import report_over
 from tillwatch.queries.common import REPORT_DATE, new_lakehouse, scored_transactions, transactions
 from tillwatch.session import in_parallel
 from tillwatch.sources.inputs import Inputs
@@ -32,34 +32,36 @@ _DIGEST = schemas.schema(
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate of each merchant category in the last 365 days, worst first."""
-    return _report(spark, "fraud_rate_by_category", **_silver_views(spark, data_dir))
+    return report_over(spark, "fraud_rate_by_category", REPORT_DATE, **_silver_views(spark, data_dir))
 
 
 def top_fraud_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten merchants with the greatest total amount of fraud."""
-    return _report(spark, "top_fraud_merchants", **_silver_views(spark, data_dir))
+    return report_over(spark, "top_fraud_merchants", REPORT_DATE, **_silver_views(spark, data_dir))
 
 
 def hourly_fraud_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legitimate and fraudulent transactions by hour of the day in the last 365 days."""
-    return _report(spark, "hourly_fraud_distribution", silver_transactions=transactions(spark, data_dir))
+    rows = transactions(spark, data_dir)
+    return report_over(spark, "hourly_fraud_distribution", REPORT_DATE, silver_transactions=rows)
 
 
 def customers_with_repeated_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers with three or more alerts in the last seven days, with their mean and highest risk."""
     alert_rows = alerts.alert_table(scored_transactions(spark, data_dir))
-    return _report(spark, "customers_with_repeated_alerts", gold_alerts=alert_rows)
+    return report_over(spark, "customers_with_repeated_alerts", REPORT_DATE, gold_alerts=alert_rows)
 
 
 def daily_recall_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts' recall and precision on each of the last 30 days, newest first."""
     indicators = alerts.daily_indicators(scored_transactions(spark, data_dir), REPORT_DATE)
-    return _report(spark, "daily_recall_precision", gold_model_indicators=indicators)
+    return report_over(spark, "daily_recall_precision", REPORT_DATE, gold_model_indicators=indicators)
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that a customer could reach from their previous one only at more than 900 km/h."""
-    return _report(spark, "impossible_travel", gold_features=features.travel(transactions(spark, data_dir)))
+    legs = features.travel(transactions(spark, data_dir))
+    return report_over(spark, "impossible_travel", REPORT_DATE, gold_features=legs)
 
 
 def run_report_battery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,10 +103,5 @@ def amount_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _silver_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {"silver_transactions": transactions(spark, data_dir), "silver_merchants": Inputs(spark, data_dir).merchants.read()}
-
-
-def _report(spark: SparkSession, name: str, **views: DataFrame) -> DataFrame:
-    """One built-in report over frames that are computed as it runs."""
-    register_views(views)
-    return load_reports()[name].run(spark, REPORT_DATE)
+    master = Inputs(spark, data_dir).merchants.read()
+    return {"silver_transactions": transactions(spark, data_dir), "silver_merchants": master}

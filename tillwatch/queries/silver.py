@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import midnight
 from tillwatch.jobs import silver
 from tillwatch.plans import merchants, quality
-from tillwatch.queries.common import new_lakehouse, transactions
+from tillwatch.queries.common import catalogued_lakehouse, new_lakehouse, transactions
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.lakehouse import Lakehouse
-from tillwatch.sources.scratch import application_folder
 
 # The arrival dates on which the second and the third load begin.
 LOAD_STARTS = (date(2026, 2, 16), date(2026, 2, 23))
@@ -19,9 +17,7 @@ LOAD_STARTS = (date(2026, 2, 16), date(2026, 2, 23))
 
 def create_and_load_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the three layers in the catalog, load bronze and silver, and describe the five tables."""
-    inputs = Inputs(spark, data_dir)
-    # The catalog keeps a table's location, so every call in an application uses the same root.
-    lakehouse = Lakehouse(spark, f"{application_folder(spark)}/catalogued")
+    inputs, lakehouse = Inputs(spark, data_dir), catalogued_lakehouse(spark)
     silver.create_and_load(lakehouse, inputs.arrivals, inputs.merchants)
     return lakehouse.inventory()
 
@@ -37,7 +33,8 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that silver leaves out, and say of each whether it is negative, a repeat or a conflict."""
     lakehouse = new_lakehouse(spark)
     silver.rebuild_quarantine(lakehouse, Inputs(spark, data_dir).arrivals)
-    return lakehouse.rejected_arrivals.read().select("record_id", "txn_id", "reason", "kept_record_id", "differing_fields")
+    left_out = lakehouse.rejected_arrivals.read()
+    return left_out.select("record_id", "txn_id", "reason", "kept_record_id", "differing_fields")
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:

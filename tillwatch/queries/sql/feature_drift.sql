@@ -13,7 +13,11 @@ cuts AS (
         count(*) FILTER (NOT recent) AS baseline_rows,
         count(*) FILTER (recent) AS recent_rows,
         list(feature_value ORDER BY feature_value) FILTER (NOT recent) AS ascending
-    FROM feature_values
+    FROM unnest([
+        'log_amount', 'vel_customer_5m', 'sum_customer_60m', 'z_amount_customer', 'geo_distance', 'geo_speed',
+        'merchant_fraud_rate', 'new_device', 'odd_hour'
+    ]) AS names (feature_name)
+    LEFT JOIN feature_values USING (feature_name)
     GROUP BY feature_name
 ),
 points AS (

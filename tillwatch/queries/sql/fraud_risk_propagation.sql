@@ -1,7 +1,8 @@
 WITH RECURSIVE edges AS (
     SELECT *, weight / sum(weight) OVER (PARTITION BY node_kind, node_id) AS share
     FROM (
-        SELECT 'customer' AS node_kind, customer_id AS node_id, 'merchant' AS to_kind, merchant_id AS to_id, count(*) AS weight
+        SELECT 'customer' AS node_kind, customer_id AS node_id, 'merchant' AS to_kind, merchant_id AS to_id,
+            count(*) AS weight
         FROM transactions GROUP BY ALL
         UNION ALL
         SELECT 'merchant', merchant_id, 'customer', customer_id, count(*) FROM transactions GROUP BY ALL

@@ -6,5 +6,9 @@ SELECT f.* REPLACE (
 )
 FROM features f JOIN (SELECT txn_id, merchant_id, amount, is_fraud FROM transactions) t ON t.txn_id = f.txn_id
 WINDOW
-    customer AS (PARTITION BY customer_id ORDER BY epoch_us(event_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-    merchant AS (PARTITION BY merchant_id ORDER BY epoch_us(event_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    customer AS (
+        PARTITION BY customer_id ORDER BY epoch_us(event_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ),
+    merchant AS (
+        PARTITION BY merchant_id ORDER BY epoch_us(event_time) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )

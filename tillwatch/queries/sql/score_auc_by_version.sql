@@ -9,7 +9,10 @@ SELECT
         THEN sum(hits * (legitimate_up_to - (size - hits) / 2)) / frauds / (scored - frauds)
     END AS auc_roc
 FROM (
-    SELECT *, lag(recall, 1, 0) OVER curve AS earlier_recall, lag(exactness, 1, exactness) OVER curve AS earlier_exactness
+    SELECT
+        *,
+        lag(recall, 1, 0) OVER curve AS earlier_recall,
+        lag(exactness, 1, exactness) OVER curve AS earlier_exactness
     FROM (
         SELECT
             model_version,

@@ -1,4 +1,5 @@
-SELECT record_id, txn_id, customer_id, event_time, previous_txn_id, round(km, 2) AS geo_distance, round(km / hours, 2) AS geo_speed
+SELECT record_id, txn_id, customer_id, event_time, previous_txn_id,
+    round(km, 2) AS geo_distance, round(km / hours, 2) AS geo_speed
 FROM (
     SELECT
         *,

@@ -1,4 +1,5 @@
-SELECT txn_id, customer_id, event_time, len(span) AS alerts_7d, list_avg(span) AS mean_risk, list_max(span)::DOUBLE AS max_risk
+SELECT txn_id, customer_id, event_time,
+    len(span) AS alerts_7d, list_avg(span) AS mean_risk, list_max(span)::DOUBLE AS max_risk
 FROM (
     SELECT *, list_concat(list(score) OVER earlier, list(score) OVER ties_so_far) AS span
     FROM scored

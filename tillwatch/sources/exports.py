@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.keyed import lookup
 from tillwatch.sources.files import Location
+from tillwatch.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,14 +24,14 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.monotonically_increasing_id().alias("counter"),
     )
     splits = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("counter").alias("last_counter"))
+    in_file, in_folder = Window.partitionBy("source_file").orderBy("split_start"), Window.orderBy(*split)
     shifts = splits.select(
         *split,
-        (F.sum("size").over(Window.partitionBy("source_file").orderBy("split_start")) - F.col("last_counter")).alias(
-            "file_shift"
-        ),
-        (F.sum("size").over(Window.orderBy(*split)) - F.col("last_counter")).alias("folder_shift"),
+        (F.sum("size").over(in_file) - F.col("last_counter")).alias("file_shift"),
+        (F.sum("size").over(in_folder) - F.col("last_counter")).alias("folder_shift"),
     )
-    return lookup(lines, shifts, split).select(
+    # Once stored, the shifts have a known size, so Spark can send them to the lines instead of shuffling those.
+    return lines.join(materialize(shifts), split, "left").select(
         "source_file",
         (F.col("counter") + F.col("file_shift")).alias("line_no"),
         (F.col("counter") + F.col("folder_shift")).alias("sequence"),

@@ -67,6 +67,11 @@ class Lakehouse:
     def rejected_arrivals(self) -> Table:
         return self._table("quarantine/arrivals", schemas.REJECTED_ARRIVALS)
 
+    @property
+    def negative_amounts(self) -> BatchTable:
+        """The arrivals that the stream into silver sets aside."""
+        return self.live_batches("negative_amounts", schemas.ARRIVALS)
+
     @property
     def model_folder(self) -> str:
         return f"{self.root}/models/fraud"
@@ -82,7 +87,11 @@ class Lakehouse:
             "gold.alerts": self.alerts,
         }
 
-    def live(self, name: str, schema: StructType) -> BatchTable:
+    def live_table(self, name: str, schema: StructType) -> Table:
+        """An output that a stream appends to or updates."""
+        return self._table(f"live/{name}", schema)
+
+    def live_batches(self, name: str, schema: StructType) -> BatchTable:
         """An output that a stream writes batch by batch."""
         return BatchTable(self.spark, f"{self.root}/live/{name}", schema)
 

@@ -14,8 +14,8 @@ from tillwatch.sources.tables import Table, isolated
 REPLAY_BATCHES = "spark.tillwatch.replayBatches"
 _DEFAULT_REPLAY_BATCHES = 3
 
-# A batch takes one file per core, so this bounds a task's input however long the history is.
-_ROWS_PER_FILE = 1_000_000
+# A batch takes one file per core, so this bounds a task's input and state however long the history is.
+_ROWS_PER_FILE = 250_000
 
 
 def replay(rows: DataFrame, order: Sequence[str]) -> DataFrame:

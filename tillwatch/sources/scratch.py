@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -54,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def read_together(materialized: Sequence[DataFrame]) -> DataFrame:
+    """The union of results of :func:`materialize` with the same columns, as one scan however many there are."""
+    first = materialized[0]
+    files = [file for rows in materialized for file in rows.inputFiles()]
+    return first.sparkSession.read.schema(first.schema).parquet(*files)
+
+
 @contextmanager
 def short_lived() -> Iterator[None]:
     """Remove what :func:`materialize` writes in a block when the block ends, so that a stream piles nothing up."""

@@ -82,9 +82,19 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         isolated(self._writer(rows)).save(self.path, mode="append")
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows, unique by ``key``, whose key is not stored yet. Stored files are never touched."""
-        self.append(without_keys_of(rows, self.read_or_empty(), key))
+    def insert_new(self, rows: DataFrame, key: Sequence[str], narrow_by: Sequence[str] = ()) -> None:
+        """Append the rows, unique by ``key``, whose key is not stored yet. Stored files are never touched.
+
+        ``narrow_by`` names non-null columns that a row's key determines. Only the stored rows within
+        their ranges are then searched, which spares the other partitions and row groups.
+        """
+        if self.exists():
+            stored = self.read()
+            ranges = [F.struct(F.min(name), F.max(name)) for name in narrow_by]
+            for name, (least, greatest) in zip(narrow_by, rows.agg(*ranges).first() if ranges else ()):
+                stored = stored.where(F.col(name).between(least, greatest))
+            rows = without_keys_of(rows, stored, key)
+        self.append(rows)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that have the keys of ``rows``, and add the others. Null keys match each other.

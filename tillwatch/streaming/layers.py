@@ -1,7 +1,5 @@
 """Streams that fill the lakehouse: topic to bronze, bronze to silver, and the category dashboard."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,16 +28,16 @@ def topic_to_bronze(topic: DataFrame, bronze: Table, quarantine: Table, checkpoi
         nonlocal next_unwritten
         is_unwritten, next_unwritten = batch_id == next_unwritten, None
 
-        def add(table: Table, rows: DataFrame, identity: Sequence[str]) -> None:
+        def add(table: Table, rows: DataFrame, id_column: str) -> None:
             if is_unwritten:
                 table.append(rows)
             else:
-                table.insert_new(rows, identity)
+                table.insert_new(rows, ["arrived_at", id_column], narrow_by=[*table.partition_by, id_column])
 
         in_parallel(
             bronze.spark,
-            lambda: add(bronze, silver.with_event_date(messages.arrivals(decoded)), schemas.ARRIVAL_ORDER),
-            lambda: add(quarantine, messages.unreadable(decoded), schemas.MESSAGE_ORDER),
+            lambda: add(bronze, silver.with_event_date(messages.arrivals(decoded)), "record_id"),
+            lambda: add(quarantine, messages.unreadable(decoded), "message_id"),
         )
         next_unwritten = batch_id + 1
 

@@ -18,7 +18,7 @@ from tillwatch.sources.tables import Table, small_frame
 
 @dataclass(frozen=True)
 class Memory:
-    """Each batch writes only its additions; every ``period`` batches, ``condense`` replaces all that is held.
+    """Each batch writes only its additions, condensed; every ``period`` batches, all that is held is condensed.
 
     Batches take turns at a fixed ring of folders, and none writes to a folder that it reads. So a
     batch that is run again recalls exactly what it did the first time, and released rows are
@@ -39,8 +39,9 @@ class Memory:
             self._write(-1, self.seed)
         last_condensed = batch_id - batch_id % self.period - 1
         first = max(last_condensed, 0) if self.seed is None else last_condensed
-        slots = [self._slot(earlier) for earlier in range(first, batch_id)]
-        return self.spark.read.schema(self.schema).parquet(*slots) if slots else small_frame(self.spark, [], self.schema)
+        if slots := [self._slot(earlier) for earlier in range(first, batch_id)]:
+            return self.spark.read.schema(self.schema).parquet(*slots)
+        return small_frame(self.spark, [], self.schema)
 
     def around(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
         """A batch's rows, marked ``is_new``, together with the recalled rows of the same keys."""
@@ -49,18 +50,18 @@ class Memory:
 
     def remember(self, batch_id: int, additions: DataFrame) -> None:
         """Add rows for the batches after this one."""
-        if self._condenses(batch_id):
-            self.replace(batch_id, self.recall(batch_id).unionByName(self._conform(additions)))
-        else:
-            self._write(batch_id, additions)
+        rows = self._conform(additions)
+        if self._ends_period(batch_id):
+            rows = self.recall(batch_id).unionByName(rows)
+        self._write(batch_id, self.condense(rows))
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Hold nothing but ``rows``, condensed. Only for a batch that ends a period."""
-        if not self._condenses(batch_id):
+        if not self._ends_period(batch_id):
             raise ValueError(f"Batch {batch_id} does not end a period of {self.period}.")
         self._write(batch_id, self.condense(rows))
 
-    def _condenses(self, batch_id: int) -> bool:
+    def _ends_period(self, batch_id: int) -> bool:
         return (batch_id + 1) % self.period == 0
 
     def _write(self, batch_id: int, rows: DataFrame) -> None:
