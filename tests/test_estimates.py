@@ -1,12 +1,13 @@
-"""Sketches and samples, within their stated error of the exact figures."""
+"""Sketches, samples and fitted shares, within their stated error of the exact figures."""
 
 import math
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
+from itertools import accumulate
 
 from tests.support.comparing import assert_same_rows, grouped, rows_of, shared_rows
 from tillwatch.queries.investigation import merchant_card_exposure, risk_weighted_review_sample
-from tillwatch.queries.monitoring import scoring_latency_quantiles
+from tillwatch.queries.monitoring import score_recalibration, scoring_latency_quantiles
 from tillwatch.queries.reports import amount_quantiles_by_category
 
 
@@ -69,3 +70,22 @@ def test_the_review_sample_keeps_each_stratums_share_and_is_repeatable(spark, me
         assert abs(len(kept) - expected) <= 5 * math.sqrt(expected * (1 - share)) + 2
     configure("spark.sql.shuffle.partitions", 3)
     assert_same_rows(risk_weighted_review_sample(spark, medium_data), sample)
+
+
+def test_recalibration_is_the_best_rising_fit(spark, awkward_data):
+    per_score = """
+        SELECT model_version, score::DOUBLE AS score, count(*) AS scored, count(*) FILTER (is_fraud) AS frauds
+        FROM transactions JOIN replies USING (txn_id)
+        WHERE version_reply_no = 1
+        GROUP BY ALL
+        ORDER BY ALL
+    """
+    expected = []
+    for points in grouped(shared_rows(awkward_data, per_score), "model_version").values():
+        frauds, scored = [[0, *accumulate(point[name] for point in points)] for name in ("frauds", "scored")]
+        for place, point in enumerate(points):
+            # The closed form of an isotonic fit, over all runs of points that hold this one.
+            starts, ends = range(place + 1), range(place + 1, len(points) + 1)
+            share = max(min((frauds[b] - frauds[a]) / (scored[b] - scored[a]) for b in ends) for a in starts)
+            expected.append(point | {"calibrated_probability": share})
+    assert_same_rows(score_recalibration(spark, awkward_data), expected)

@@ -8,6 +8,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of
+from tests.support.plans import final_plan
 from tillwatch.operators import graph, keyed
 from tillwatch.operators.curves import areas_under_curves
 from tillwatch.operators.timeline import MIN_SLICE_ROWS
@@ -18,11 +19,6 @@ MEMBERSHIPS = schema(member=LONG, hub=LONG)
 SCORED = schema(probability=DOUBLE, is_fraud=FLAG)
 
 
-def final_plan(rows):
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
 def test_copies_are_thinned_before_the_shuffle(spark):
     first = keyed.first_per_key(spark.range(1000).selectExpr("id", "id % 2 AS key"), ["key"], [F.desc("id")])
     assert_same_rows(first, [{"id": 998, "key": 0}, {"id": 999, "key": 1}])

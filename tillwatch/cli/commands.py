@@ -155,6 +155,13 @@ def build_gold(
     gold.summary(house).show()
 
 
+@_command
+def build_features(spark: SparkSession, lakehouse: str, arrivals: str | None = None, format: str = "parquet") -> None:
+    """Replace only the gold features, which need no scores, from a table of arrivals, by default bronze."""
+    house = Lakehouse(spark, lakehouse, format)
+    gold.write_features(house, transactions(_arrivals_or_bronze(house, arrivals).read_checked()))
+
+
 @_command
 def refresh_features(
     spark: SparkSession, lakehouse: str, since: date, arrivals: str | None = None, format: str = "parquet"

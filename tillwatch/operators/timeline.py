@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tillwatch.functions.clock import micros
 from tillwatch.functions.sampling import uniform_draw
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources.scratch import materialize
 
 # The setting for the size below which a key is never cut.
@@ -153,9 +154,8 @@ class Timeline:
 
     def _choose_cuts(self, rows: DataFrame) -> _Cuts | None:
         """Cut points for the large keys, a few per shuffle partition at most, or None if no key is large."""
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        min_slice_rows = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
+        partitions = shuffle_partitions(rows.sparkSession)
+        min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
         per_slice = min(_SAMPLES_PER_SLICE, min_slice_rows)
         draw = uniform_draw(self.order[-1], "timeline sizing")
 

@@ -5,16 +5,20 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import millis_between, utc_date
 from tillwatch.functions.numbers import amount_total, percent, quantiles
-from tillwatch.functions.risk import SCORE_STEPS, is_usable, risk_level, score_steps, to_score
+from tillwatch.functions.risk import SCORE_STEPS, is_alert, is_usable, risk_level, score_steps, to_score
 from tillwatch.operators.curves import areas_under_curves
+from tillwatch.operators.isotonic import with_rising_share
 from tillwatch.operators.timeline import Timeline, before, overall
 from tillwatch.plans import features
 from tillwatch.plans.alerts import first_replies
-from tillwatch.schemas import MONEY_TOTAL, REPLY_ORDER
+from tillwatch.schemas import EVENT_ORDER, MONEY_TOTAL, REPLY_ORDER
 from tillwatch.sources.scratch import materialize
 
 DRIFT_BINS = 10
 
+# How many cards the fraud team can look into in a day.
+DAILY_CAPACITY = 100
+
 
 def auc_by_version(transactions: DataFrame, score_log: DataFrame) -> DataFrame:
     """The exact AUC-PR and AUC-ROC of each model version."""
@@ -35,6 +39,20 @@ def calibration(transactions: DataFrame, score_log: DataFrame) -> DataFrame:
     )
 
 
+def recalibration(transactions: DataFrame, score_log: DataFrame) -> DataFrame:
+    """For each version and score, the probability of fraud that the labels bear out. It never falls as scores rise.
+
+    Scores have four places, so a version has at most 10,001 of them to fit, however many rows it scored.
+    """
+    per_score = (
+        _scored_by_version(transactions, score_log)
+        .groupBy("model_version", to_score("probability").alias("score"))
+        .agg(F.count("*").alias("scored"), F.count_if("is_fraud").alias("frauds"))
+    )
+    fitted = with_rising_share(per_score, "model_version", order="score", part="frauds", whole="scored")
+    return fitted.withColumnRenamed("share", "calibrated_probability")
+
+
 def _scored_by_version(transactions: DataFrame, score_log: DataFrame) -> DataFrame:
     return transactions.join(first_replies(score_log, ["txn_id", "model_version"]), "txn_id")
 
@@ -103,6 +121,53 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     )
 
 
+def card_precision(scored: DataFrame, capacity: int = DAILY_CAPACITY) -> DataFrame:
+    """For each date with scores, how many defrauded cards are among the ``capacity`` with the highest score.
+
+    This is the card precision of Dal Pozzolo et al., "Credit Card Fraud Detection: A Realistic Modeling
+    and a Novel Learning Strategy" (2018): analysts call cardholders, so a card counts once a day.
+    """
+    cards = materialize(
+        scored.groupBy("event_date", "card_hash").agg(
+            F.max("probability").alias("score"), F.bool_or("is_fraud").alias("defrauded")
+        )
+    )
+    place = F.row_number().over(Window.partitionBy("event_date").orderBy(F.desc("score"), "card_hash"))
+    checked = cards.where("score IS NOT NULL").withColumn("place", place).where(F.col("place") <= capacity)
+    found = checked.groupBy("event_date").agg(
+        F.count("*").alias("checked_cards"),
+        F.min("score").alias("lowest_score"),
+        F.count_if("defrauded").alias("found_cards"),
+    )
+    totals = cards.groupBy("event_date").agg(F.count_if("defrauded").alias("defrauded_cards"))
+    return found.join(totals, "event_date").withColumns(
+        {
+            "precision_pct": percent(F.col("found_cards"), F.col("checked_cards")),
+            "recall_pct": percent(F.col("found_cards"), F.col("defrauded_cards")),
+        }
+    )
+
+
+def detection_delay(scored: DataFrame) -> DataFrame:
+    """Each defrauded card's way from its first fraud to its first alerted one, which is null if none was.
+
+    ``preventable_frauds`` and ``preventable_amount`` are the strictly later frauds, which blocking the
+    card at that alert would have stopped.
+    """
+    alert_time = F.when(is_alert(F.col("probability")), F.col("event_time"))
+    frauds = Timeline(["card_hash"], EVENT_ORDER).annotate(scored.where("is_fraud"), alerted=overall(F.min, alert_time))
+    preventable = F.col("event_time") > F.col("alerted")
+    return frauds.groupBy("card_hash").agg(
+        F.min("event_time").alias("first_fraud_time"),
+        F.min("alerted").alias("first_alert_time"),
+        millis_between(F.min("event_time"), F.min("alerted")).alias("delay_ms"),
+        F.count("*").alias("frauds"),
+        amount_total().alias("fraud_amount"),
+        F.count_if(preventable).alias("preventable_frauds"),
+        amount_total(preventable).alias("preventable_amount"),
+    )
+
+
 def gaps(transactions: DataFrame, score_log: DataFrame) -> DataFrame:
     """Transactions ``never_scored`` since the log began or ``only_failed``, and replies to ``no_transaction``."""
     logged = score_log.groupBy("txn_id").agg(

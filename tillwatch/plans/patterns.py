@@ -87,13 +87,10 @@ def common_points_of_purchase(transactions: DataFrame) -> DataFrame:
     """Merchants at which several cards paid legitimately in the 30 days before their first fraud."""
     breaches = transactions.where("is_fraud").groupBy("card_hash").agg(F.min("event_time").alias("breach_time"))
     exposed = micros_between("event_time", "breach_time").between(1, micros(EXPOSURE_SPAN))
-    visits = (
-        lookup(transactions.where("NOT is_fraud"), breaches, "card_hash")
-        .groupBy("merchant_id", "card_hash")
-        .agg(F.bool_or(exposed).alias("exposed"))
-    )
+    visits = lookup(transactions.where("NOT is_fraud"), breaches, "card_hash")
     merchants = visits.groupBy("merchant_id").agg(
-        F.count("*").alias("cards"), F.count_if("exposed").alias("exposed_cards")
+        F.count_distinct("card_hash").alias("cards"),
+        F.count_distinct(F.when(exposed, F.col("card_hash"))).alias("exposed_cards"),
     )
     suspects = merchants.where(F.col("exposed_cards") >= EXPOSED_CARDS)
     return suspects.withColumn("exposed_share", F.col("exposed_cards") / F.col("cards"))

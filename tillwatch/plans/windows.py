@@ -33,8 +33,8 @@ def sliding_window() -> Column:
     return F.window("event_time", LENGTH, SLIDE)
 
 
-def window_figures(events: DataFrame) -> DataFrame:
-    """Count, sum, mean and sample deviation of the amounts, per ``customer_id`` and ``window``."""
+def window_figures(events: DataFrame, *others: Column) -> DataFrame:
+    """The amounts' count, sum, mean and sample deviation, and any other aggregates, per customer and ``window``."""
     count, total = F.count("*"), F.sum("amount")
     # Merging partial deviations can leave a trace of rounding where all amounts are equal.
     all_equal = (count > 1) & (F.min("amount") == F.max("amount"))
@@ -43,6 +43,7 @@ def window_figures(events: DataFrame) -> DataFrame:
         total.alias("sum_customer_5m"),
         (total.cast("double") / count).alias("mean_amount_5m"),
         F.when(all_equal, 0.0).otherwise(F.stddev_samp("amount")).alias("std_amount_5m"),
+        *others,
     )
 
 

@@ -24,9 +24,9 @@ def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.with_logged_scores(transactions(spark, data_dir), Inputs(spark, data_dir).score_log.read())
 
 
-def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream(spark: SparkSession, data_dir: str, rows_per_core: int | None = None) -> DataFrame:
     """The retained messages as a stream, from the earliest on and in order of arrival."""
-    return replay(Inputs(spark, data_dir).messages.read(), schemas.MESSAGE_ORDER)
+    return replay(Inputs(spark, data_dir).messages.read(), schemas.MESSAGE_ORDER, rows_per_core)
 
 
 def new_lakehouse(spark: SparkSession) -> Lakehouse:

@@ -29,6 +29,21 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.calibration(transactions(spark, data_dir), Inputs(spark, data_dir).score_log.read())
 
 
+def score_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table that turns each version's inflated scores into real probabilities of fraud."""
+    return monitoring.recalibration(transactions(spark, data_dir), Inputs(spark, data_dir).score_log.read())
+
+
+def daily_card_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's defrauded cards a team finds if it can look into the 100 riskiest."""
+    return monitoring.card_precision(scored_transactions(spark, data_dir))
+
+
+def fraud_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each defrauded card went without an alert, and what blocking it at the first one would have saved."""
+    return monitoring.detection_delay(scored_transactions(spark, data_dir))
+
+
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the transactions scored by both ``v1`` and ``v2`` move between risk tiers."""
     return monitoring.tier_moves(transactions(spark, data_dir), Inputs(spark, data_dir).score_log.read(), "v1", "v2")

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -24,9 +26,21 @@ SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the recommended settings. No result depends on them."""
+    """Get or create a session with the recommended settings. No result depends on them.
+
+    Unless told otherwise, a local session shuffles into one partition per core.
+    """
     builder = SparkSession.builder.appName("tillwatch").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, context.defaultParallelism)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -14,21 +14,26 @@ from tillwatch.sources.tables import Table, isolated
 REPLAY_BATCHES = "spark.tillwatch.replayBatches"
 _DEFAULT_REPLAY_BATCHES = 3
 
-# A batch takes one file per core, so this bounds a task's input and state however long the history is.
-_ROWS_PER_FILE = 250_000
+# A bound for streams that use Spark's state store, which holds a whole batch's rows before any is released.
+STATEFUL_ROWS_PER_CORE = 100_000
 
 
-def replay(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """A stream of ``rows`` in which every micro-batch comes wholly after the one before it in ``order``."""
+def replay(rows: DataFrame, order: Sequence[str], rows_per_core: int | None = None) -> DataFrame:
+    """A stream of ``rows`` in which every micro-batch comes wholly after the one before it in ``order``.
+
+    A batch takes one file per core. With ``rows_per_core``, a longer history means more batches, not larger ones.
+    """
     spark = rows.sparkSession
-    files_per_batch = spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
     batches = int(spark.conf.get(REPLAY_BATCHES, str(_DEFAULT_REPLAY_BATCHES)))
     table = Table(spark, scratch_folder(spark, "replay"), rows.schema)
-    append_in_order(table, rows, order, ranges=batches * files_per_batch)
-    return table.stream(files_per_batch)
+    append_in_order(table, rows, order, ranges=batches * cores, rows_per_file=rows_per_core)
+    return table.stream(files_per_batch=cores)
 
 
-def append_in_order(table: Table, rows: DataFrame, order: Sequence[str], ranges: int | None = None) -> None:
+def append_in_order(
+    table: Table, rows: DataFrame, order: Sequence[str], ranges: int | None = None, rows_per_file: int | None = None
+) -> None:
     """Add rows to a table so that a stream over its files meets them in ``order``.
 
     The rows are sorted into ranges and written in parallel. A file stream goes by modification time,
@@ -39,7 +44,7 @@ def append_in_order(table: Table, rows: DataFrame, order: Sequence[str], ranges:
     old_files = set(data_files.matches())
     ranged = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
     writer = ranged.sortWithinPartitions(*table.partition_by, *order).select(*table.schema.names).write
-    writer = isolated(writer).option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer = isolated(writer).option("maxRecordsPerFile", rows_per_file or 0)
     writer.save(table.path, table.format, "append", list(table.partition_by) or None)
 
     new_files = sorted(set(data_files.matches()) - old_files, key=_range_and_piece)

@@ -39,6 +39,10 @@ class Table:
     def exists(self) -> bool:
         return Location(self.spark, self.path).exists()
 
+    def is_complete(self) -> bool:
+        """Whether a write to the table has run to its end."""
+        return self._marker("_SUCCESS").exists()
+
     def read(self) -> DataFrame:
         """The declared columns. Fails if the table is missing."""
         self._require()
@@ -161,7 +165,7 @@ class BatchTable(Table):
 
     def has(self, batch_id: int) -> bool:
         """Whether a batch has been written completely."""
-        return self.batch(batch_id)._marker("_SUCCESS").exists()
+        return self.batch(batch_id).is_complete()
 
     def batch(self, batch_id: int) -> Table:
         """One batch as a table of its own."""

@@ -34,8 +34,11 @@ class FolderTopic:
         return self._table.read().select(*schemas.MESSAGES.names)
 
     def stream(self) -> DataFrame:
-        """The messages from the earliest on, each partition's in their order; by default a file per core at a time."""
-        limit = self.files_per_batch or self.spark.sparkContext.defaultParallelism
+        """The messages from the earliest on, each partition's in their order.
+
+        By default a batch takes a file per core, and at least one per partition so that none falls behind a watermark.
+        """
+        limit = self.files_per_batch or max(self.spark.sparkContext.defaultParallelism, PARTITIONS)
         return self._table.stream(limit).select(*schemas.MESSAGES.names)
 
     def origins(self) -> DataFrame:

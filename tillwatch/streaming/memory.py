@@ -35,11 +35,11 @@ class Memory:
 
     def recall(self, batch_id: int) -> DataFrame:
         """What the batches before this one left: the last condensed rows and the additions since."""
-        if batch_id == 0 and self.seed is not None:
+        if batch_id == 0 and self.seed is not None and not self._slot(-1).is_complete():
             self._write(-1, self.seed)
         last_condensed = batch_id - batch_id % self.period - 1
         first = max(last_condensed, 0) if self.seed is None else last_condensed
-        if slots := [self._slot(earlier) for earlier in range(first, batch_id)]:
+        if slots := [self._slot(earlier).path for earlier in range(first, batch_id)]:
             return self.spark.read.schema(self.schema).parquet(*slots)
         return small_frame(self.spark, [], self.schema)
 
@@ -65,10 +65,10 @@ class Memory:
         return (batch_id + 1) % self.period == 0
 
     def _write(self, batch_id: int, rows: DataFrame) -> None:
-        Table(self.spark, self._slot(batch_id), self.schema).overwrite(self._conform(rows))
+        self._slot(batch_id).overwrite(self._conform(rows))
 
-    def _slot(self, batch_id: int) -> str:
-        return f"{self.folder}/slot-{batch_id % (self.period + 1)}"
+    def _slot(self, batch_id: int) -> Table:
+        return Table(self.spark, f"{self.folder}/slot-{batch_id % (self.period + 1)}", self.schema)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema])
