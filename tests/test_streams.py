@@ -87,6 +87,30 @@ def test_scores_are_matched_whichever_stream_runs_ahead(spark, lakehouse, awkwar
     assert_same_rows(raised.read(), stated_rows(awkward_data, "stream_score_alerts"))
 
 
+def held_after_first_batch(lakehouse, stream_name):
+    """The ids of the rows that a stream carries on to its second batch."""
+    return values_of(lakehouse.spark.read.parquet(f"{lakehouse.checkpoint(stream_name)}/*/slot-0"), "txn_id")
+
+
+def test_a_transaction_stops_waiting_once_the_replies_have_passed_its_deadline(spark, lakehouse, tmp_path):
+    times = {"never scored": at(), "just in time": at(milliseconds=1), "scored": at(minutes=10)}
+    requests = [arrival(1, txn_id=name, event_time=time) for name, time in times.items()]
+    reply = {"score_id": 1, "txn_id": "scored", "scored_at": at(minutes=10, milliseconds=1), "probability": 0.1}
+    live.match_scores(
+        lakehouse,
+        Feed(spark, tmp_path / "requests").add(requests).stream(),
+        Feed(spark, tmp_path / "replies", schemas.SCORE_LOG).add([reply]).stream(),
+    )
+    assert held_after_first_batch(lakehouse, "score_alerts") == ["just in time"]
+
+
+def test_alerts_older_than_seven_days_are_released(spark, lakehouse, tmp_path):
+    times = {"expired": at(days=-7, milliseconds=-1), "a week old": at(days=-7), "new": at()}
+    raised = [arrival(1, txn_id=name, event_time=time, probability=0.9) for name, time in times.items()]
+    live.escalate(lakehouse, Feed(spark, tmp_path / "alerts", alerting.RAISED_ALERTS).add(raised).stream())
+    assert held_after_first_batch(lakehouse, "escalations") == ["a week old", "new"]
+
+
 def check_resends(let_through, sent):
     originals, by_transaction = {row["record_id"]: row for row in sent}, grouped(let_through, "txn_id")
     assert set(by_transaction) == set(grouped(sent, "txn_id"))

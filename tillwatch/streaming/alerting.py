@@ -77,7 +77,7 @@ def score_alerts(transactions: DataFrame, score_log: DataFrame, table: BatchTabl
     both = transactions.select(*REQUESTS.names).unionByName(
         score_log.where(is_usable(F.col("probability"))).select(*REPLIES.names), allowMissingColumns=True
     )
-    memory = Memory(table.spark, f"{checkpoint}/waiting", both.schema, _still_matchable, period=1)
+    memory = Memory(table.spark, f"{checkpoint}/waiting", both.schema, period=1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         waiting = memory.recall(batch_id).unionByName(batch)
@@ -88,7 +88,7 @@ def score_alerts(transactions: DataFrame, score_log: DataFrame, table: BatchTabl
         )
         with cached(first_per_key(timely, ["txn_id"], schemas.REPLY_ORDER)) as decided:
             raised = alerts.alerted(decided.withColumn("probability", to_score("probability")))
-            undecided = waiting.join(decided.select("txn_id"), "txn_id", "left_anti")
+            undecided = _still_matchable(waiting).join(decided.select("txn_id"), "txn_id", "left_anti")
             in_parallel(table.spark, lambda: table.put(raised, batch_id), lambda: memory.replace(batch_id, undecided))
 
     return each_batch(both, checkpoint, handle)

@@ -16,6 +16,10 @@ from tillwatch.operators.keyed import with_keys_of
 from tillwatch.sources.tables import Table, small_frame
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 @dataclass(frozen=True)
 class Memory:
     """Each batch writes only its additions, condensed; every ``period`` batches, all that is held is condensed.
@@ -29,7 +33,7 @@ class Memory:
     spark: SparkSession
     folder: str
     schema: StructType
-    condense: Callable[[DataFrame], DataFrame]
+    condense: Callable[[DataFrame], DataFrame] = _unchanged
     period: int = 8
     seed: DataFrame | None = None
 
