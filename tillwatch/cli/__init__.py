@@ -33,6 +33,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per command, and one option per parameter after its session."""
     parser = argparse.ArgumentParser(prog="tillwatch", description="Card-fraud analytics on Spark.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
     parser.add_argument("--conf", action="append", type=pair, default=[], metavar="KEY=VALUE", help="a Spark setting")

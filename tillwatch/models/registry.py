@@ -15,6 +15,7 @@ class ModelRegistry:
         self._loaded: tuple[str, FraudModel] | None = None
 
     def version_folder(self, version: str) -> str:
+        """Where a version is saved."""
         return f"{self._folder}/versions/{version}"
 
     def add(self, version: str, model: FraudModel) -> None:
@@ -30,6 +31,7 @@ class ModelRegistry:
         Location(self._spark, f"{self._folder}/promotions/{len(self._promotions()):08d}-{version}").create_marker()
 
     def live_version(self) -> str | None:
+        """The name of the version that was promoted last, if any was."""
         promotions = self._promotions()
         return promotions[-1].rpartition("/")[2].partition("-")[2] if promotions else None
 

@@ -91,13 +91,17 @@ def repeat_offenders(alerts: DataFrame) -> DataFrame:
     return alerts.groupBy("customer_id").agg(F.count("*").alias("alerts")).where(F.col("alerts") >= REPEAT_ALERTS)
 
 
-def review_sample(scored: DataFrame) -> DataFrame:
+def review_sample(transactions: DataFrame, alerts: DataFrame) -> DataFrame:
     """A repeatable audit sample that keeps each transaction with the probability of its stratum."""
-    rows = lookup(scored, repeat_offenders(alerted(scored)), "customer_id")
-    stratum = F.when(F.col("is_fraud"), "fraud").when(F.col("alerts").isNotNull(), "repeat_offender").otherwise("other")
+    fraud, draw = F.col("is_fraud"), uniform_draw("txn_id", "review sample")
+    # Most legitimate rows draw too high for either of their strata, and need not meet the offenders at all.
+    candidates = transactions.where(fraud | (draw < max(REVIEW_SHARES["repeat_offender"], REVIEW_SHARES["other"])))
+    stratum = F.when(fraud, "fraud").when(F.col("alerts").isNotNull(), "repeat_offender").otherwise("other")
     share = F.coalesce(*[F.when(stratum == name, share) for name, share in REVIEW_SHARES.items()])
-    return rows.where(uniform_draw("txn_id", "review sample") < share).select(
-        "txn_id", "customer_id", stratum.alias("stratum"), share.alias("keep_probability")
+    return (
+        lookup(candidates, repeat_offenders(alerts), "customer_id")
+        .where(draw < share)
+        .select("txn_id", "customer_id", stratum.alias("stratum"), share.alias("keep_probability"))
     )
 
 

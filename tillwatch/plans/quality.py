@@ -31,27 +31,37 @@ def envelope_audit(topic_messages: DataFrame) -> DataFrame:
 
 
 def daily_quality(arrivals: DataFrame, master: DataFrame) -> DataFrame:
-    """Per event date, how many raw rows show each kind of defect."""
-    listed = master.select("merchant_id", "category_mcc", F.lit(True).alias("listed"))
+    """Per event date, how many raw rows show each kind of defect.
+
+    Rows are counted per merchant and category before they meet the master, so only their ids are shuffled whole.
+    """
     defects = {
         "negative_amounts": ~silver.is_valid(),
         "no_position": ~has_real_position(sighting()),
         "no_device": ~has_device(),
         "channel_conflicts": F.expr("channel != 'POS' AND (card_present OR terminal_id IS NOT NULL)"),
-        "unlisted_merchants": F.expr("listed IS NULL"),
-        "mcc_mismatches": F.expr("category_mcc != mcc"),
-        "clock_ahead": F.expr("event_time > arrived_at"),
     }
-    return (
-        silver.with_event_date(arrivals)
-        .join(listed, "merchant_id", "left")
+    dated = silver.with_event_date(arrivals)
+    per_merchant = dated.groupBy("event_date", "merchant_id", "mcc").agg(
+        F.count("*").alias("raw_rows"),
+        *[F.count_if(defect).alias(name) for name, defect in defects.items()],
+        F.count_if(F.col("event_time") > F.col("arrived_at")).alias("clock_ahead"),
+    )
+    listed = master.select("merchant_id", "category_mcc", F.lit(True).alias("listed"))
+    faults = (
+        per_merchant.join(listed, "merchant_id", "left")
         .groupBy("event_date")
         .agg(
-            F.count("*").alias("raw_rows"),
-            F.count_distinct("txn_id").alias("distinct_txns"),
-            *[F.count_if(defect).alias(name) for name, defect in defects.items()],
+            *[F.sum(name).alias(name) for name in defects],
+            F.expr("sum(if(listed, 0, raw_rows)) AS unlisted_merchants"),
+            F.expr("sum(if(category_mcc != mcc, raw_rows, 0)) AS mcc_mismatches"),
+            F.sum("clock_ahead").alias("clock_ahead"),
         )
     )
+    sizes = dated.groupBy("event_date").agg(
+        F.count("*").alias("raw_rows"), F.count_distinct("txn_id").alias("distinct_txns")
+    )
+    return sizes.join(faults, "event_date")
 
 
 def late_arrivals(arrivals: DataFrame, tolerance: timedelta = windows.LATENESS) -> DataFrame:

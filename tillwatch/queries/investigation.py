@@ -14,7 +14,7 @@ def alert_case_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_weighted_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable audit sample that favours frauds and customers with repeated alerts."""
-    return alerts.review_sample(scored_transactions(spark, data_dir))
+    return alerts.review_sample(transactions(spark, data_dir), alerts.alerted(scored_transactions(spark, data_dir)))
 
 
 def small_amount_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ class Location:
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
+        """Whether anything is stored at the path."""
         return self._system.exists(self._path)
 
     def qualified(self) -> str:
@@ -30,12 +31,15 @@ class Location:
         self._system.delete(self._path, True)
 
     def set_modified(self, epoch_ms: int) -> None:
+        """Set the modification time. Object stores ignore this without an error."""
         self._system.setTimes(self._path, epoch_ms, -1)
 
     def modified(self) -> int:
+        """The modification time in milliseconds since 1970."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
     def create_folder(self) -> None:
+        """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
     def create_temporary_folder(self) -> None:

@@ -11,6 +11,8 @@ from tillwatch.sources.tables import Table
 
 @dataclass(frozen=True)
 class Inputs:
+    """The tables of one data folder, with their declared schemas."""
+
     spark: SparkSession
     folder: str
 

@@ -17,6 +17,8 @@ _BY_DATE = ("event_date",)
 
 @dataclass(frozen=True)
 class Lakehouse:
+    """Where each table, model and checkpoint lives under ``root``. Nothing is created until it is written."""
+
     spark: SparkSession
     root: str
     format: str = "parquet"
@@ -96,6 +98,7 @@ class Lakehouse:
         return BatchTable(self.spark, f"{self.root}/live/{name}", schema)
 
     def checkpoint(self, stream_name: str) -> str:
+        """The folder in which a stream records its progress and its state."""
         return f"{self.root}/checkpoints/{stream_name}"
 
     def declare(self) -> None:

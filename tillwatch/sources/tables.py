@@ -37,6 +37,7 @@ class Table:
     format: str = "parquet"
 
     def exists(self) -> bool:
+        """Whether the table has been created."""
         return Location(self.spark, self.path).exists()
 
     def is_complete(self) -> bool:
@@ -65,6 +66,7 @@ class Table:
         return self.read()
 
     def read_or_empty(self) -> DataFrame:
+        """Like :meth:`read`, but a missing table has no rows."""
         return self.read() if self.exists() else small_frame(self.spark, [], self.schema)
 
     def greatest(self, id_column: str) -> int:
@@ -84,6 +86,7 @@ class Table:
             staged._marker("_DONE").create_marker()
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at the stored ones. Where a write may be repeated, use :meth:`insert_new`."""
         isolated(self._writer(rows)).save(self.path, mode="append")
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], narrow_by: Sequence[str] = ()) -> None:
@@ -161,6 +164,7 @@ class BatchTable(Table):
     """A table with one folder per micro-batch, so that writing a batch again replaces it."""
 
     def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows in place of any earlier attempt at it."""
         self.batch(batch_id).overwrite(rows)
 
     def has(self, batch_id: int) -> bool:

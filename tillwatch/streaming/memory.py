@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.keyed import with_keys_of
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table, small_frame
 
 
@@ -48,8 +49,11 @@ class Memory:
         return small_frame(self.spark, [], self.schema)
 
     def around(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
-        """A batch's rows, marked ``is_new``, together with the recalled rows of the same keys."""
-        recalled = with_keys_of(self.recall(batch_id), batch, key).withColumn("is_new", F.lit(False))
+        """A batch's rows, marked ``is_new``, together with the recalled rows of the same keys.
+
+        All that is held is searched once, however often the result is read.
+        """
+        recalled = materialize(with_keys_of(self.recall(batch_id), batch, key)).withColumn("is_new", F.lit(False))
         return batch.withColumn("is_new", F.lit(True)).unionByName(recalled, allowMissingColumns=True)
 
     def remember(self, batch_id: int, additions: DataFrame) -> None:
