@@ -134,11 +134,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
     def file_of(rows):
         return Path(urlsplit(rows.inputFiles()[0]).path)
 
-    lasting = file_of(scratch.materialize(spark.range(1)))
+    earlier = file_of(scratch.materialize(spark.range(1)))
     with scratch.short_lived():
         passing = file_of(scratch.materialize(spark.range(1)))
-    assert lasting.is_relative_to(spark.conf.get(scratch.SHARED_FOLDER))
-    assert lasting.exists() and not passing.exists()
+        lasting = file_of(scratch.materialize(spark.range(1), lasting=True))
+    assert earlier.is_relative_to(spark.conf.get(scratch.SHARED_FOLDER))
+    assert earlier.exists() and lasting.exists() and not passing.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

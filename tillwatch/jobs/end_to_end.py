@@ -14,12 +14,13 @@ from tillwatch.models.classifier import STANDARD, MissingClass, Recipe, labelled
 from tillwatch.plans import merchants, silver
 from tillwatch.session import in_parallel
 from tillwatch.sources.lakehouse import Lakehouse
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, short_lived
 from tillwatch.sources.topics import Topic
 
 log = logging.getLogger(__name__)
 
 
+@short_lived()
 def run_all(
     exports: str,
     topic: Topic,

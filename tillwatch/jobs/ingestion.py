@@ -14,7 +14,7 @@ from tillwatch.plans import messages, silver, windows
 from tillwatch.session import in_parallel
 from tillwatch.sources.exports import read_lines
 from tillwatch.sources.lakehouse import Lakehouse
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, short_lived
 from tillwatch.sources.tables import BatchTable, Table
 from tillwatch.sources.topics import Topic
 from tillwatch.streaming import customer_windows, layers
@@ -51,6 +51,7 @@ def load_exports(exports: str, lakehouse: Lakehouse, spellings: Spellings = None
     _deliver_valid_lines(exports, spellings, load, lakehouse.rejected_lines)
 
 
+@short_lived()
 def _deliver_valid_lines(
     exports: str, spellings: Spellings, deliver: Callable[[DataFrame], None], rejected: Table
 ) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.plans import merchants, messages, silver
 from tillwatch.session import in_parallel
 from tillwatch.sources.lakehouse import Lakehouse
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import materialize, short_lived
 from tillwatch.sources.tables import Table
 from tillwatch.streaming import layers
 from tillwatch.streaming.runner import run
@@ -30,6 +30,7 @@ def rebuild(lakehouse: Lakehouse, arrivals: Table) -> None:
     lakehouse.silver.overwrite(silver.transactions(arrivals.read_checked()))
 
 
+@short_lived()
 def rebuild_quarantine(lakehouse: Lakehouse, arrivals: Table) -> None:
     """Replace the quarantine with the arrivals that silver leaves out."""
     lakehouse.rejected_arrivals.overwrite(silver.left_out(arrivals.read_checked()))

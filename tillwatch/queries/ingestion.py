@@ -10,10 +10,11 @@ from tillwatch.plans import messages, quality
 from tillwatch.queries.common import REPORT_DATE, new_lakehouse, topic_stream
 from tillwatch.sources.exports import restore_exports
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.scratch import intermediate_folder, scratch_folder, short_lived
 from tillwatch.sources.topics import FolderTopic
 
 
+@short_lived()
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid history lines to a six-partition topic, and list the messages that it then holds."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
@@ -23,6 +24,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@short_lived()
 def load_history_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid history lines into a typed table partitioned by date, and return its events."""
     lakehouse = new_lakehouse(spark)
@@ -36,6 +38,7 @@ def rejected_history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.where("reason IS NOT NULL").select("line_id", "file_name", "reason", "field_name")
 
 
+@short_lived()
 def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into bronze, quarantining unreadable messages, and return the bronze table."""
     lakehouse = new_lakehouse(spark)
@@ -49,6 +52,7 @@ def topic_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.envelope_audit(Inputs(spark, data_dir).messages.read())
 
 
+@short_lived()
 def history_to_reports_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the history lines through every stage up to the reports, and reconcile the layers by date."""
     lakehouse, topic = new_lakehouse(spark), FolderTopic(spark, scratch_folder(spark, "topic"))
@@ -58,6 +62,6 @@ def history_to_reports_end_to_end(spark: SparkSession, data_dir: str) -> DataFra
 
 def _export_files(spark: SparkSession, data_dir: str) -> str:
     """A folder of JSON-lines files with the archived lines."""
-    folder = scratch_folder(spark, "exports")
+    folder = intermediate_folder(spark, "exports")
     restore_exports(Inputs(spark, data_dir).archived_lines.read(), folder)
     return folder

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillwatch.sources.files import Location
-from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.scratch import intermediate_folder
 from tillwatch.sources.tables import Table, isolated
 
 # The setting for the least number of micro-batches that a replay is cut into.
@@ -26,7 +26,7 @@ def replay(rows: DataFrame, order: Sequence[str], rows_per_core: int | None = No
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     batches = int(spark.conf.get(REPLAY_BATCHES, str(_DEFAULT_REPLAY_BATCHES)))
-    table = Table(spark, scratch_folder(spark, "replay"), rows.schema)
+    table = Table(spark, intermediate_folder(spark, "replay"), rows.schema)
     append_in_order(table, rows, order, ranges=batches * cores, rows_per_file=rows_per_core)
     return table.stream(files_per_batch=cores)
 

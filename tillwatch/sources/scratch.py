@@ -40,17 +40,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and read them back from a scratch table.
+def intermediate_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`scratch_folder` that goes as soon as the surrounding :func:`short_lived` block ends, if there is one."""
+    folder = scratch_folder(spark, label)
+    if (folders := _short_lived.get()) is not None:
+        folders.append(Location(spark, folder))
+    return folder
+
+
+def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+    """Compute rows once and read them back from a scratch table, an intermediate one unless it is ``lasting``.
 
     This cuts the lineage as a checkpoint does, and also leaves readers their column pruning, filter
     pushdown and a true size to plan joins by.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = scratch_folder(spark, "rows") if lasting else intermediate_folder(spark, "rows")
     rows.write.parquet(folder)
-    if (written := _short_lived.get()) is not None:
-        written.append(Location(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -63,12 +69,16 @@ def read_together(materialized: Sequence[DataFrame]) -> DataFrame:
 
 @contextmanager
 def short_lived() -> Iterator[None]:
-    """Remove what :func:`materialize` writes in a block when the block ends, so that a stream piles nothing up."""
-    written: list[Location] = []
-    outer = _short_lived.set(written)
+    """Remove the intermediate folders that a block or a decorated function made, as soon as it ends.
+
+    Without this, a stream or a long session would pile up copies of its data. What the block hands
+    on must not read from them.
+    """
+    folders: list[Location] = []
+    outer = _short_lived.set(folders)
     try:
         yield
     finally:
         _short_lived.reset(outer)
-        for folder in written:
+        for folder in folders:
             folder.remove()
