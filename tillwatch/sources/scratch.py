@@ -48,7 +48,7 @@ def intermediate_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, lasting: bool = False, compression: str | None = None) -> DataFrame:
     """Compute rows once and read them back from a scratch table, an intermediate one unless it is ``lasting``.
 
     This cuts the lineage as a checkpoint does, and also leaves readers their column pruning, filter
@@ -56,7 +56,7 @@ def materialize(rows: DataFrame, lasting: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows") if lasting else intermediate_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
