@@ -6,6 +6,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 # Characters that are common in menus, tables and spam but rare in prose.
 SYMBOL = r"[#*$%&|<>]"
@@ -16,6 +17,9 @@ PLAIN_WORD = r"""^["'(¿¡«“]?[\pL\pM]+(?:['’-][\pL\pM]+)*["')»”]?[.,;:!
 # A word that closes a sentence with a single mark.
 SENTENCE_END = r"""[^.!?][.!?。]["')»”]?$"""
 
+# The multiplier of Fibonacci hashing.
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def dense_ids(keys: np.ndarray | pa.Array) -> np.ndarray:
     """Number the distinct keys from 0, in the order in which they first occur."""
@@ -27,6 +31,20 @@ def seen_before(keys: np.ndarray) -> np.ndarray:
     return np.diff(np.maximum.accumulate(dense_ids(keys)), prepend=-1) == 0
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string, the same in every process."""
+    encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(strings))
+
+
+def hash_buckets(bits: int, *parts: np.ndarray) -> np.ndarray:
+    """Hash tuples of integers, given column by column, into ``2 ** bits`` buckets."""
+    mixed = np.ones(len(parts[0]), np.uint64)
+    for part in parts:
+        mixed = ((mixed ^ (mixed >> 32)) + part.astype(np.uint64)) * _GOLDEN_RATIO
+    return (mixed >> (64 - bits)).astype(np.int64)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin if laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -99,6 +117,12 @@ class Words:
         shifted[self.offsets[:-1][self.counts > 0]] = at_start
         return shifted
 
+    def following(self, per_word: np.ndarray, at_end: int) -> np.ndarray:
+        """Give each word the value of the word after it, and a text's last word ``at_end``."""
+        shifted = np.roll(per_word, -1)
+        shifted[self.offsets[1:][self.counts > 0] - 1] = at_end
+        return shifted
+
     def lengths(self) -> np.ndarray:
         """The code points of each word."""
         return self.spread(pc.utf8_length(self.distinct))
