@@ -8,7 +8,19 @@ Queries report ids and decoded texts by their digests, which is what comparing t
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm import bpe, exact_dedup, packing, token_files
+from tillwatch.llm import (
+    bpe,
+    exact_dedup,
+    language_model,
+    main_text,
+    packing,
+    quality_classifier,
+    quality_rules,
+    simhash,
+    token_files,
+    toxicity,
+)
+from tillwatch.llm.frames import labelled
 from tillwatch.llm.tokenizing import token_count, tokenizer_file
 from tillwatch.sources.scratch import scratch_folder
 
@@ -16,6 +28,10 @@ TOKENIZER = "word_bpe_49k.json"
 FILE_END_ID = 2
 SEQUENCE_END_ID = 1
 
+# The number of folds and the one that is held out.
+TOXICITY_FOLD = (3, 1)
+LANGUAGE_MODEL_FOLD = (7, 2)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -39,11 +55,41 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a classifier that heuristics taught on these same documents, without any label."""
+    documents = read_table(spark, data_dir, "documents")
+    return quality_classifier.score_quality(documents, quality_classifier.fit_quality_model(documents))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's basic counts, its content lines, and whether both let it stay."""
+    documents = read_table(spark, data_dir, "documents")
+    examples = quality_rules.line_examples(documents, read_table(spark, data_dir, "labels"))
+    return quality_rules.apply_quality_rules(documents, quality_rules.fit_line_labeller(examples))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for toxicity. A third of them is held out of learning, to judge the scores by."""
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), learned_lexicon(spark, data_dir))
+    return scored.select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), "score", "predicted")
+
+
+def learned_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
+    """The toxicity lexicon of the folder's labelled documents outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
+    return toxicity.learn_lexicon(labelled(read_table(spark, data_dir, "documents"), labels, "toxic"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those that equal it but for white space."""
     return exact_dedup.mark_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract each page's article, without the menus, notices, adverts and comments around it."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the documents' ids in token files, and describe each document as it is read back from them."""
     store = scratch_folder(spark, "tokens")
@@ -54,6 +100,27 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose fingerprints of three-word shingles differ in two bits or fewer."""
+    return simhash.near_duplicate_components(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with a class-based model of six sevenths of them, beside a unigram baseline."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_MODEL_FOLD)
+    model = language_model.fit_language_model(documents.where(~held_out))
+    return language_model.score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 512, 1,024 or 2,048 tokens, and tell where each piece lies."""
     documents = read_table(spark, data_dir, "documents")
