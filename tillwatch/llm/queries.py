@@ -5,6 +5,8 @@ The folder holds ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality,
 Queries report ids and decoded texts by their digests, which is what comparing two runs takes.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ SEQUENCE_END_ID = 1
 TOXICITY_FOLD = (3, 1)
 LANGUAGE_MODEL_FOLD = (7, 2)
 
+# What exact_duplicates returns, stated in DuckDB's SQL without regard to scale.
+EXACT_DUPLICATES_SQL = (resources.files(__package__) / "sql" / "exact_duplicates.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
