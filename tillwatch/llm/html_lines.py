@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     notice popup modal newsletter subscribe signup login comment comments reply replies""".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as has-sidebar or tag-social tells of an element's surroundings or topic, not of what it is.
+_DESCRIBING_CLASS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
@@ -53,27 +55,34 @@ def page_lines(html: str) -> list[tuple[str, Standing]]:
     # Browsers take a marked section for a comment, while older versions of the parser refuse one they do not know.
     parser.feed(html.replace("<![", "<!"))
     parser.close()
-    innermost = max((block.context.depth for block in parser.blocks if not block.context.furniture), default=_OUTSIDE)
-    return [(block.text, block.standing(innermost)) for block in parser.blocks]
+    contexts = [block.context for block in parser.blocks]
+    # Whatever their names suggest, the elements around an article's title only wrap it.
+    titles = [context for context in contexts if context.tag == "h1" and context.depth == _IN_ARTICLE]
+    wrappers = min((title.hints for title in titles if not title.declared), default=0)
+    innermost = max((context.depth for context in contexts if not context.is_furniture(wrappers)), default=_OUTSIDE)
+    return [(block.text, block.standing(wrappers, innermost)) for block in parser.blocks]
 
 
 @dataclass
 class _Context:
-    """An open element, with all that it inherits. ``hinted`` furniture may yet turn out to wrap the article."""
+    """An open element, with all that it inherits.
+
+    Furniture is ``declared`` by a tag or a role. ``hints`` counts the elements that are only likely to be furniture.
+    """
 
     tag: str = ""
     depth: int = _OUTSIDE
     invisible: bool = False
     declared: bool = False
-    hinted: bool = False
+    hints: int = 0
     in_header: bool = False
     heading: bool = False
     prose: bool = False
     link: bool = False
 
-    @property
-    def furniture(self) -> bool:
-        return self.declared or self.hinted or (self.in_header and not (self.heading and self.depth))
+    def is_furniture(self, wrappers: int) -> bool:
+        hinted = self.hints > (wrappers if self.depth == _IN_ARTICLE else 0)
+        return self.declared or hinted or (self.in_header and not (self.heading and self.depth))
 
 
 @dataclass
@@ -82,9 +91,9 @@ class _Block:
     link_share: float
     context: _Context
 
-    def standing(self, innermost: int) -> Standing:
+    def standing(self, wrappers: int, innermost: int) -> Standing:
         depth = self.context.depth
-        if self.context.furniture or (depth < innermost and not (depth and self.context.tag == "h1")):
+        if self.context.is_furniture(wrappers) or (depth < innermost and not (depth and self.context.tag == "h1")):
             return Standing.FURNITURE
         if depth and self.context.prose:
             return Standing.ARTICLE
@@ -130,9 +139,9 @@ class _BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        context = self._open[-1]
+        context, block = self._open[-1], self._open_blocks[-1]
         # Furniture within a line, such as an advert in a span, is cut out of it.
-        if not context.invisible and context.furniture <= self._open_blocks[-1].furniture:
+        if not context.invisible and (context.declared, context.hints) == (block.declared, block.hints):
             self._parts.append(data)
             self._link_chars += len(data.strip()) * context.link
 
@@ -157,21 +166,21 @@ def _nested(parent: _Context, tag: str, attributes: dict[str, str]) -> _Context:
     """The context inside an element."""
     role = attributes.get("role", "").lower()
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}" if tag not in ("html", "body") else ""
-    words = {word.lower() for word in _NAME_WORDS.findall(names)}
+    words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIBING_CLASS.sub("", names))}
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     context = _Context(
         tag=tag,
         depth=parent.depth,
         invisible=parent.invisible or tag in _INVISIBLE or hidden,
         declared=parent.declared or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        hinted=parent.hinted or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS),
+        hints=parent.hints + (tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)),
         in_header=parent.in_header or tag == "header" or "header" in words,
         heading=parent.heading or tag in _HEADINGS,
         prose=parent.prose or tag in _PROSE,
         link=parent.link or tag == "a",
     )
     if tag == "main" or role == "main":
-        return replace(context, depth=max(parent.depth, _IN_MAIN), hinted=False, in_header=False)
+        return replace(context, depth=max(parent.depth, _IN_MAIN), hints=0, in_header=False)
     if tag == "article" or role == "article" or attributes.get("itemprop") == "articleBody":
         return replace(context, depth=_IN_ARTICLE)
     return context
