@@ -3,15 +3,19 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of ``documents`` and ``labels``. All but the
 last return the rows that they keep, with every column as it was. Any column may be null, rows may repeat, and an
 empty table stays empty.
+
+As a job: ``spark-submit corpus_pipeline.py DATA OUTPUT``.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.llm import exact_dedup, packing, quality_classifier, queries, simhash, toxicity
 from tillwatch.llm.tokenizing import tokenizer_file
-from tillwatch.sources.scratch import materialize, short_lived
+from tillwatch.session import build_session
+from tillwatch.sources.scratch import intermediate_folder, scratch_folder, short_lived
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -51,10 +55,25 @@ STAGES: list[tuple[str, Stage]] = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's result is stored in the shared folder and read again."""
+@short_lived()
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the pieces, stored in the new folder ``output`` if given.
+
+    Each stage's result is written to the shared folder and read again, so a lost executor never repeats an earlier one.
+    """
+    folders = [intermediate_folder(spark, name) for name, _ in STAGES[:-1]]
+    folders.append(output or scratch_folder(spark, "pieces"))
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for (_, stage), folder in zip(STAGES, folders):
         with short_lived():
-            docs = materialize(stage(spark, docs, sf_dir), lasting=True)
+            stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.output)
