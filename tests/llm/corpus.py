@@ -68,7 +68,7 @@ ODD_ROWS = [
     (4, " \t\n\x0b\x0c\r"),
     (-7, "One"),
     (2**63 - 1, "two  WORDS\r\n"),
-    (8, "İ. ΑΣ, é ﬁ ǅ J̌ 漢字 🙂 a b c\x85d\x1ce\x00f it's 12,5 <|endoftext|><|ENDOFTEXT|> x</w>"),
+    (8, "İ. ΑΣ, é ﬁ ǅ J\u030c 漢字 🙂 a b c\x85d\x1ce\x00f it's 12,5 <|endoftext|><|ENDOFTEXT|> x</w>"),
     (9, prose(1, 60_000)),
     (10, "a" * 30_000),
     (11, "same line\nsame line\n\nsame line\r\n" + "to and fro we go " * 6),

@@ -15,7 +15,7 @@ from tillwatch.llm import bpe
 from tillwatch.llm.tokenizing import Encoder, id_array, pack, tokenizer_file, word_by_word
 
 FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
-TRICKY = ["<|endoftext|>", "</w>", "'s", " ", "\n", ".", ",", "É", "İ", "Σ", "́", "The", "qz", "aaa", "7"]
+TRICKY = ["<|endoftext|>", "</w>", "'s", " ", "\n", ".", ",", "É", "İ", "Σ", "\u0301", "The", "qz", "aaa", "7"]
 
 
 @cache

@@ -71,12 +71,21 @@ def test_odd_pages_have_defined_results(spark):
 @pytest.mark.parametrize(
     ("html", "expected"),
     [
-        ("<title>T</title><p> a\n <b>b</b>c &amp;lt;&nbsp;&#233;<br>d<p>e<script>'</p>'</script>f", ["a bc &lt; é", "d", "ef"]),
+        (
+            "<title>T</title><p> a\n <b>b</b>c &amp;lt;&nbsp;&#233;<br>d<p>e<script>'</p>'</script>f",
+            ["a bc &lt; é", "d", "ef"],
+        ),
         ("<header><h1>Site</h1></header><nav>Go</nav><p>Text</p><aside>More</aside><footer>End</footer>", ["Text"]),
         ("<p class='cookieNotice'>Agree<p>Text <span class=ad>Buy</span><div id=comments><p>Nice</div>", ["Text"]),
-        ("<div>Promo</div><article><header><h1>Title</h1>By us</header><ul><li>One<li>Two</ul></article>", ["Title", "One", "Two"]),
+        (
+            "<div>Promo</div><article><header><h1>Title</h1>By us</header><ul><li>One<li>Two</ul></article>",
+            ["Title", "One", "Two"],
+        ),
         ("<div class=sidebar-left><main><p>Text</p><form><label>Name</label></form></main></div>", ["Text"]),
-        ("<div><a href=/>Home</a> | <a href=/a>About</a></div><div>See <a href=/b>this</a> as well</div>", ["See this as well"]),
+        (
+            "<div><a href=/>Home</a> | <a href=/a>About</a></div><div>See <a href=/b>this</a> as well</div>",
+            ["See this as well"],
+        ),
         ("<div hidden>No</div><div style='display: none'><p>No</div><!-- no --><div>Yes</div>", ["Yes"]),
         ("<article><p>Text</article><section class=comments><article><p>Reply</article></section>", ["Text"]),
         ("<form><p>Search<article><h1>Title</h1><p>Text<div class=ad>Buy</div></article></form>", ["Title", "Text"]),

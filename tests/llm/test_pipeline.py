@@ -16,7 +16,7 @@ def folder(tmp_path_factory) -> str:
     texts |= {seed: with_insults(seed, INSULTS) for seed in range(200, 240)}
     texts |= {seed: junk(seed) for seed in range(240, 280)}
     texts |= {280 + seed: prose(seed).replace("\n", " ") for seed in range(10)}
-    texts |= {290 + seed: prose(seed)[:2].swapcase() + prose(seed)[2:] for seed in range(10, 20) if prose(seed)[:2].isascii()}
+    texts |= {290 + seed: prose(seed).replace(" the ", " The ", 1) for seed in range(10, 20)}
     path = tmp_path_factory.mktemp("corpus")
     rows = pd.DataFrame({"doc_id": list(texts), "text": list(texts.values())})
     rows.to_parquet(path / "documents.parquet")

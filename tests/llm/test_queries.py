@@ -41,7 +41,8 @@ def test_the_round_trip_gives_the_librarys_digests(spark, small_data, tokenizer,
 def test_token_files_hold_every_document_in_order(spark, small_data, token_ids):
     start, expected = 0, []
     for doc_id, ids in token_ids.items():
-        expected.append({"doc_id": doc_id, "start": start, "n_tokens": len(ids) + 1, "ids_crc32": zlib.crc32(pack([*ids, 2]))})
+        checksum = zlib.crc32(pack([*ids, 2]))
+        expected.append({"doc_id": doc_id, "start": start, "n_tokens": len(ids) + 1, "ids_crc32": checksum})
         start += len(ids) + 1
     assert_same_rows(queries.token_file_round_trip(spark, small_data), expected)
 

@@ -78,10 +78,12 @@ def test_neighbours_in_gray_order_differ_in_one_bit():
 def test_the_index_finds_exactly_the_close_pairs(size, distance):
     draw = random.Random(size)
     centres = [draw.getrandbits(64) for _ in range(1 + size // 30)]
-    values = [draw.choice(centres) ^ sum({1 << draw.randrange(64) for _ in range(draw.randrange(4))}) for _ in range(size)]
+    flips = [sum({1 << draw.randrange(64) for _ in range(draw.randrange(4))}) for _ in range(size)]
+    values = [draw.choice(centres) ^ flipped for flipped in flips]
     index = GrayIndex(np.array(values, np.uint64))
     prints = index.fingerprints.tolist()
     found = [pair for later, earlier in index.close_pairs(distance) for pair in zip(earlier.tolist(), later.tolist())]
     pairs = combinations(range(len(prints)), 2)
-    assert sorted(found) == [(one, other) for one, other in pairs if (prints[one] ^ prints[other]).bit_count() <= distance]
+    close = [(one, other) for one, other in pairs if (prints[one] ^ prints[other]).bit_count() <= distance]
+    assert sorted(found) == close
     assert index.linked_roots(distance).tolist() == [min(group) for group in components(prints, distance)]

@@ -37,15 +37,16 @@ _LOOK_ALIKES = {
 }
 
 # The soft hyphen, the zero-width space and joiners, the word joiner and the byte-order mark.
-_INVISIBLE = "­​‌‍⁠﻿"
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
-# Digits and signs with the letters that they stand in for.
-_STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i"}
+# Digits and signs, and below each the letter that it stands in for.
+_STAND_INS = "01345789@$!"
+_STOOD_FOR = "oieastbgasi"
 
 _TO_LATIN = str.maketrans(
     {shape: letter for letter, shapes in _LOOK_ALIKES.items() for shape in shapes} | dict.fromkeys(_INVISIBLE)
 )
-_TO_LETTERS = str.maketrans(_STAND_INS)
+_TO_LETTERS = str.maketrans(_STAND_INS, _STOOD_FOR)
 
 # Stand-ins between letters, digits after a letter, or digits and dollar signs before one. Numbers and
 # trailing punctuation stay what they are.

@@ -158,8 +158,9 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
             rare=as_lists(words.distinct.take(words.codes[~frequent]), offsets_of(words.total(~frequent))),
         )
 
-    settle = column_function(settle_frequent, "n_tokens long, known long, base double, score double, rare array<string>")
-    numbered = texts_of(docs).select("doc_id", F.monotonically_increasing_id().alias("row"), settle("text").alias("sums"))
+    fields = "n_tokens long, known long, base double, score double, rare array<string>"
+    sums = column_function(settle_frequent, fields)("text").alias("sums")
+    numbered = texts_of(docs).select("doc_id", F.monotonically_increasing_id().alias("row"), sums)
     partial = materialize(numbered.select("doc_id", "row", "sums.*"))
 
     count = F.col("count")

@@ -56,7 +56,9 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS, block_pages: i
         texts = pa.array([text for lines in parsed for text, _ in lines], pa.string())
         standings = np.array([standing for lines in parsed for _, standing in lines], np.int8)
         hashes = string_hashes(texts).view(np.int64)
-        return record(lines=as_lists(texts, offsets), standings=as_lists(standings, offsets), hashes=as_lists(hashes, offsets))
+        return record(
+            lines=as_lists(texts, offsets), standings=as_lists(standings, offsets), hashes=as_lists(hashes, offsets)
+        )
 
     parsed = column_function(parse, "lines array<string>, standings array<tinyint>, hashes array<long>")
     numbered = pages.select(

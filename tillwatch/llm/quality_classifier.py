@@ -96,7 +96,8 @@ def _vote_patterns(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.
     def vote(part: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for row in cast_votes(Words.of(part), labellers)], pa.binary())
 
-    found = sorted(texts.select(column_function(vote, "binary")("text").alias("votes")).groupBy("votes").count().collect())
+    voted = texts.select(column_function(vote, "binary")("text").alias("votes"))
+    found = sorted(voted.groupBy("votes").count().collect())
     votes = np.frombuffer(b"".join(votes for votes, _ in found), np.int8).reshape(-1, len(labellers))
     return votes, np.array([count for _, count in found], float)
 

@@ -94,7 +94,8 @@ def line_examples(
     texts, lines = texts_of(docs), F.split("text", "\n")
     short_lines = F.array_distinct(F.filter(lines, lambda line: F.length(line) <= short))
     line_hashes = F.explode(F.transform(short_lines, lambda line: F.xxhash64(line))).alias("line")
-    common = texts.select(line_hashes).groupBy("line").count().where(F.col("count") >= max(3, common_share * texts.count()))
+    least = max(3, common_share * texts.count())
+    common = texts.select(line_hashes).groupBy("line").count().where(F.col("count") >= least)
 
     sample = training_sample(labelled(docs, labels, "quality"), sample_size)
     sample = materialize(sample.groupBy(F.xxhash64("text").alias("key"), "text").agg(F.bool_and("label").alias("good")))

@@ -96,7 +96,9 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
     """
     doc_id = F.col("doc_id")
     identity = F.struct(
-        doc_id.isNull().alias("lacks_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), F.xxhash64("text").alias("text_hash")
+        doc_id.isNull().alias("lacks_id"),
+        F.coalesce(doc_id, F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("text_hash"),
     )
     rows = docs.select(F.struct("*").alias("row"), identity.alias("identity"))
     prints = materialize(docs.select(identity.alias("identity"), simhash.fingerprint().alias("fingerprint")))

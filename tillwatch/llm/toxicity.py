@@ -199,7 +199,7 @@ def _telling_terms(evidence: DataFrame, toxic_share: float) -> DataFrame:
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
-    """Fit the curve to a histogram of all examples, with both kinds weighing the same and the given curve as a prior."""
+    """Fit the curve to a histogram of all examples. Both kinds weigh the same, and the given curve is the prior."""
     root = F.round(F.least(F.sqrt(lexicon.density(examples.sparkSession)), F.lit(1.0)), 3)
     bins = examples.select(root.alias("root"), "label").groupBy("root", "label").count().collect()
     roots, targets, counts = np.array(sorted(bins), float).T
