@@ -2,12 +2,14 @@
 
 import random
 from datetime import timedelta
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparing import assert_same_rows
+from tests.support.comparing import assert_same_rows, keep
 from tests.support.rows import at, frame
+from tillwatch.functions.clock import micros
 from tillwatch.operators.timeline import MIN_SLICE_ROWS, Timeline, before, older, overall, so_far, up_to_now
 from tillwatch.schemas import INSTANT, LONG, TEXT, schema
 
@@ -28,6 +30,19 @@ def random_rows(minutes):
     ]
 
 
+def all_measures(timeline):
+    value = F.col("value")
+    return {
+        "so_far": so_far(F.sum, value),
+        "before": before(F.max, value),
+        "overall": overall(F.sum, value),
+        "up_to_now": up_to_now(F.sum, value),
+        "older": older(F.min, value),
+        "expired": older(F.sum, value, SPAN),
+        "previous": timeline.previous(),
+    }
+
+
 def brute_force(row, peers):
     def total(condition, combine=sum):
         values = [peer["value"] for peer in peers if peer["value"] is not None and condition(peer)]
@@ -55,28 +70,51 @@ def brute_force(row, peers):
 )
 def test_every_measure_is_exact(spark, configure, key, minutes, slice_rows):
     configure(MIN_SLICE_ROWS, slice_rows)
-    rows, timeline, value = random_rows(minutes), Timeline(key, ["time", "id"]), F.col("value")
-    annotated = timeline.annotate(
-        frame(spark, rows, ROWS),
-        so_far=so_far(F.sum, value),
-        before=before(F.max, value),
-        overall=overall(F.sum, value),
-        up_to_now=up_to_now(F.sum, value),
-        older=older(F.min, value),
-        expired=older(F.sum, value, SPAN),
-        previous=timeline.previous(),
-    )
+    rows, timeline = random_rows(minutes), Timeline(key, ["time", "id"])
+    annotated = timeline.annotate(frame(spark, rows, ROWS), **all_measures(timeline))
     expected = [brute_force(row, [peer for peer in rows if not key or peer["key"] == row["key"]]) for row in rows]
     assert_same_rows(annotated.withColumn("previous", F.col("previous.id")), expected)
 
 
-@pytest.mark.parametrize("time", ["id", "0"], ids=["spread over time", "all at one instant"])
-def test_no_task_gets_most_of_a_key_that_holds_a_third_of_the_rows(spark, configure, time):
+@pytest.mark.parametrize("slice_rows", [10_000, 7], ids=["uncut", "cut"])
+def test_an_arrival_sees_what_is_known_and_the_earlier_arrivals_that_count(spark, configure, slice_rows):
+    configure(MIN_SLICE_ROWS, slice_rows)
+    rows, timeline = random_rows(40), Timeline(["key"], ["time", "id"])
+    known, arrivals = frame(spark, rows[:100], ROWS), frame(spark, rows[100:], ROWS)
+    measured = timeline.on_arrival(known, arrivals, ["id"], F.col("id") % 10 > 0, **all_measures(timeline))
+
+    def visible(row):
+        earlier = [peer for peer in rows[: row["id"]] if peer["id"] < 100 or peer["id"] % 10 > 0]
+        return [peer for peer in [*earlier, row] if peer["key"] == row["key"]]
+
+    expected = keep([brute_force(row, visible(row)) for row in rows[100:]], *measured.columns)
+    assert_same_rows(measured.withColumn("previous", F.col("previous.id")), expected)
+
+
+@pytest.mark.parametrize(
+    "burst",
+    [timedelta(0), timedelta(hours=1), timedelta(days=1), timedelta(days=60)],
+    ids=["an instant", "an hour", "a day", "60 days"],
+)
+def test_no_task_gets_much_of_a_key_that_holds_a_third_of_the_rows(spark, configure, monkeypatch, burst):
     configure(MIN_SLICE_ROWS, 200)
     configure("spark.sql.shuffle.partitions", 32)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id % 1000) AS key", f"{time} AS time")
-    numbered = Timeline(["key"], ["time", "id"]).annotate(rows, number=so_far(F.sum, F.lit(1)))
-    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
+    window_stages, run_windows = [], Timeline._run_windows
+
+    def recorded(*arguments):
+        window_stages.append(run_windows(*arguments))
+        return window_stages[-1]
+
+    monkeypatch.setattr(Timeline, "_run_windows", recorded)
+    step = f"if(id % 3 = 0, {micros(burst) // 60_000}, {micros(timedelta(days=60)) // 60_000})"
+    columns = ["id", "if(id % 3 = 0, -1, id % 1000) AS key", f"timestamp_micros(id * {step}) AS time"]
+    rows = spark.range(60_000).selectExpr(*columns)
+    spans = {f"older_{minutes}": older(F.sum, F.lit(1), timedelta(minutes=minutes)) for minutes in (5, 60, 24 * 60)}
+    Timeline(["key"], ["time", "id"]).annotate(rows, number=so_far(F.sum, F.lit(1)), **spans)
+
+    # The window stage still has the extra rows that are handed to each slice.
+    tasks = window_stages[0].groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
+    sizes = [size for _, size, _ in tasks]
     assert max(last for _, _, last in tasks) == 20_000
-    assert max(size for _, size, _ in tasks) < 6_000
+    assert len(sizes) == 32 and max(sizes) < 3 * median(sizes)

@@ -4,7 +4,8 @@ A plain window sorts all of a key's rows in one task. A :class:`Timeline` first
 sample. If no key is larger than a shuffle partition should be, plain windows are all it adds.
 Otherwise it cuts the large keys into consecutive slices of even size and runs the same windows per
 slice. Each slice is handed what it needs from the others as a few extra, pre-aggregated rows, which
-are dropped again afterwards. The sample only decides where to cut: results are exact either way.
+are dropped again afterwards. A trailing span also hands a slice the rows that expire in it, so the
+cuts count those as well. The sample only decides where to cut: results are exact either way.
 
 Every frame starts at the key's first row, so it costs one update per row. A trailing sum is the
 difference of two such frames; Spark's sliding frame would add up its whole span again for each row.
@@ -12,7 +13,7 @@ difference of two such frames; Spark's sliding frame would add up its whole span
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from functools import partial, reduce
 
@@ -23,7 +24,7 @@ from pyspark.sql import types as T
 from tillwatch.functions.clock import micros
 from tillwatch.functions.sampling import uniform_draw
 from tillwatch.session import shuffle_partitions
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import cached, materialize
 
 # The setting for the size below which a key is never cut.
 MIN_SLICE_ROWS = "spark.tillwatch.minSliceRows"
@@ -112,31 +113,80 @@ class Timeline:
         row = F.struct(*self.order, *columns)
         return Measure(partial(F.last, ignorenulls=True), row, last_row=-1, combine_unordered=F.max)
 
-    def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
+    def annotate(self, rows: DataFrame, basis: DataFrame | None = None, /, **measures: Measure) -> DataFrame:
         """Add one column per measure, null where its frame is empty.
 
-        Runs one small job to size the keys and, only if some are cut, one pass to sum up their slices.
+        Draws one sample to size the keys and, only if some are cut, makes one pass to sum up their slices. Both
+        read ``basis`` if it is given: the same rows, with all that the measures need, but cheaper to compute.
         """
-        time = F.col(self.order[0])
-        if isinstance(rows.schema[self.order[0]].dataType, T.TimestampType):
-            time = F.unix_micros(time)
-        rows = rows.withColumns({"_time": time} | {name: measure.value for name, measure in measures.items()})
-        cuts = self._choose_cuts(rows)
+        rows = self._valued(rows, measures)
+        basis = rows if basis is None else self._valued(basis, measures)
+        cuts = self._choose_cuts(basis, measures)
         if cuts is None:
             return self._run_windows(rows, self.key, measures).drop("_time")
 
-        placed = self._place(rows, cuts, measures)
-        residents = placed.withColumns(_counted_in(F.col("_slice"), measures) | {"_resident": F.lit(True)})
-        handed_over = self._hand_over(placed.where(self._key_hash.isin(cuts.key_hashes)), measures)
+        own_values = _counted_in(F.col("_slice"), measures) | {"_resident": F.lit(True)}
+        residents = self._place(rows, cuts, measures).withColumns(own_values)
+        large_keys = basis.where(self._key_hash.isin(cuts.key_hashes))
+        handed_over = self._hand_over(self._place(large_keys, cuts, measures), measures)
         slices = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), handed_over, residents)
         annotated = self._run_windows(slices, [*self.key, "_slice"], measures)
         return annotated.where("_resident").select(*rows.columns).drop("_time")
 
+    def on_arrival(
+        self, known: DataFrame, arrivals: DataFrame, arrival_order: Sequence[str], counts: Column, **measures: Measure
+    ) -> DataFrame:
+        """Each arrival's order columns and measures, as if the only rows were ``known``, itself and earlier arrivals.
+
+        An arrival that does not meet ``counts`` is measured, but later ones do not see it.
+
+        Arrivals come in any order of time, and comparing each with all before it would be quadratic. Instead, those
+        before a key's n-th arrival fall into one block for each set bit of n. Each block is a timeline of its
+        own, in which its members give their values and the arrivals of the next block of that size ask.
+        """
+        by_arrival = Timeline(self.key, arrival_order)
+        ranked = by_arrival.annotate(arrivals, _rank=before(F.sum, F.lit(1)), _all=overall(F.sum, F.lit(1)))
+        rank = F.zeroifnull("_rank")
+
+        def role(level: Column, block: Column, gives: Column, asks: Column) -> Column:
+            return F.struct(level.alias("_level"), block.alias("_block"), gives.alias("_gives"), asks.alias("_asks"))
+
+        def in_pair_of_blocks(level: Column) -> Column:
+            block = F.call_function("shiftright", rank, level)
+            has_next = block < F.call_function("shiftright", F.col("_all") - 1, level)
+            return role(level, F.shiftright(block, 1), (block % 2 == 0) & has_next & counts, block % 2 == 1)
+
+        yes, no, zero = F.lit(True), F.lit(False), F.lit(0).cast("long")
+        levels = F.sequence(F.lit(0), F.length(F.bin(F.col("_all") - 1)) - 1)
+        with_known_and_alone = F.array(role(F.lit(-1), zero, no, yes), role(F.lit(-2), rank, yes, yes))
+        roles = ranked.select("*", F.inline(F.concat(with_known_and_alone, F.transform(levels, in_pair_of_blocks))))
+        givers = known.select("*", F.inline(F.array(role(F.lit(-1), zero, yes, no))))
+
+        # An arrival may equal a known row in all order columns, and then comes first.
+        tie = F.struct(*self.order[1:], "_gives").alias("_tie")
+        values = [F.when(F.col("_gives"), measure.value).alias(name) for name, measure in measures.items()]
+        columns = [*self.key, *self.order, "_level", "_block", "_asks", tie, *values]
+        rows = givers.select(*columns).unionByName(roles.where("_gives OR _asks").select(*columns))
+        by_block = Timeline([*self.key, "_level", "_block"], [self.order[0], "_tie"])
+        given = {name: replace(measure, value=F.col(name)) for name, measure in measures.items()}
+        answers = by_block.annotate(materialize(rows), **given).where("_asks")
+        return answers.groupBy(*self.key, *self.order).agg(*_totals(measures)).drop(*self.key)
+
+    def _valued(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+        time = F.col(self.order[0])
+        if isinstance(rows.schema[self.order[0]].dataType, T.TimestampType):
+            time = F.unix_micros(time)
+        return rows.withColumns({"_time": time} | {name: measure.value for name, measure in measures.items()})
+
     @property
     def _key_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self.key)
 
-    def _position(self, time: Column, ties: Sequence[Column | str]) -> Column:
+    def _position(self, rows: DataFrame, age: int | None = None) -> Column:
+        """Where a row lies among all keys' rows or, with an age, the first place at which it is that old."""
+        time, ties = F.col("_time"), self.order[1:]
+        if age is not None:
+            time, ties = time + age, [F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in ties]
         return F.struct(self._key_hash.alias("_key_hash"), time.alias("_time"), *ties)
 
     def _run_windows(self, rows: DataFrame, group: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
@@ -152,37 +202,34 @@ class Timeline:
         # The finer order comes first, so that one sort serves both kinds of frame.
         return rows.withColumns(by_row).withColumns(by_time)
 
-    def _choose_cuts(self, rows: DataFrame) -> _Cuts | None:
+    def _choose_cuts(self, rows: DataFrame, measures: Mapping[str, Measure]) -> _Cuts | None:
         """Cut points for the large keys, a few per shuffle partition at most, or None if no key is large."""
         partitions = shuffle_partitions(rows.sparkSession)
         min_slice_rows = int(rows.sparkSession.conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
         per_slice = min(_SAMPLES_PER_SLICE, min_slice_rows)
-        draw = uniform_draw(self.order[-1], "timeline sizing")
-
-        share = per_slice / min_slice_rows
-        sizes = rows.where(draw < share).groupBy(*self.key).count()
-        total, largest = [(count or 0) / share for count in sizes.agg(F.sum("count"), F.max("count")).first()]
-        if largest <= max(min_slice_rows, total / max(partitions, 2)):
-            return None
-
-        slice_rows = max(min_slice_rows, math.ceil(total / (partitions * _SLICES_PER_PARTITION)))
-        position = self._position(F.col("_time"), self.order[1:])
-        sample = rows.where(draw < per_slice / slice_rows).select(position.alias("point"))
-        rank = F.row_number().over(Window.partitionBy("point._key_hash").orderBy("point"))
-        points = sample.withColumn("rank", rank).where(F.col("rank") % per_slice == 0)
-        as_json, size, key_hashes = points.agg(
-            F.to_json(F.collect_list("point")), F.count("*"), F.collect_set("point._key_hash")
-        ).first()
-        constant = F.from_json(F.lit(as_json), T.ArrayType(sample.schema["point"].dataType))
+        draw, share = uniform_draw(self.order[-1], "timeline sizing"), per_slice / min_slice_rows
+        spans = sorted({measure.min_age for measure in measures.values() if (measure.min_age or 0) > 1})
+        places = F.array(*[self._position(rows, age) for age in (None, *spans)])
+
+        with cached(rows.where(draw < share).select(draw.alias("draw"), places.alias("places"))) as sample:
+            sizes = sample.groupBy(F.col("places")[0]["_key_hash"]).count()
+            total, largest = [(count or 0) / share for count in sizes.agg(F.sum("count"), F.max("count")).first()]
+            if largest <= max(min_slice_rows, total / max(partitions, 2)):
+                return None
+            slice_rows = max(min_slice_rows, math.ceil(total / (partitions * _SLICES_PER_PARTITION)))
+            thinned = sample.where(F.col("draw") < per_slice / slice_rows).select(F.explode("places").alias("point"))
+            rank = F.row_number().over(Window.partitionBy("point._key_hash").orderBy("point"))
+            points = thinned.withColumn("rank", rank).where(F.col("rank") % per_slice == 0)
+            as_json, size, key_hashes = points.agg(
+                F.to_json(F.collect_list("point")), F.count("*"), F.collect_set("point._key_hash")
+            ).first()
+        constant = F.from_json(F.lit(as_json), T.ArrayType(thinned.schema["point"].dataType))
         return _Cuts(F.sort_array(constant), size, key_hashes) if size else None
 
     def _place(self, rows: DataFrame, cuts: _Cuts, measures: Mapping[str, Measure]) -> DataFrame:
         """Add the slice in which each row lives and, for each age, the first slice in which it is that old."""
-        positions = {"_slice": self._position(F.col("_time"), self.order[1:])}
-        before_all_ties = [F.lit(None).cast(rows.schema[name].dataType).alias(name) for name in self.order[1:]]
-        for measure in measures.values():
-            if measure.min_age is not None:
-                positions[_first_slice(measure)] = self._position(F.col("_time") + measure.min_age, before_all_ties)
+        ages = {"_slice": None} | {_first_slice(measure): measure.min_age for measure in measures.values()}
+        positions = {name: self._position(rows, age) for name, age in ages.items()}
         slices = F.when(self._key_hash.isin(cuts.key_hashes), cuts.slices_of(F.array(*positions.values())))
         return rows.withColumn("_slices", slices).withColumns(
             {name: F.zeroifnull(F.col("_slices")[index]) for index, name in enumerate(positions)}
@@ -212,8 +259,11 @@ class Timeline:
         if looking_ahead := {name: measure for name, measure in measures.items() if measure.last_row > 0}:
             extra_rows.append(totals_of_slices(1, Window.unboundedFollowing, looking_ahead))
         if len(slice_columns) > 1:
-            # Rows that come of age in the course of another slice, one per instant.
-            extra_rows.append(parts.where(F.col("_time").isNotNull()))
+            # Rows that come of age in the course of another slice, one per instant, unless no row lives there to
+            # ask for them. There are no more slices than cut points and large keys, so they can be broadcast.
+            hashed = parts.withColumn("_key_hash", self._key_hash)
+            inhabited = F.broadcast(hashed.where("_time IS NULL").select("_key_hash", "_slice"))
+            extra_rows.append(hashed.where("_time IS NOT NULL").join(inhabited, ["_key_hash", "_slice"], "left_semi"))
         return extra_rows
 
 

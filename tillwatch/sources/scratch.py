@@ -82,3 +82,12 @@ def short_lived() -> Iterator[None]:
         _short_lived.reset(outer)
         for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows cached for the length of a block. Their lineage stays, so a lost executor loses nothing."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -6,7 +6,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwatch.sources.scratch import short_lived
+from tillwatch.sources.scratch import cached, short_lived
 
 _POLL_SECONDS = 0.5
 
@@ -41,12 +41,3 @@ def each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
             handle(batch, batch_id)
 
     return stream.writeStream.foreachBatch(handle_once_read).option("checkpointLocation", checkpoint)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the length of a block. Their lineage stays, so a lost executor loses nothing."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
