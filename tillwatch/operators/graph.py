@@ -52,7 +52,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``(member, hops, source)`` for the members in ``sources`` and for all that are connected to one.
 
     A breadth-first search from all sources at once, until nobody new is reached. Of the sources at
-    the least distance, the smallest is named.
+    the least distance, the smallest is named. The links of settled members are dropped whenever the number
+    of hops has doubled, so the long tail of a search reads little, and rewriting them never costs more than reading.
     """
     shared = memberships.groupBy("hub").count().where("count > 1").select("hub")
     links = materialize(lookup(memberships, shared, "hub", "left_semi"))
@@ -66,4 +67,6 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         )
         # A neighbour of the last level is either new or lies in one of the last two levels.
         levels.append(materialize(reached.join(read_together(levels[-2:]), "member", "left_anti")))
+        if len(levels) > 2 and (len(levels) - 1).bit_count() == 1:
+            links = materialize(links.join(read_together(levels[:-1]), "member", "left_anti"))
     return read_together(levels)
