@@ -25,8 +25,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
     command, master, settings = COMMANDS[options.pop("command")], options.pop("master"), options.pop("conf")
+    spark = spark or build_session(master, dict(settings), options.get("format", "parquet"))
     try:
-        return command(spark or build_session(master, dict(settings)), **options) or 0
+        return command(spark, **options) or 0
     except (FileNotFoundError, MissingClass, SchemaMismatch) as error:
         print(f"tillwatch: {error}", file=sys.stderr)
         return 1

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 
 # How long a window lasts, how often one starts, and how long a stream waits for late events.
-LENGTH = "5 minutes"
-SLIDE = "1 minute"
+LENGTH = timedelta(minutes=5)
+SLIDE = timedelta(minutes=1)
 LATENESS = timedelta(minutes=10)
 
 FIGURES = schemas.schema(
@@ -25,12 +25,12 @@ CUSTOMER_WINDOWS = schemas.schema(
 
 def watermarked(stream: DataFrame, time: str = "event_time") -> DataFrame:
     """Let a stream release whatever state is ten minutes behind its newest row."""
-    return stream.withWatermark(time, f"{LATENESS.total_seconds():.0f} seconds")
+    return stream.withWatermark(time, _interval(LATENESS))
 
 
 def sliding_window() -> Column:
     """The windows that hold a row, as the column ``window``."""
-    return F.window("event_time", LENGTH, SLIDE)
+    return F.window("event_time", _interval(LENGTH), _interval(SLIDE))
 
 
 def window_figures(events: DataFrame, *others: Column) -> DataFrame:
@@ -51,3 +51,7 @@ def customer_windows(events: DataFrame) -> DataFrame:
     """:func:`window_figures` with the window's bounds as plain columns."""
     bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
     return window_figures(events).select("customer_id", *bounds, *FIGURES.names)
+
+
+def _interval(span: timedelta) -> str:
+    return f"{span.total_seconds():.0f} seconds"

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 Result = TypeVar("Result")
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,15 +23,29 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The state of a stream may outgrow the heap. With a change log, a batch uploads only what it altered.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# What a session needs, from its start, for tables in each format that is not built into Spark.
+FORMAT_SETTINGS = {
+    "delta": {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+    }
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the recommended settings. No result depends on them.
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, table_format: str = "parquet"
+) -> SparkSession:
+    """Get or create a session with what a table format needs and the recommended settings. No result depends on them.
 
     Unless told otherwise, a local session shuffles into one partition per core.
     """
-    builder = SparkSession.builder.appName("tillwatch").config(map={**SETTINGS, **(settings or {})})
+    chosen = {**SETTINGS, **FORMAT_SETTINGS.get(table_format, {}), **(settings or {})}
+    builder = SparkSession.builder.appName("tillwatch").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
     if context.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
