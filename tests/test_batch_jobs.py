@@ -6,30 +6,70 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.comparing import assert_same_rows, rows_of, stated_rows
-from tests.support.rows import arrival, arrivals, at, frame, write_inputs
+from tests.support.comparing import assert_same_rows, grouped, rows_of, select, stated_rows
+from tests.support.rows import arrival, arrivals, at, frame, utc, write_inputs
+from tests.support.wire import readable_arrivals, to_message
 from tillwatch import schemas
 from tillwatch.jobs import gold, reporting, silver
 from tillwatch.queries.common import catalogued_lakehouse
 from tillwatch.queries.reports import run_report_battery
-from tillwatch.queries.silver import create_and_load_lakehouse
+from tillwatch.queries.silver import create_and_load_lakehouse, keep_lakehouse_current
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.tables import SchemaMismatch, Table
 
 REPORT_DATE = date(2026, 3, 1)
 
 
-def test_declaring_again_keeps_the_data_and_another_root_is_refused(spark, lakehouse, tmp_path):
+def test_creating_again_gives_the_same_and_another_root_is_refused(spark, lakehouse, tmp_path):
     data_dir = write_inputs(tmp_path / "data", card_transactions=arrivals({}, {"txn_id": "T1"}, {"amount": -1}))
     loaded = rows_of(create_and_load_lakehouse(spark, data_dir))
-    catalogued_lakehouse(spark).declare()
-    assert_same_rows(catalogued_lakehouse(spark).inventory(), loaded)
     assert_same_rows(create_and_load_lakehouse(spark, data_dir), loaded)
     assert [spark.table(f"{layer}.transactions").count() for layer in ("bronze", "silver")] == [3, 1]
     with pytest.raises(ValueError, match="already has bronze.transactions"):
         lakehouse.declare()
 
 
+def test_gold_is_visible_under_its_catalog_names_at_once(spark, awkward_data):
+    lakehouse, inputs = catalogued_lakehouse(spark), Inputs(spark, awkward_data)
+    lakehouse.declare()
+    assert spark.table("gold.features").isEmpty() and spark.table("gold.alerts").isEmpty()
+    gold.build(lakehouse, inputs.arrivals, inputs.score_log, REPORT_DATE)
+    for name in ("features", "alerts"):
+        assert_same_rows(spark.table(f"gold.{name}"), stated_rows(awkward_data, f"gold_{name}"))
+
+
+def test_the_catalog_follows_every_stage_and_creating_again_keeps_all_rows(spark, awkward_data, tmp_path):
+    # A message that ties with a record in everything that orders them, but for being a message.
+    twin = arrival(10**6, event_time=at(days=-400), arrived_at=at())
+    tie = twin | {"message_id": 10**6, "message_value": to_message(twin | {"is_fraud": True})}
+    records = [*select(awkward_data, "FROM card_transactions WHERE record_id % 2 = 0"), twin]
+    messages = [*select(awkward_data, "FROM topic_messages"), tie]
+    early, events = [row for row in records if row["arrived_at"] < utc(2026, 2, 16)], readable_arrivals(messages)
+
+    def merged(stored, *sources):
+        ranked = [(row["arrived_at"], rank, row["record_id"], row) for rank, rows in enumerate(sources) for row in rows]
+        valid = [row for *_, row in sorted(ranked) if row["amount"] >= 0]
+        return [sendings[0] for sendings in grouped([*stored, *valid], "txn_id").values()]
+
+    first = merged([], early)
+    stages = [(early, first), (early + events, first), *[(records + events, merged(first, records, events))] * 2]
+    expected = [
+        {
+            "stage_no": stage_no,
+            "layer": layer,
+            "event_date": day,
+            "row_count": len(rows),
+            "frauds": sum(row["is_fraud"] for row in rows),
+            "amount_total": sum(row["amount"] for row in rows),
+        }
+        for stage_no, layers in enumerate(stages, start=1)
+        for layer, stored in zip(("bronze", "silver"), layers)
+        for day, rows in grouped([row | {"day": row["event_time"].date()} for row in stored], "day").items()
+    ]
+    data_dir = write_inputs(tmp_path, card_transactions=records, topic_messages=messages)
+    assert_same_rows(keep_lakehouse_current(spark, data_dir), expected)
+
+
 def test_silver_refuses_a_table_that_holds_no_events(spark, lakehouse, small_data):
     with pytest.raises(SchemaMismatch, match="amount should be decimal"):
         silver.rebuild(lakehouse, Table(spark, Inputs(spark, small_data).score_log.path, schemas.ARRIVALS))

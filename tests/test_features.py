@@ -79,20 +79,23 @@ def test_the_incremental_rows_are_the_difference_of_two_full_builds(spark, data_
     assert_same_rows(gold_features_incremental(spark, data_dir), expected)
 
 
-def test_a_refresh_equals_a_rebuild_and_a_second_changes_nothing(spark, lakehouse):
+def test_a_refresh_equals_a_rebuild_spares_other_weeks_and_can_be_repeated(spark, lakehouse):
     tomorrow = at(days=1)
     rows = arrivals(
         {"customer_id": "active"},
         {"customer_id": "same merchant"},
-        {"customer_id": "elsewhere", "merchant_id": "M2"},
+        {"customer_id": "elsewhere", "merchant_id": "M2", "event_time": at(days=-30)},
         {"customer_id": "active", "event_time": at(minutes=-1), "is_fraud": True, "arrived_at": tomorrow},
         {"customer_id": "elsewhere", "merchant_id": "M2", "txn_id": "T3", "amount": 99, "arrived_at": tomorrow},
     )
     everything, is_new = frame(spark, rows), F.col("arrived_at") >= tomorrow
     gold.write_features(lakehouse, silver.transactions(everything.where(~is_new)))
+    old_files = set(lakehouse.features.read().inputFiles())
 
-    changes = gold.refresh_features(lakehouse, everything, is_new).select("txn_id", "change_kind")
+    changes = gold.refresh_features(lakehouse, everything.where(is_new)).select("txn_id", "change_kind")
     assert dict(changes.collect()) == {"T1": "updated", "T2": "updated", "T4": "inserted"}
-    assert gold.refresh_features(lakehouse, everything, is_new).isEmpty()
+    untouched = old_files & set(lakehouse.features.read().inputFiles())
+    assert [file.split("/")[-2] for file in untouched] == ["event_week=2026-01-19"]
+    assert gold.refresh_features(lakehouse, everything.where(is_new)).isEmpty()
     rebuilt = features.with_hindsight(silver.transactions(everything)).select(*schemas.FEATURES.names)
     assert_same_rows(lakehouse.features.read(), rows_of(rebuilt))

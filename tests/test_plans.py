@@ -39,7 +39,7 @@ def test_scores_join_transactions_on_the_shuffles_that_deduplicate_them(spark, s
 
 def test_all_features_share_one_sort_per_customer_and_one_per_merchant(spark, small_data):
     plan = final_plan(catalogue()["point_in_time_features"](spark, small_data))
-    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["merchant_id", "customer_id", "txn_id"]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#", plan) == ["merchant_id", "customer_id"]
     assert (plan.count("Sort [customer_id"), plan.count("Sort [merchant_id")) == (1, 1)
 
 

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of, values_of
+from tests.support.plans import rows_scanned
 from tests.support.rows import at
 from tillwatch import schemas
 from tillwatch.schemas import BYTES, DATE, INSTANT, INT, LONG, TEXT, schema
 from tillwatch.sources import scratch, topics
 from tillwatch.sources.exports import read_lines
-from tillwatch.sources.replay import REPLAY_BATCHES, replay
-from tillwatch.sources.tables import BatchTable, SchemaMismatch, Table, small_frame
-from tillwatch.streaming.runner import each_batch, run
+from tillwatch.sources.replay import BATCH_ROWS_PER_CORE, REPLAY_BATCHES, OrderedFolder, replay
+from tillwatch.sources.tables import BATCH_BYTES_PER_CORE, BatchTable, SchemaMismatch, Table, small_frame
+from tillwatch.streaming.runner import each_batch, run, started
 
 NOTES = schema(id=LONG, note=TEXT, day=DATE)
 MONDAY, TUESDAY = date(2026, 2, 16), date(2026, 2, 17)
@@ -121,15 +122,71 @@ def test_line_numbers_do_not_depend_on_how_files_are_split(spark, tmp_path, conf
     assert_same_rows(read_lines(spark, str(tmp_path)).select("sequence", "line_no", "line_text"), expected)
 
 
+def collecting(stream, checkpoint, batches):
+    """A writer that adds the sorted ids of each batch to a list."""
+    return each_batch(stream, str(checkpoint), lambda batch, _: batches.append(values_of(batch, "id", "id")))
+
+
 def test_a_replay_delivers_every_row_and_its_batches_in_order(spark, tmp_path, configure):
     configure(REPLAY_BATCHES, 4)
-    batches = []
-    stream = replay(spark.range(5000).repartition(3), ["id"])
-    run(each_batch(stream, str(tmp_path), lambda batch, _: batches.append(values_of(batch, "id", "id"))))
+    run(collecting(replay(spark.range(5000).repartition(3), ["id"]), tmp_path, batches := []))
     assert len(batches) == 4
     assert sum(batches, []) == list(range(5000))
 
 
+def test_four_times_the_rows_give_more_batches_and_no_larger_ones(spark, tmp_path, configure):
+    configure(BATCH_ROWS_PER_CORE, 50)
+    most, counts = 50 * spark.sparkContext.defaultParallelism, []
+    for size in (3 * most, 12 * most):
+        run(collecting(replay(spark.range(size), ["id"]), tmp_path / str(size), batches := []))
+        assert sum(batches, []) == list(range(size)) and max(map(len, batches)) <= most
+        counts.append(len(batches))
+    assert counts[1] > 2 * counts[0]
+
+
+def test_appends_reach_a_running_stream_in_order_and_once_across_a_restart(spark, tmp_path):
+    folder, batches = OrderedFolder(spark, str(tmp_path / "with space"), schema(id=LONG)), []
+    folder.create()
+    for appends in (range(7), range(7, 12)):
+        with started(collecting(folder.stream(5), tmp_path / "checkpoint", batches), follow=True) as (stream,):
+            for number in appends:
+                folder.append(spark.range(100 * number, 100 * number + 100), ["id"], batches=1)
+            stream.processAllAvailable()
+    assert sum(batches, []) == values_of(folder.read(), "id", "id") == list(range(1200))
+
+
+def test_files_without_a_manifest_are_not_read(spark, tmp_path):
+    folder = OrderedFolder(spark, str(tmp_path), schema(id=LONG))
+    folder.append(spark.range(3), ["id"])
+    spark.range(3, 6).write.parquet(f"{folder.path}/append_id=unfinished")
+    assert values_of(folder.read(), "id", "id") == [0, 1, 2]
+
+
+def test_a_tables_stream_takes_a_bounded_number_of_bytes(spark, table, tmp_path, configure):
+    configure(BATCH_BYTES_PER_CORE, 1)
+    table.overwrite(notes(spark, (1, "one", MONDAY), (2, "two", TUESDAY)))
+    run(collecting(table.stream(), tmp_path / "checkpoint", batches := []))
+    assert sorted(batches) == [[1], [2]]
+
+
+def test_a_few_keys_are_found_in_a_part_of_the_stored_rows(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    table = Table(spark, str(tmp_path), schema(id=LONG), lookup_key="id")
+    table.append(spark.range(40_000))
+    spark.range(-1, 0).write.parquet(table.path, mode="append")
+    near = table.read_near(spark.range(-1, 2))
+    assert {-1, 0, 1} <= set(values_of(near, "id", "id")) and rows_scanned(near.alias("again")) < 20_000
+    table.insert_new(spark.range(-2, 50_000), ["id"])
+    assert values_of(table.read(), "id", "id") == list(range(-2, 50_000))
+
+
+def test_one_partition_can_be_replaced_even_by_no_rows(spark, tmp_path):
+    table = Table(spark, str(tmp_path), schema(id=LONG, kind=TEXT), ["kind"])
+    table.overwrite(spark.range(4).selectExpr("id", "if(id < 2, 'low', 'high') AS kind"))
+    table.overwrite_partition("low", table.partition("high").where("id < 0"))
+    assert values_of(table.read(), "kind", "id") == ["high", "high"]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_short_lived_ones_go(spark):
     def file_of(rows):
         return Path(urlsplit(rows.inputFiles()[0]).path)
@@ -165,8 +222,10 @@ def test_broker_records_become_messages_with_unique_rising_ids(spark):
     assert ids == sorted(set(ids))
 
 
-def test_a_messages_origin_survives_in_its_broker_header(spark):
-    columns = schema(schemas.LINE_ORIGIN, message_key=BYTES, message_value=BYTES)
-    records = topics.records_for_kafka(small_frame(spark, [('a "b".json', 7, b"M1", b"body")], columns))
+def test_broker_records_keep_a_keys_order_and_their_origin(spark):
+    columns = schema(schemas.LINE_ORIGIN, sequence=LONG, message_key=BYTES, message_value=BYTES)
+    outgoing = [('a "b".json', number, -number, number, b"M1", b"body") for number in (3, 1, 2)]
+    records = topics.records_for_kafka(small_frame(spark, outgoing, columns))
     assert records.columns == ["key", "value", "headers"]
-    assert_same_rows(topics.origins_from_kafka(records), [{"source_file": 'a "b".json', "line_no": 7}])
+    expected = [{"source_file": 'a "b".json', "line_no": number, "line_hash": -number} for number in (1, 2, 3)]
+    assert_same_rows(topics.origins_from_kafka(records), expected, ordered=True)

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tillwatch.functions.event_json import parse_events
 from tillwatch.operators.keyed import without_keys_of
 from tillwatch.plans import messages, silver, windows
 from tillwatch.session import in_parallel
-from tillwatch.sources.exports import read_lines
+from tillwatch.sources.exports import Ledger, read_lines
 from tillwatch.sources.lakehouse import Lakehouse
 from tillwatch.sources.scratch import materialize, short_lived
 from tillwatch.sources.tables import BatchTable, Table
@@ -27,14 +28,18 @@ _ORIGIN = schemas.LINE_ORIGIN.names
 # For each event field that a sender calls something else, its name in their JSON.
 Spellings = Mapping[str, str] | None
 
+# Takes valid events, and whether some of them may have been delivered before.
+Delivery = Callable[[DataFrame, bool], None]
+
 
 def publish_exports(exports: str, topic: Topic, rejected: Table, spellings: Spellings = None) -> None:
     """Publish each valid line that the topic does not hold yet, keyed by merchant, and set the others aside."""
 
-    def publish(events: DataFrame) -> None:
-        topic.publish(messages.with_message(without_keys_of(events, topic.origins(), _ORIGIN)))
+    def publish(events: DataFrame, may_repeat: bool) -> None:
+        unsent = without_keys_of(events, topic.origins(), _ORIGIN) if may_repeat else events
+        topic.publish(messages.with_message(unsent))
 
-    _deliver_valid_lines(exports, spellings, publish, rejected)
+    _deliver_valid_lines(read_lines(topic.spark, exports), topic.open_ledger(), spellings, publish, rejected)
 
 
 def load_exports(exports: str, lakehouse: Lakehouse, spellings: Spellings = None) -> None:
@@ -44,28 +49,32 @@ def load_exports(exports: str, lakehouse: Lakehouse, spellings: Spellings = None
     """
     table = lakehouse.bronze_history
 
-    def load(events: DataFrame) -> None:
+    def load(events: DataFrame, may_repeat: bool) -> None:
         arrival = {"record_id": F.col("sequence") + table.greatest("record_id"), "arrived_at": F.current_timestamp()}
-        table.insert_new(silver.with_event_date(events.withColumns(arrival)), _ORIGIN)
+        unloaded = without_keys_of(events, table.read(), _ORIGIN) if may_repeat else events
+        table.append(silver.with_event_date(unloaded.withColumns(arrival)))
 
-    _deliver_valid_lines(exports, spellings, load, lakehouse.rejected_lines)
+    lines, ledger = read_lines(table.spark, exports), Ledger(table.spark, table.path)
+    _deliver_valid_lines(lines, ledger, spellings, load, lakehouse.rejected_lines)
 
 
 @short_lived()
 def _deliver_valid_lines(
-    exports: str, spellings: Spellings, deliver: Callable[[DataFrame], None], rejected: Table
+    lines: DataFrame, ledger: Ledger | None, spellings: Spellings, deliver: Delivery, rejected: Table
 ) -> None:
-    is_rejected = F.col("reason").isNotNull()
-    parsed = parse_events(read_lines(rejected.spark, exports), spellings)
-    lines = materialize(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+    """Files that the ledger has as finished are not parsed again."""
 
     def set_aside(faulty: DataFrame) -> None:
         rejected.insert_new(faulty, _ORIGIN)
         for reason, count in sorted(faulty.groupBy("reason").count().collect()):
             log.warning("%d lines are rejected as %s; see %s", count, reason, rejected.path)
 
-    valid, faulty = lines.where(~is_rejected), lines.where(is_rejected)
-    in_parallel(rejected.spark, lambda: deliver(valid), lambda: set_aside(faulty))
+    rules, is_rejected = repr(sorted((spellings or {}).items())), F.col("reason").isNotNull()
+    with ledger.delivery(lines, rules) if ledger else nullcontext((lines, True)) as (pending, may_repeat):
+        parsed = parse_events(pending, spellings)
+        judged = materialize(parsed.withColumn("line_text", F.when(is_rejected, F.col("line_text"))))
+        valid, faulty = judged.where(~is_rejected), judged.where(is_rejected)
+        in_parallel(rejected.spark, lambda: deliver(valid, may_repeat), lambda: set_aside(faulty))
 
 
 def ingest(topic: DataFrame, lakehouse: Lakehouse, follow: bool = False) -> None:
@@ -95,4 +104,5 @@ def _monitor_writer(topic: DataFrame, lakehouse: Lakehouse, echo_rows: int) -> D
 
 
 def _bronze_writer(topic: DataFrame, lakehouse: Lakehouse) -> DataStreamWriter:
-    return layers.topic_to_bronze(topic, lakehouse.bronze, lakehouse.rejected_messages, lakehouse.checkpoint("bronze"))
+    bronze, quarantine = lakehouse.bronze_by_origin, lakehouse.rejected_messages
+    return layers.topic_to_bronze(topic, bronze, quarantine, lakehouse.checkpoint("bronze"))

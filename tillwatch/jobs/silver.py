@@ -1,8 +1,10 @@
 """Creating the lakehouse and keeping its silver layer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import schemas
+from tillwatch.functions.numbers import amount_total
 from tillwatch.plans import merchants, messages, silver
 from tillwatch.session import in_parallel
 from tillwatch.sources.lakehouse import Lakehouse
@@ -12,17 +14,22 @@ from tillwatch.streaming import layers
 from tillwatch.streaming.runner import run
 
 
-def create_and_load(lakehouse: Lakehouse, arrivals: Table, master: Table) -> None:
-    """Declare the layers and fill bronze and silver, replacing an earlier load. Gold is left as it is."""
+@short_lived()
+def create_and_load(lakehouse: Lakehouse, arrivals: DataFrame, master: DataFrame) -> None:
+    """Declare the layers, and add to bronze and silver what they lack. No stored row is changed or removed."""
     lakehouse.declare()
-    rows, listed = arrivals.read_checked(), master.read_checked()
     in_parallel(
         lakehouse.spark,
-        lambda: lakehouse.bronze.overwrite(silver.with_event_date(rows)),
-        lambda: lakehouse.silver.overwrite(silver.transactions(rows)),
-        lambda: lakehouse.merchants.overwrite(listed),
+        lambda: load_bronze(lakehouse, arrivals),
+        lambda: lakehouse.silver.insert_new(materialize(_silver_rows(arrivals)), ["txn_id"]),
+        lambda: lakehouse.merchants.insert_new(master, ["merchant_id"]),
     )
-    lakehouse.refresh()
+
+
+def load_bronze(lakehouse: Lakehouse, arrivals: DataFrame) -> None:
+    """Add the records that bronze lacks. A message with the same id is another row."""
+    records = silver.with_event_date(arrivals).withColumn("from_topic", F.lit(False))
+    lakehouse.bronze_by_origin.insert_new(records, ["from_topic", *schemas.ARRIVAL_ORDER])
 
 
 def rebuild(lakehouse: Lakehouse, arrivals: Table) -> None:
@@ -41,9 +48,11 @@ def rebuild_from_topic(lakehouse: Lakehouse, retained: DataFrame) -> None:
     lakehouse.silver.overwrite(silver.transactions(messages.arrivals(messages.decode(retained))))
 
 
+@short_lived()
 def merge_load(lakehouse: Lakehouse, arrivals: DataFrame, load_no: int) -> None:
     """Add a load's transactions that are not stored yet, under whichever date. Stored files stay as they are."""
-    lakehouse.silver_by_load.insert_new(silver.transactions(arrivals).withColumn("load_no", F.lit(load_no)), ["txn_id"])
+    numbered = _silver_rows(arrivals).withColumn("load_no", F.lit(load_no))
+    lakehouse.silver_by_load.insert_new(materialize(numbered), ["txn_id"])
 
 
 def follow_bronze(lakehouse: Lakehouse, arrivals: DataFrame, follow: bool = False) -> None:
@@ -59,3 +68,19 @@ def merge_merchants(lakehouse: Lakehouse, transactions: DataFrame) -> DataFrame:
     changes = materialize(merchants.master_changes(table.read_or_empty(), transactions))
     table.upsert(changes, ["merchant_id"])
     return changes
+
+
+def date_totals(spark: SparkSession) -> DataFrame:
+    """The rows, frauds and money of each date in bronze and silver, as a reader finds them by their catalog names."""
+    bronze, cleaned = (
+        spark.table(f"{layer}.transactions").select(F.lit(layer).alias("layer"), "event_date", "is_fraud", "amount")
+        for layer in ("bronze", "silver")
+    )
+    by_date = bronze.unionByName(cleaned).groupBy("layer", "event_date")
+    return by_date.agg(
+        F.count("*").alias("row_count"), F.count_if("is_fraud").alias("frauds"), amount_total().alias("amount_total")
+    )
+
+
+def _silver_rows(arrivals: DataFrame) -> DataFrame:
+    return silver.transactions(arrivals).select(*schemas.SILVER.names)

@@ -23,7 +23,7 @@ from tillwatch import schemas
 from tillwatch.functions.clock import utc_hour
 from tillwatch.functions.geo import distance_km, sighting, speed_kmh
 from tillwatch.functions.numbers import Moments, amount_cents, rounded_ratio, squared_cents
-from tillwatch.operators.keyed import lookup, with_keys_of
+from tillwatch.operators.keyed import lookup, with_keys_of, without_keys_of
 from tillwatch.operators.timeline import Aggregate, Measure, Timeline, older, overall, up_to_now
 from tillwatch.sources.scratch import materialize
 
@@ -43,44 +43,58 @@ BY_MERCHANT = Timeline(["merchant_id"], schemas.EVENT_ORDER)
 Reach = Callable[[Aggregate, Column], Measure]
 
 
+def sources(transactions: DataFrame) -> DataFrame:
+    """Store the columns that the features come from, so that the passes over them do not deduplicate again."""
+    return materialize(transactions.select(*schemas.FEATURE_SOURCES.names))
+
+
 def with_hindsight(transactions: DataFrame) -> DataFrame:
-    """Add the features for analysis: the z-score and the merchant's rate look at all history, future included."""
+    """Add the features for analysis: the z-score and the merchant's rate look at all history, future included.
+
+    The input is read more than once, so it is best a result of :func:`sources`.
+    """
     return lookup(of_customers(transactions), _merchant_rates(transactions), "merchant_id")
 
 
 def point_in_time(transactions: DataFrame) -> DataFrame:
-    """Add the features for training: no row depends on its own label or on a later transaction."""
-    rows = BY_MERCHANT.annotate(
-        of_customers(transactions, older),
-        merchant_count=older(F.sum, F.lit(1)),
-        merchant_frauds=older(F.sum, F.col("is_fraud").cast("int")),
-    )
-    return with_merchant_rate(rows)
+    """Add the features for training: no row depends on its own label or on a later transaction.
+
+    The input is read more than once, so it is best a result of :func:`sources`.
+    """
+    measures = merchant_measures(F.lit(1), F.col("is_fraud").cast("int"))
+    return with_merchant_rate(BY_MERCHANT.annotate(of_customers(transactions, older), transactions, **measures))
 
 
-def changes(stored: DataFrame, transactions: DataFrame, new_arrivals: DataFrame) -> DataFrame:
-    """The rows of :func:`with_hindsight` that ``new_arrivals`` add or alter, with their ``change_kind``.
+def changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows of :func:`with_hindsight` that newly ``arrived`` transactions add or alter, with their ``change_kind``.
 
-    ``transactions`` includes the new ones, and ``stored`` holds all the others. Only customers with an
+    ``stored`` has the features and their sources, so the raw history is not needed. Only customers with an
     arrival are recomputed; all other rows can change in nothing but the rate of a merchant with an arrival.
     """
-    customers = materialize(new_arrivals.select("customer_id").distinct())
-    active = materialize(transactions.join(customers, "customer_id", "left_semi"))
-    idle = with_keys_of(transactions.join(customers, "customer_id", "left_anti"), new_arrivals, "merchant_id")
-
-    unrated = F.struct(*[name for name in schemas.FEATURES.names if name != "merchant_fraud_rate"])
-    recomputed = of_customers(active).select("txn_id", "merchant_id", unrated.alias("new"))
-    candidates = recomputed.unionByName(idle.select("txn_id", "merchant_id"), allowMissingColumns=True)
-    as_stored = stored.select("txn_id", unrated.alias("old"), F.col("merchant_fraud_rate").alias("old_rate"))
-    change_kind = F.when(F.col("old").isNull(), "inserted").otherwise("updated")
+    source_names, as_struct = schemas.FEATURE_SOURCES.names, F.struct(*NAMES)
+    earlier = stored.select(*source_names, as_struct.alias("old"))
+    everything = earlier.unionByName(without_keys_of(arrived, stored, ["txn_id"]), allowMissingColumns=True)
+    active = of_customers(materialize(with_keys_of(everything, arrived, "customer_id")))
+    idle = lookup(earlier, arrived.select("customer_id").distinct(), "customer_id", "left_anti")
+    candidates = active.unionByName(idle.select("*", "old.*").drop("merchant_fraud_rate"))
+    rates = _merchant_rates(with_keys_of(everything, arrived, "merchant_id"))
     return (
-        lookup(candidates, _merchant_rates(transactions), "merchant_id")
-        .join(as_stored, "txn_id", "left")
-        .withColumn("new", F.coalesce("new", "old"))
-        .where("new IS NOT NULL AND NOT (new <=> old AND merchant_fraud_rate <=> old_rate)")
-        .select("new.*", "merchant_fraud_rate", change_kind.alias("change_kind"))
-        .select(*schemas.FEATURES.names, "change_kind")
+        lookup(candidates, rates, "merchant_id")
+        .withColumn("merchant_fraud_rate", F.coalesce("merchant_fraud_rate", "old.merchant_fraud_rate"))
+        .where(~as_struct.eqNullSafe(F.col("old")))
+        .select(*source_names, *NAMES, F.when(F.isnull("old"), "inserted").otherwise("updated").alias("change_kind"))
+    )
+
+
+def skew(live: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """For each row of ``live`` and each feature, the value that the stream used beside the recomputed one."""
+    values = F.array(*[F.col(name).cast("double") for name in NAMES])
+    both = live.select(*schemas.SUBJECT.names, values.alias("live_value")).join(
+        recomputed.select("txn_id", values.alias("batch_value")), "txn_id"
     )
+    pairs = F.arrays_zip(F.lit(list(NAMES)).alias("feature_name"), "live_value", "batch_value")
+    compared = both.select(*schemas.SUBJECT.names, F.inline(pairs))
+    return compared.withColumn("differs", ~F.col("live_value").eqNullSafe(F.col("batch_value")))
 
 
 def of_customers(transactions: DataFrame, baseline: Reach = overall) -> DataFrame:
@@ -151,6 +165,11 @@ def with_own_features(rows: DataFrame) -> DataFrame:
     return rows.withColumns(own).drop("usual_count", "usual_cents", "usual_squares")
 
 
+def merchant_measures(count: Column, frauds: Column) -> dict[str, Measure]:
+    """The totals that :func:`with_merchant_rate` needs, over the merchant's strictly earlier rows."""
+    return {"merchant_count": older(F.sum, count), "merchant_frauds": older(F.sum, frauds)}
+
+
 def with_merchant_rate(rows: DataFrame) -> DataFrame:
     """Turn ``merchant_frauds`` and ``merchant_count`` into ``merchant_fraud_rate``, 0 without any history."""
     rate = F.zeroifnull(rounded_ratio(F.col("merchant_frauds"), F.col("merchant_count"), 4))

@@ -24,9 +24,12 @@ def with_event_date(events: DataFrame) -> DataFrame:
 def transactions(arrivals: DataFrame) -> DataFrame:
     """The first valid arrival of each ``txn_id``, with all its columns and its ``event_date``.
 
-    Validity comes first, so a corrected sending takes the place of a negative one.
+    Validity comes first, so a corrected sending takes the place of a negative one. Where rows tell whether they are
+    ``from_topic``, a record comes before a message that arrived at the same instant.
     """
-    return with_event_date(first_per_key(arrivals.where(is_valid()), ["txn_id"], schemas.ARRIVAL_ORDER))
+    arrived_at, record_id = schemas.ARRIVAL_ORDER
+    origin = [F.col("from_topic").eqNullSafe(True)] if "from_topic" in arrivals.columns else []
+    return with_event_date(first_per_key(arrivals.where(is_valid()), ["txn_id"], [arrived_at, *origin, record_id]))
 
 
 def left_out(arrivals: DataFrame) -> DataFrame:

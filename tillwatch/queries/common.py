@@ -2,10 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.plans import alerts, silver
+from tillwatch.functions.clock import midnight
+from tillwatch.plans import alerts, features, silver
 from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.lakehouse import Lakehouse
 from tillwatch.sources.replay import replay
@@ -19,14 +21,24 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.transactions(Inputs(spark, data_dir).arrivals.read())
 
 
+def feature_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the features of the folder's transactions come from, stored once."""
+    return features.sources(transactions(spark, data_dir))
+
+
 def scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions with their scores from the log."""
     return alerts.with_logged_scores(transactions(spark, data_dir), Inputs(spark, data_dir).score_log.read())
 
 
-def topic_stream(spark: SparkSession, data_dir: str, rows_per_core: int | None = None) -> DataFrame:
+def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retained messages as a stream, from the earliest on and in order of arrival."""
-    return replay(Inputs(spark, data_dir).messages.read(), schemas.MESSAGE_ORDER, rows_per_core)
+    return replay(Inputs(spark, data_dir).messages.read(), schemas.MESSAGE_ORDER)
+
+
+def arrived_before(day: date) -> Column:
+    """Whether a record or a message arrived before a UTC date."""
+    return F.col("arrived_at") < midnight(day)
 
 
 def new_lakehouse(spark: SparkSession) -> Lakehouse:
@@ -35,5 +47,7 @@ def new_lakehouse(spark: SparkSession) -> Lakehouse:
 
 
 def catalogued_lakehouse(spark: SparkSession) -> Lakehouse:
-    """The same lakehouse at every call of an application, since the catalog keeps a table's location."""
-    return Lakehouse(spark, f"{application_folder(spark)}/catalogued")
+    """An empty lakehouse that takes over the catalog's names from an earlier query's, though from no other."""
+    lakehouse = new_lakehouse(spark)
+    lakehouse.forget_entries_under(application_folder(spark))
+    return lakehouse

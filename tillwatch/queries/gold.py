@@ -1,13 +1,18 @@
 """Queries for features, alerts and indicators."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.functions.clock import midnight
 from tillwatch.jobs import gold
 from tillwatch.plans import alerts, customers, features, merchants, silver, windows
-from tillwatch.queries.common import REPORT_DATE, new_lakehouse, scored_transactions, transactions
+from tillwatch.queries.common import (
+    REPORT_DATE,
+    arrived_before,
+    feature_sources,
+    new_lakehouse,
+    scored_transactions,
+    transactions,
+)
 from tillwatch.sources.inputs import Inputs
 
 
@@ -27,15 +32,14 @@ def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine features without a look at the future or at the row's own label, safe to train on."""
-    return features.point_in_time(transactions(spark, data_dir)).select(*schemas.FEATURES.names)
+    return features.point_in_time(feature_sources(spark, data_dir)).select(*schemas.FEATURES.names)
 
 
 def gold_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the features as of the report date's start, apply the later arrivals, and return the upserted rows."""
     lakehouse, arrivals = new_lakehouse(spark), Inputs(spark, data_dir).arrivals.read()
-    is_new = F.col("arrived_at") >= midnight(REPORT_DATE)
-    gold.write_features(lakehouse, silver.transactions(arrivals.where(~is_new)))
-    return gold.refresh_features(lakehouse, arrivals, is_new)
+    gold.write_features(lakehouse, silver.transactions(arrivals.where(arrived_before(REPORT_DATE))))
+    return gold.refresh_features(lakehouse, arrivals.where(~arrived_before(REPORT_DATE)))
 
 
 def gold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

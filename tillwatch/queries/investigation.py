@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans import alerts, customers, features, merchants, networks, patterns
-from tillwatch.queries.common import scored_transactions, transactions
+from tillwatch.queries.common import feature_sources, scored_transactions, transactions
 from tillwatch.sources.inputs import Inputs
 
 
@@ -39,7 +39,7 @@ def first_seen_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of simple rules on the gold features: the baseline that a model has to beat."""
-    return patterns.rule_performance(features.of_customers(transactions(spark, data_dir)))
+    return patterns.rule_performance(features.of_customers(feature_sources(spark, data_dir)))
 
 
 def common_point_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:

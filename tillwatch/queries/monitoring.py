@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import midnight
 from tillwatch.plans import features, monitoring
-from tillwatch.queries.common import scored_transactions, transactions
+from tillwatch.queries.common import feature_sources, scored_transactions, transactions
 from tillwatch.sources.inputs import Inputs
 
 # The first date of the recent period, which is compared with all that came before.
@@ -52,7 +52,7 @@ def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature's recent distribution has moved from the earlier one: a signal to retrain."""
     is_recent = F.col("event_time") >= midnight(RECENT_START)
-    return monitoring.feature_drift(features.with_hindsight(transactions(spark, data_dir)), is_recent)
+    return monitoring.feature_drift(features.with_hindsight(feature_sources(spark, data_dir)), is_recent)
 
 
 def scoring_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

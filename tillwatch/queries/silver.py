@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import midnight
-from tillwatch.jobs import silver
+from tillwatch.jobs import ingestion, silver
 from tillwatch.plans import merchants, quality
-from tillwatch.queries.common import catalogued_lakehouse, new_lakehouse, transactions
+from tillwatch.queries.common import arrived_before, catalogued_lakehouse, new_lakehouse, topic_stream, transactions
 from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.scratch import materialize, read_together, short_lived
 
 # The arrival dates on which the second and the third load begin.
 LOAD_STARTS = (date(2026, 2, 16), date(2026, 2, 23))
@@ -18,10 +18,33 @@ LOAD_STARTS = (date(2026, 2, 16), date(2026, 2, 23))
 def create_and_load_lakehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the three layers in the catalog, load bronze and silver, and describe the five tables."""
     inputs, lakehouse = Inputs(spark, data_dir), catalogued_lakehouse(spark)
-    silver.create_and_load(lakehouse, inputs.arrivals, inputs.merchants)
+    silver.create_and_load(lakehouse, inputs.arrivals.read_checked(), inputs.merchants.read_checked())
     return lakehouse.inventory()
 
 
+@short_lived()
+def keep_lakehouse_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the catalog shows of each date after a first load, an ingestion, a merge, and the first load once more."""
+    inputs, lakehouse = Inputs(spark, data_dir), catalogued_lakehouse(spark)
+    records, is_early = inputs.arrivals.read_checked(), arrived_before(LOAD_STARTS[0])
+
+    def create() -> None:
+        silver.create_and_load(lakehouse, records.where(is_early), inputs.merchants.read_checked())
+
+    def ingest() -> None:
+        ingestion.ingest(topic_stream(spark, data_dir), lakehouse)
+
+    def merge() -> None:
+        silver.load_bronze(lakehouse, records.where(~is_early))
+        silver.merge_load(lakehouse, lakehouse.bronze_by_origin.read(), load_no=2)
+
+    seen = []
+    for stage_no, stage in enumerate([create, ingest, merge, create], start=1):
+        stage()
+        seen.append(materialize(silver.date_totals(spark).select(F.lit(stage_no).alias("stage_no"), "*"), lasting=True))
+    return read_together(seen)
+
+
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the silver table: each transaction's first arrival with a valid amount."""
     lakehouse = new_lakehouse(spark)
@@ -40,7 +63,7 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the arrivals into silver in three loads, and return the table with the load that inserted each row."""
     lakehouse, arrivals = new_lakehouse(spark), Inputs(spark, data_dir).arrivals.read()
-    load_of_row = 1 + sum((F.col("arrived_at") >= midnight(start)).cast("int") for start in LOAD_STARTS)
+    load_of_row = 1 + sum((~arrived_before(start)).cast("int") for start in LOAD_STARTS)
     for load_no in range(1, len(LOAD_STARTS) + 2):
         silver.merge_load(lakehouse, arrivals.where(load_of_row == load_no), load_no)
     return lakehouse.silver_by_load.read()

@@ -53,8 +53,9 @@ EVENT_ORDER = ("event_time", "txn_id")
 REPLY_ORDER = ("scored_at", "score_id")
 
 # Bronze and silver
-LINE_ORIGIN = schema(source_file=TEXT, line_no=LONG)
+LINE_ORIGIN = schema(source_file=TEXT, line_no=LONG, line_hash=LONG)
 BRONZE = schema(ARRIVALS, event_date=DATE)
+BRONZE_BY_ORIGIN = schema(BRONZE, from_topic=FLAG)
 BRONZE_HISTORY = schema(ARRIVALS, LINE_ORIGIN, event_date=DATE)
 SILVER = schema(
     pick(EVENT, "txn_id", "event_time", "customer_id", "merchant_id", "channel", "amount", "is_fraud"),
@@ -81,5 +82,8 @@ MODEL_INPUTS = schema(
 )
 SUBJECT = pick(EVENT, "txn_id", "customer_id", "event_time")
 FEATURES = schema(SUBJECT, MODEL_INPUTS)
+FEATURE_SOURCES = schema(SUBJECT, pick(EVENT, "merchant_id", "amount", "lat", "lon", "device_id", "is_fraud"))
+FEATURES_WITH_SOURCES = schema(FEATURE_SOURCES, MODEL_INPUTS, event_week=DATE)
 ALERTS = schema(alert_id=TEXT, txn_id=TEXT, customer_id=TEXT, alert_time=INSTANT, probability=DOUBLE, risk_level=TEXT)
+ALERTS_BY_ORIGIN = schema(ALERTS, origin=TEXT)
 INDICATORS = schema(event_date=DATE, true_positives=LONG, false_positives=LONG, false_negatives=LONG)

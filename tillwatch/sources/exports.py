@@ -1,20 +1,32 @@
 """Folders of JSON-lines exports."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch import schemas
 from tillwatch.sources.files import Location
 from tillwatch.sources.scratch import materialize
+from tillwatch.sources.tables import Table
+
+_BYTE_ORDER_MARK = "\ufeff"
+_LEDGER = schemas.schema(source_file=schemas.TEXT, content_hash=schemas.LONG, finished=schemas.FLAG)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line as ``line_text``, with its ``source_file``, its ``line_no`` there and its ``sequence`` in the folder.
 
+    A line is known by the file's name within the folder, its number and its ``line_hash``. So a copy of the folder
+    has the same lines, and a file with new content has new ones.
+
     Both numbers count from 1, with files taken in name order, and neither depends on how Spark splits
     the files. Lines are not sorted for this: each split's lines are counted, and only those counts,
     one row per split, are added up in order.
     """
-    if not Location(spark, folder).exists():
+    location = Location(spark, folder)
+    if not location.exists():
         raise FileNotFoundError(f"There are no exports at {folder}.")
     split = ["source_file", "split_start"]
     lines = spark.read.text(folder, lineSep="\n").select(
@@ -30,10 +42,13 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         (F.sum("size").over(in_file) - F.col("last_counter")).alias("file_shift"),
         (F.sum("size").over(in_folder) - F.col("last_counter")).alias("folder_shift"),
     )
+    # The folder's own part of the address goes, but never the last name: the exports may be a single file.
+    relative = F.regexp_replace("source_file", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{0,{location.depth()}}}/", "")
     # Once stored, the shifts have a known size, so Spark can send them to the lines instead of shuffling those.
-    return lines.join(materialize(shifts), split, "left").select(
-        "source_file",
+    return lines.join(materialize(shifts.withColumn("name", relative)), split, "left").select(
+        F.col("name").alias("source_file"),
         (F.col("counter") + F.col("file_shift")).alias("line_no"),
+        F.xxhash64("line_text").alias("line_hash"),
         (F.col("counter") + F.col("folder_shift")).alias("sequence"),
         "line_text",
     )
@@ -43,4 +58,34 @@ def restore_exports(archived_lines: DataFrame, folder: str) -> None:
     """Write archived lines back to evenly sized files whose name order and line order follow ``line_id``."""
     # To JSON a carriage return is the same as a line feed, but it does not end a line of the file.
     one_line = F.replace(F.col("line_text"), F.lit("\n"), F.lit("\r"))
-    archived_lines.orderBy("line_id").select(one_line).write.text(folder)
+    # Readers take a byte-order mark at the start of a file for its encoding, so there a line's own needs another.
+    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    mark = F.when(opens_file & F.col("line_text").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    archived_lines.orderBy("line_id").select(F.concat(mark, one_line)).write.option("maxRecordsPerFile", 0).text(folder)
+
+
+class Ledger:
+    """Which files, by name and content, have been delivered to a folder. It is kept in that folder."""
+
+    def __init__(self, spark: SparkSession, target_folder: str):
+        self._table = Table(spark, f"{target_folder}/_ledger/files", _LEDGER)
+
+    @contextmanager
+    def delivery(self, lines: DataFrame, rules: str) -> Iterator[tuple[DataFrame, bool]]:
+        """Gives a block the lines of the files that are not finished, and whether any may be in the target already.
+
+        If the block ends well, those files are finished, for as long as they are read by the same ``rules``.
+        """
+        content = F.bit_xor(F.xxhash64(F.lit(rules), "line_no", "line_hash"))
+        files = lines.groupBy("source_file").agg(content.alias("content_hash"))
+        may_repeat = self._table.exists()
+        if may_repeat:
+            entries = self._table.read()
+            files = materialize(files.join(entries.where("finished"), ["source_file", "content_hash"], "left_anti"))
+            lines = lines.join(files, "source_file", "left_semi")
+            may_repeat = not files.join(entries, "source_file", "left_semi").isEmpty()
+        else:
+            files = materialize(files)
+        self._table.append(files.withColumn("finished", F.lit(False)))
+        yield lines, may_repeat
+        self._table.append(files.withColumn("finished", F.lit(True)))

@@ -1,5 +1,7 @@
 """The few file operations that Spark has no Python API for, on any Hadoop-compatible file system."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Location:
     """A file or folder, which need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._path_class(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -18,6 +21,10 @@ class Location:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def depth(self) -> int:
+        """The number of names in the absolute path."""
+        return self._system.makeQualified(self._path).depth()
+
     def matches(self) -> list[str]:
         """The paths that match this one as a glob pattern, sorted."""
         return sorted(status.getPath().toString() for status in self._system.globStatus(self._path) or [])
@@ -30,13 +37,22 @@ class Location:
         """Remove a file or folder. Only for what the caller itself has just created."""
         self._system.delete(self._path, True)
 
-    def set_modified(self, epoch_ms: int) -> None:
-        """Set the modification time. Object stores ignore this without an error."""
-        self._system.setTimes(self._path, epoch_ms, -1)
+    def read_text(self) -> str:
+        """The whole of a small file."""
+        stream = self._system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
 
-    def modified(self) -> int:
-        """The modification time in milliseconds since 1970."""
-        return self._system.getFileStatus(self._path).getModificationTime()
+    def create_text(self, text: str) -> None:
+        """Create a file that appears whole or not at all."""
+        draft = self._path_class(self._path.getParent(), f".{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        stream.write(text.encode())
+        stream.close()
+        if self.exists() or not self._system.rename(draft, self._path):
+            raise FileExistsError(f"Another writer has created {self.qualified()}.")
 
     def create_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""

@@ -1,8 +1,8 @@
 """The layout of the bronze, silver and gold layers under one root folder, and their catalog entries."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,18 @@ from tillwatch import schemas
 from tillwatch.sources.files import Location
 from tillwatch.sources.tables import BatchTable, Table
 
+# The origins of a gold alert.
+BATCH, LIVE = "batch", "live"
+
 _BY_DATE = ("event_date",)
 
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """Where each table, model and checkpoint lives under ``root``. Nothing is created until it is written."""
+    """Where each table, model and checkpoint lives under ``root``. Nothing is created until it is written.
+
+    If the catalog has a table, every write to it leaves the entry current.
+    """
 
     spark: SparkSession
     root: str
@@ -27,6 +33,11 @@ class Lakehouse:
     def bronze(self) -> Table:
         return self._table("bronze/transactions", schemas.BRONZE, _BY_DATE)
 
+    @property
+    def bronze_by_origin(self) -> Table:
+        """The bronze table with whether each row came from the topic, since records and messages number alike."""
+        return bronze_at(self.spark, self.bronze.path, self.format)
+
     @property
     def bronze_history(self) -> Table:
         """Events loaded straight from export files, with the file and line that each came from."""
@@ -34,12 +45,12 @@ class Lakehouse:
 
     @property
     def silver(self) -> Table:
-        return self._table("silver/transactions", schemas.SILVER, _BY_DATE)
+        return replace(self._table("silver/transactions", schemas.SILVER, _BY_DATE), lookup_key="txn_id")
 
     @property
     def silver_by_load(self) -> Table:
         """The silver table with the load that inserted each row, null for rows of a full rebuild."""
-        return self._table("silver/transactions", schemas.SILVER_BY_LOAD, _BY_DATE)
+        return replace(self.silver, schema=schemas.SILVER_BY_LOAD)
 
     @property
     def merchants(self) -> Table:
@@ -49,10 +60,20 @@ class Lakehouse:
     def features(self) -> Table:
         return self._table("gold/features", schemas.FEATURES)
 
+    @property
+    def features_with_sources(self) -> Table:
+        """The features as they are stored: by week, and with what a refresh needs to work them out again."""
+        return self._table("gold/features", schemas.FEATURES_WITH_SOURCES, ["event_week"])
+
     @property
     def alerts(self) -> Table:
         return self._table("gold/alerts", schemas.ALERTS)
 
+    @property
+    def alerts_by_origin(self) -> Table:
+        """The alerts as they are stored: those of batch runs apart from those of live scoring."""
+        return self._table("gold/alerts", schemas.ALERTS_BY_ORIGIN, ["origin"])
+
     @property
     def indicators(self) -> Table:
         return self._table("gold/model_indicators", schemas.INDICATORS)
@@ -93,9 +114,9 @@ class Lakehouse:
         """An output that a stream appends to or updates."""
         return self._table(f"live/{name}", schema)
 
-    def live_batches(self, name: str, schema: StructType) -> BatchTable:
+    def live_batches(self, name: str, schema: StructType, lookup_key: str | None = None) -> BatchTable:
         """An output that a stream writes batch by batch."""
-        return BatchTable(self.spark, f"{self.root}/live/{name}", schema)
+        return BatchTable(self.spark, f"{self.root}/live/{name}", schema, lookup_key=lookup_key)
 
     def checkpoint(self, stream_name: str) -> str:
         """The folder in which a stream records its progress and its state."""
@@ -108,17 +129,18 @@ class Lakehouse:
             layer_folder = Location(self.spark, f"{self.root}/{layer}")
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {_quoted(layer_folder)}")
             location = Location(self.spark, table.path)
-            if self.spark.catalog.tableExists(name):
-                self._require_location(name, location)
+            if (declared := _entry(self.spark, name).get("Location")) not in (None, location.qualified()):
+                raise ValueError(f"The catalog already has {name} at {declared}, outside {self.root}.")
             location.create_folder()
             self.spark.sql(_create_table(name, table, location))
+            _refresh(self.spark, name, table.path)
 
-    def refresh(self) -> None:
-        """Let the catalog see the partitions and files that are now stored."""
-        for name, table in self.catalogued.items():
-            if table.partition_by and self.format != "delta":
-                self.spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
-            self.spark.catalog.refreshTable(name)
+    def forget_entries_under(self, folder: str) -> None:
+        """Drop the catalog's entries for the five tables if they point into a folder. No file is touched."""
+        inside = Location(self.spark, folder).qualified() + "/"
+        for name in self.catalogued:
+            if _entry(self.spark, name).get("Location", "").startswith(inside):
+                self.spark.sql(f"DROP TABLE {name}")
 
     def inventory(self) -> DataFrame:
         """One row per declared table, as the catalog and the stored rows show it."""
@@ -137,20 +159,42 @@ class Lakehouse:
 
         return reduce(DataFrame.unionByName, map(describe, self.catalogued))
 
-    def _require_location(self, name: str, expected: Location) -> None:
-        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-        if Location(self.spark, details["Location"]).qualified() != expected.qualified():
-            raise ValueError(f"The catalog already has {name} at {details['Location']}, outside {self.root}.")
-
     def _table(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by, self.format)
+        path = f"{self.root}/{name}"
+        refresh = partial(_refresh, self.spark, name.replace("/", "."), path)
+        return Table(self.spark, path, schema, partition_by, self.format, after_write=refresh)
+
+
+def bronze_at(spark: SparkSession, path: str, format: str = "parquet") -> Table:
+    """A bronze table in any folder, with the origin of its rows."""
+    refresh = partial(_refresh, spark, "bronze.transactions", path)
+    return Table(spark, path, schemas.BRONZE_BY_ORIGIN, _BY_DATE, format, after_write=refresh)
+
+
+def _entry(spark: SparkSession, name: str) -> dict[str, str]:
+    """What the catalog says about a table, with its ``Location`` in full; nothing if it has none of that name."""
+    if not spark.catalog.tableExists(name):
+        return {}
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    return details | {"Location": Location(spark, details["Location"]).qualified()}
+
+
+def _refresh(spark: SparkSession, name: str, path: str) -> None:
+    """Let the catalog see the partitions and files that are now at a path, if that is where it has a table."""
+    entry = _entry(spark, name)
+    if entry and entry["Location"] == Location(spark, path).qualified():
+        if entry.get("Partition Provider") == "Catalog":
+            spark.sql(f"MSCK REPAIR TABLE {name} SYNC PARTITIONS")
+        spark.catalog.refreshTable(name)
 
 
 def _create_table(name: str, table: Table, location: Location) -> str:
-    partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+    # A table without declared partitions may still keep its files in subfolders.
+    whole_folder = "" if table.format == "delta" else "OPTIONS (recursiveFileLookup true)"
+    layout = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else whole_folder
     return (
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) "
-        f"USING {table.format} {partitioning} LOCATION {_quoted(location)}"
+        f"USING {table.format} {layout} LOCATION {_quoted(location)}"
     )
 
 

@@ -1,61 +1,107 @@
-"""Stored history as an ordered stream, so that the live code can reprocess it."""
+"""Stored rows as an ordered stream, so that the live code can reprocess history."""
 
-import re
-import time
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillwatch import schemas
 from tillwatch.sources.files import Location
 from tillwatch.sources.scratch import intermediate_folder
-from tillwatch.sources.tables import Table, isolated
+from tillwatch.sources.tables import Table
 
-# The setting for the least number of micro-batches that a replay is cut into.
+# The settings for the least number of micro-batches in a replay, and for the most rows in one file, of which a
+# micro-batch takes one for each core.
 REPLAY_BATCHES = "spark.tillwatch.replayBatches"
+BATCH_ROWS_PER_CORE = "spark.tillwatch.batchRowsPerCore"
 _DEFAULT_REPLAY_BATCHES = 3
+_DEFAULT_BATCH_ROWS_PER_CORE = 100_000
 
-# A bound for streams that use Spark's state store, which holds a whole batch's rows before any is released.
-STATEFUL_ROWS_PER_CORE = 100_000
+# Where Spark's file sink lists its files, the first line of such a list, and how often one repeats all before it.
+_MANIFESTS = "_spark_metadata"
+_MANIFEST_VERSION = "v1"
+_FULL_MANIFEST_EVERY = 10
 
 
-def replay(rows: DataFrame, order: Sequence[str], rows_per_core: int | None = None) -> DataFrame:
+def replay(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """A stream of ``rows`` in which every micro-batch comes wholly after the one before it in ``order``.
 
-    A batch takes one file per core. With ``rows_per_core``, a longer history means more batches, not larger ones.
+    A longer history means more batches, not larger ones.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    batches = int(spark.conf.get(REPLAY_BATCHES, str(_DEFAULT_REPLAY_BATCHES)))
-    table = Table(spark, intermediate_folder(spark, "replay"), rows.schema)
-    append_in_order(table, rows, order, ranges=batches * cores, rows_per_file=rows_per_core)
-    return table.stream(files_per_batch=cores)
+    folder = OrderedFolder(spark, intermediate_folder(spark, "replay"), rows.schema)
+    folder.append(rows, order, int(spark.conf.get(REPLAY_BATCHES, str(_DEFAULT_REPLAY_BATCHES))))
+    return folder.stream()
 
 
-def append_in_order(
-    table: Table, rows: DataFrame, order: Sequence[str], ranges: int | None = None, rows_per_file: int | None = None
-) -> None:
-    """Add rows to a table so that a stream over its files meets them in ``order``.
+@dataclass(frozen=True)
+class OrderedFolder:
+    """Parquet files that a stream meets in the order of their rows, with one writer at a time.
 
-    The rows are sorted into ranges and written in parallel. A file stream goes by modification time,
-    so the new files are then given rising times in the order of their ranges.
+    Each append is sorted into ranges and written in parallel. Its files are then listed, with their places in the
+    order, in one manifest of the kind that Spark's file sink writes. Readers go by the manifests alone, so an append
+    appears all at once, and the file system need not keep any times.
     """
-    spark = table.spark
-    data_files = Location(spark, table.path + "/*" * len(table.partition_by) + "/part-*")
-    old_files = set(data_files.matches())
-    ranged = rows.repartitionByRange(ranges, *order) if ranges else rows.repartitionByRange(*order)
-    writer = ranged.sortWithinPartitions(*table.partition_by, *order).select(*table.schema.names).write
-    writer = isolated(writer).option("maxRecordsPerFile", rows_per_file or 0)
-    writer.save(table.path, table.format, "append", list(table.partition_by) or None)
-
-    new_files = sorted(set(data_files.matches()) - old_files, key=_range_and_piece)
-    for stamp, path in enumerate(new_files, start=time.time_ns() // 1_000_000):
-        file = Location(spark, path)
-        file.set_modified(stamp)
-        if path == new_files[0] and file.modified() != stamp:
-            raise OSError(f"The file system of {table.path} cannot set modification times, so it cannot keep an order.")
-
-
-def _range_and_piece(path: str) -> tuple[int, int]:
-    """The task and the file counter in a name such as ``part-00007-<job>-c002.snappy.parquet``."""
-    task, piece = re.search(r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$", path).groups()
-    return int(task), int(piece)
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partition_by: Sequence[str] = ()
+
+    def create(self) -> None:
+        """Make the folder an empty one of this kind, unless it is one already."""
+        Location(self.spark, f"{self.path}/{_MANIFESTS}").create_folder()
+
+    def read(self) -> DataFrame:
+        """The rows of all finished appends."""
+        return self._table.read().drop("append_id")
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """All rows from the first on. By default a batch takes one file for each core."""
+        return self._table.stream(files_per_batch or self.spark.sparkContext.defaultParallelism).drop("append_id")
+
+    def append(self, rows: DataFrame, order: Sequence[str], batches: int | None = None) -> None:
+        """Add rows after all earlier ones, in enough files for at least ``batches`` micro-batches."""
+        self.create()
+        folder = f"{self.path}/append_id=a{uuid.uuid4().hex}"
+        ranges = [batches * self.spark.sparkContext.defaultParallelism] if batches else []
+        ordered = rows.repartitionByRange(*ranges, *order).sortWithinPartitions(*self.partition_by, *order)
+        rows_per_file = self.spark.conf.get(BATCH_ROWS_PER_CORE, str(_DEFAULT_BATCH_ROWS_PER_CORE))
+        writer = ordered.select(*self.schema.names).write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(folder, partitionBy=list(self.partition_by) or None)
+        self._publish(folder)
+
+    def _publish(self, folder: str) -> None:
+        number = len(Location(self.spark, f"{self.path}/{_MANIFESTS}/[0-9]*").matches())
+        repeated = range(max(0, number - _FULL_MANIFEST_EVERY), number) if _is_full(number) else ()
+        old_lines = [line for earlier in repeated for line in self._manifest(earlier).read_text().split("\n")[1:]]
+        new_lines = self._entries(folder, number).toArrow().column(0).to_pylist()
+        self._manifest(number).create_text("\n".join([_MANIFEST_VERSION, *old_lines, *new_lines]))
+
+    def _manifest(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/{_MANIFESTS}/{number}{'.compact' if _is_full(number) else ''}")
+
+    def _entries(self, folder: str, append_no: int) -> DataFrame:
+        """A manifest's line for each file. A stream sorts files by the time in it, so that holds the file's place."""
+        # A name such as part-00007-<job>-c002.snappy.parquet tells the range, and the file's number within it.
+        task, piece = (F.regexp_extract("path", r"/part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$", group) for group in (1, 2))
+        place = (append_no << 40) + F.shiftleft(task.cast("long"), 20) + piece.cast("long")
+        fixed = {"isDir": False, "blockReplication": 1, "blockSize": 128 << 20, "action": "add"}
+        entry = F.struct(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("length").alias("size"),
+            place.alias("modificationTime"),
+            *[F.lit(value).alias(name) for name, value in fixed.items()],
+        )
+        return self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(F.to_json(entry))
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.spark, self.path, schemas.schema(self.schema, append_id=schemas.TEXT))
+
+
+def _is_full(manifest_no: int) -> bool:
+    return (manifest_no + 1) % _FULL_MANIFEST_EVERY == 0

@@ -2,7 +2,7 @@
 
 import secrets
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -13,8 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.operators.keyed import without_keys_of
+from tillwatch.sources.buckets import BUCKET, bucketed_writer, in_buckets_of
 from tillwatch.sources.files import Location
 
+# The setting for how much of a stored table one micro-batch takes for each core.
+BATCH_BYTES_PER_CORE = "spark.tillwatch.batchBytesPerCore"
+_DEFAULT_BATCH_BYTES_PER_CORE = 32 << 20
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column or holds it in another type."""
@@ -28,13 +33,19 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: T.StructT
 
 @dataclass(frozen=True)
 class Table:
-    """A table in any format of Spark's file API: Parquet, ORC, or Delta where its connector is installed."""
+    """A table in any format of Spark's file API: Parquet, ORC, or Delta where its connector is installed.
+
+    Parquet files are laid out for looking up ``lookup_key``, if there is one. ``after_write`` is called whenever
+    the stored rows have changed.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     partition_by: Sequence[str] = ()
     format: str = "parquet"
+    lookup_key: str | None = None
+    after_write: Callable[[], None] | None = None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -47,7 +58,7 @@ class Table:
     def read(self) -> DataFrame:
         """The declared columns. Fails if the table is missing."""
         self._require()
-        return self.spark.read.schema(self.schema).format(self.format).load(self.path).select(*self.schema.names)
+        return self.spark.read.load(self.path, self.format, self._given_schema).select(*self.schema.names)
 
     def read_checked(self) -> DataFrame:
         """Like :meth:`read`, but first compares the stored columns with the declared ones.
@@ -69,25 +80,61 @@ class Table:
         """Like :meth:`read`, but a missing table has no rows."""
         return self.read() if self.exists() else small_frame(self.spark, [], self.schema)
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows with the ``lookup_key`` of any of ``rows``, among others. Few keys mean little reading."""
+        if not (self._is_bucketed and self.exists()):
+            return self.read_or_empty()
+        with_buckets = replace(self, schema=T.StructType([*self.schema, T.StructField(BUCKET, T.IntegerType())]))
+        return in_buckets_of(with_buckets.read(), rows, self.lookup_key)
+
+    def partition(self, value: str) -> DataFrame:
+        """The rows with one value, a plain name, in the only partition column, which is left out."""
+        (column,) = self.partition_by
+        if self.format == "delta":
+            return self.read_or_empty().where(F.col(column) == value).drop(column)
+        return self._subfolder(value).read_or_empty()
+
+    def partition_values(self) -> list[str]:
+        """The values of the only partition column, as the names of the folders spell them."""
+        (column,) = self.partition_by
+        return [folder.rpartition("=")[2] for folder in Location(self.spark, f"{self.path}/{column}=*").matches()]
+
     def greatest(self, id_column: str) -> int:
         """The greatest id given out so far, or 0."""
         return (self.exists() and self.read().agg(F.max(id_column)).first()[0]) or 0
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as a stream, oldest first; by default each batch takes all that are new."""
+    def stream(self, files_per_batch: int | None = None, **options: object) -> DataFrame:
+        """The table's files as a stream, oldest first, in batches of a limited number of files or else of bytes."""
         self._require()
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.spark.readStream.load(self.path, self.format, self.schema, **limit).select(*self.schema.names)
+        per_core = int(self.spark.conf.get(BATCH_BYTES_PER_CORE, str(_DEFAULT_BATCH_BYTES_PER_CORE)))
+        most_bytes = per_core * self.spark.sparkContext.defaultParallelism
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": most_bytes}
+        reader = self.spark.readStream.options(**limit, **options)
+        return reader.load(self.path, self.format, self._given_schema).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, whatever partition overwrite mode the session has."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(self.path, mode="overwrite")
+        self._save(self._writer(rows).option("partitionOverwriteMode", "static"), "overwrite")
         for staged in self._unfinished_upserts():
             staged._marker("_DONE").create_marker()
 
+    def overwrite_partition(self, value: str, rows: DataFrame) -> None:
+        """Replace one :meth:`partition`, even with no rows."""
+        (column,) = self.partition_by
+        if self.format == "delta":
+            writer = self._writer(rows.withColumn(column, F.lit(value)))
+            self._save(writer.option("replaceWhere", f"{column} = '{value}'"), "overwrite")
+        else:
+            self._subfolder(value).overwrite(rows)
+
+    def overwrite_partitions_as_dealt(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows``, with one file from each task that has rows for them."""
+        writer = rows.write.format(self.format).partitionBy(*self.partition_by)
+        self._save(writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0), "overwrite")
+
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones. Where a write may be repeated, use :meth:`insert_new`."""
-        isolated(self._writer(rows)).save(self.path, mode="append")
+        self._save(_isolated(self._writer(rows)), "append")
 
     def insert_new(self, rows: DataFrame, key: Sequence[str], narrow_by: Sequence[str] = ()) -> None:
         """Append the rows, unique by ``key``, whose key is not stored yet. Stored files are never touched.
@@ -96,7 +143,7 @@ class Table:
         their ranges are then searched, which spares the other partitions and row groups.
         """
         if self.exists():
-            stored = self.read()
+            stored = self.read_near(rows) if self.lookup_key in key else self.read()
             ranges = [F.struct(F.min(name), F.max(name)) for name in narrow_by]
             for name, (least, greatest) in zip(narrow_by, rows.agg(*ranges).first() if ranges else ()):
                 stored = stored.where(F.col(name).between(least, greatest))
@@ -106,19 +153,38 @@ class Table:
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows that have the keys of ``rows``, and add the others. Null keys match each other.
 
-        Plain files cannot be updated in place, so the merged table is staged beside this one and then
-        copied over it. If that copy is interrupted, :meth:`finish_upsert` completes it.
+        Delta merges them. Plain files cannot be updated in place, so the merged table is staged beside this one and
+        then copied over it; if that copy is interrupted, :meth:`finish_upsert` completes it. That suits small tables
+        that cannot be rebuilt. For large ones, see :meth:`upsert_partitions`.
         """
+        if self.format == "delta":
+            self._merge(rows, key)
+            return
         self.finish_upsert()
-        stored, changes = self.read_or_empty().alias("stored"), rows.select(*self.schema.names).alias("changes")
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in key]
-        staged = replace(self, path=f"{self._staging_folder}/{uuid.uuid4().hex}")
-        staged.overwrite(stored.join(changes, same_key, "left_anti").unionByName(changes))
+        self.overwrite_staged(self._merged(self.read_or_empty(), rows, key))
+
+    def overwrite_staged(self, rows: DataFrame) -> None:
+        """Replace the whole table with rows that may come from it, by way of a copy as in :meth:`upsert`."""
+        staged = replace(self, path=f"{self._staging_folder}/{uuid.uuid4().hex}", after_write=None)
+        staged.overwrite(rows)
         staged._marker("_READY").create_marker()
         self.overwrite(staged.read())
         staged._marker("_READY").remove()
         Location(self.spark, staged.path).remove()
 
+    def upsert_partitions(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Like :meth:`upsert`, for stored ``rows`` whose key never moves to another value of the only partition column.
+
+        Only the partitions of ``rows`` are read and written, once. Spark swaps their folders when all are written.
+        """
+        if self.format == "delta":
+            self._merge(rows, key)
+            return
+        (column,) = self.partition_by
+        if touched := rows.agg(F.collect_set(column)).first()[0]:
+            merged = self._merged(self.read_or_empty().where(F.col(column).isin(touched)), rows, key)
+            self._save(self._writer(merged).option("partitionOverwriteMode", "dynamic"), "overwrite")
+
     def finish_upsert(self) -> None:
         """Complete an upsert that an earlier run staged but did not finish copying, unless it is superseded."""
         for staged in self._unfinished_upserts():
@@ -131,6 +197,36 @@ class Table:
             writer = writer.partitionBy(*self.partition_by)
         return writer.options(path=self.path, checkpointLocation=checkpoint)
 
+    def _merged(self, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        changes = rows.select(*self.schema.names).alias("changes")
+        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"changes.{name}")) for name in key]
+        return stored.alias("stored").join(changes, same_key, "left_anti").unionByName(changes)
+
+    def _merge(self, rows: DataFrame, key: Sequence[str]) -> None:
+        if not self.exists():
+            self.append(rows)
+            return
+        same_key = " AND ".join(f"stored.{name} <=> changes.{name}" for name in key)
+        self.spark.sql(
+            f"MERGE INTO delta.`{Location(self.spark, self.path).qualified()}` stored USING {{changes}} changes "
+            f"ON {same_key} WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
+            changes=rows.select(*self.schema.names),
+        )
+
+    def _subfolder(self, value: str) -> "Table":
+        (column,) = self.partition_by
+        others = T.StructType([field for field in self.schema if field.name != column])
+        return replace(self, path=f"{self.path}/{column}={value}", schema=others, partition_by=())
+
+    @property
+    def _given_schema(self) -> T.StructType | None:
+        """Delta keeps its own schema, and refuses to be told one."""
+        return None if self.format == "delta" else self.schema
+
+    @property
+    def _is_bucketed(self) -> bool:
+        return self.lookup_key is not None and self.format == "parquet"
+
     @property
     def _staging_folder(self) -> str:
         return f"{self.path.rstrip('/')}.staging"
@@ -149,13 +245,24 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
-        if not self.partition_by:
-            return rows.write.format(self.format)
-        # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        return rows.hint("rebalance", *self.partition_by).write.format(self.format).partitionBy(*self.partition_by)
-
-
-def isolated(writer: DataFrameWriter) -> DataFrameWriter:
+        if self._is_bucketed:
+            writer = bucketed_writer(rows, self.lookup_key, self.partition_by)
+        elif self.partition_by:
+            # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+            writer = rows.hint("rebalance", *self.partition_by).write
+        else:
+            writer = rows.write
+        # Some jobs store columns beyond those that the catalog declares, which Delta must be told to accept.
+        writer = writer.format(self.format).option("mergeSchema", self.format == "delta")
+        return writer.partitionBy(*self.partition_by) if self.partition_by else writer
+
+    def _save(self, writer: DataFrameWriter, mode: str) -> None:
+        writer.save(self.path, mode=mode)
+        if self.after_write:
+            self.after_write()
+
+
+def _isolated(writer: DataFrameWriter) -> DataFrameWriter:
     """Give an append its own working folder, or it would also commit the finished tasks of a killed attempt."""
     return writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
 
@@ -173,9 +280,17 @@ class BatchTable(Table):
 
     def batch(self, batch_id: int) -> Table:
         """One batch as a table of its own."""
-        return Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema, format=self.format)
+        return Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema, (), self.format, self.lookup_key)
 
     def read_with_batch_ids(self) -> DataFrame:
         """All rows with their ``batch_id``; none before the first batch."""
-        numbered = T.StructType([*self.schema, T.StructField("batch_id", T.LongType())])
-        return Table(self.spark, self.path, numbered, format=self.format).read_or_empty()
+        return self._numbered.read_or_empty()
+
+    def earlier_near(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """What :meth:`read_near` finds in the batches before one, with their ``batch_id``."""
+        return self._numbered.read_near(rows).where(F.col("batch_id") < batch_id)
+
+    @property
+    def _numbered(self) -> Table:
+        columns = T.StructType([*self.schema, T.StructField("batch_id", T.LongType())])
+        return Table(self.spark, self.path, columns, (), self.format, self.lookup_key)

@@ -1,7 +1,7 @@
 """The raw-events topic: on Kafka, or in a folder that stands in for it.
 
 Both kinds give rows of :data:`tillwatch.schemas.MESSAGES`, so every consumer runs on either. Both
-remember the file and line that a message was published from, which makes publishing safe to repeat.
+remember the line that a message was published from, which makes publishing safe to repeat.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.sources.replay import append_in_order
-from tillwatch.sources.tables import Table
+from tillwatch.sources.exports import Ledger
+from tillwatch.sources.replay import OrderedFolder
 
 PARTITIONS = 6
 MESSAGES_PER_BATCH = 2_000
@@ -23,7 +23,7 @@ _MAX_KAFKA_PARTITIONS = 2**16
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, in one subfolder per partition."""
+    """A topic kept as Parquet files, with a subfolder for each partition."""
 
     spark: SparkSession
     path: str
@@ -31,7 +31,7 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All retained messages."""
-        return self._table.read().select(*schemas.MESSAGES.names)
+        return self._folder.read().select(*schemas.MESSAGES.names)
 
     def stream(self) -> DataFrame:
         """The messages from the earliest on, each partition's in their order.
@@ -39,27 +39,33 @@ class FolderTopic:
         By default a batch takes a file per core, and at least one per partition so that none falls behind a watermark.
         """
         limit = self.files_per_batch or max(self.spark.sparkContext.defaultParallelism, PARTITIONS)
-        return self._table.stream(limit).select(*schemas.MESSAGES.names)
+        return self._folder.stream(limit).select(*schemas.MESSAGES.names)
 
     def origins(self) -> DataFrame:
-        """The ``source_file`` and ``line_no`` of every published message."""
-        return self._table.read_or_empty().select(*schemas.LINE_ORIGIN.names)
+        """The origin of every published message."""
+        return self._folder.read().select(*schemas.LINE_ORIGIN.names)
+
+    def open_ledger(self) -> Ledger:
+        """The record of the files that were published here. Creates the topic if there is none."""
+        self._folder.create()
+        return Ledger(self.spark, self.path)
 
     def publish(self, outgoing: DataFrame) -> None:
         """Add rows of ``message_key``, ``message_value`` and their origin, in the order of their ``sequence``."""
+        self._folder.create()
         messages = outgoing.withColumns(
             {
-                "message_id": F.col("sequence") + self._table.greatest("message_id"),
+                "message_id": F.col("sequence") + (self.read().agg(F.max("message_id")).first()[0] or 0),
                 "topic_partition": F.pmod(F.hash("message_key"), F.lit(PARTITIONS)),
                 "arrived_at": F.current_timestamp(),
             }
         )
-        append_in_order(self._table, messages, ["message_id"])
+        self._folder.append(messages, ["message_id"])
 
     @property
-    def _table(self) -> Table:
+    def _folder(self) -> OrderedFolder:
         columns = schemas.schema(schemas.MESSAGES, schemas.LINE_ORIGIN)
-        return Table(self.spark, self.path, columns, ["topic_partition"])
+        return OrderedFolder(self.spark, self.path, columns, ["topic_partition"])
 
 
 @dataclass(frozen=True)
@@ -95,11 +101,14 @@ class KafkaTopic:
         return messages_from_kafka(reader.load(format="kafka", **self.consumer_options))
 
     def origins(self) -> DataFrame:
-        """The ``source_file`` and ``line_no`` of every retained message that has them."""
+        """The origin of every retained message that has one."""
         return origins_from_kafka(self.spark.read.load(format="kafka", includeHeaders=True, **self.consumer_options))
 
+    def open_ledger(self) -> None:
+        """A broker has no place for a record of files, so its retained messages are the only one."""
+
     def publish(self, outgoing: DataFrame) -> None:
-        """Send rows of ``message_key``, ``message_value`` and their origin.
+        """Send rows of ``message_key``, ``message_value`` and their origin, each key's in order of ``sequence``.
 
         Spark's Kafka sink has no transactions, so a task that dies halfway sends some messages again
         within the same run. Silver drops those like any other repeat.
@@ -130,10 +139,14 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
 
 
 def records_for_kafka(outgoing: DataFrame) -> DataFrame:
-    """Outgoing messages as rows for the Kafka sink, with their origin in a header."""
+    """Outgoing messages as rows for the Kafka sink, with their origin in a header.
+
+    A key's order can only be kept by one producer, so each key goes to one task.
+    """
     origin = F.to_json(F.struct(*schemas.LINE_ORIGIN.names)).cast("binary")
     header = F.struct(F.lit(_ORIGIN_HEADER).alias("key"), origin.alias("value"))
-    return outgoing.select(
+    ordered = outgoing.repartition("message_key").sortWithinPartitions("sequence")
+    return ordered.select(
         F.col("message_key").alias("key"), F.col("message_value").alias("value"), F.array(header).alias("headers")
     )
 

@@ -15,9 +15,10 @@ from tillwatch.operators.timeline import Timeline, before
 from tillwatch.plans import alerts, features
 from tillwatch.schemas import ARRIVALS, DOUBLE, INSTANT, LONG, SUBJECT, TEXT, pick, schema
 from tillwatch.session import in_parallel
+from tillwatch.sources.scratch import cached
 from tillwatch.sources.tables import BatchTable
 from tillwatch.streaming.memory import Memory
-from tillwatch.streaming.runner import cached, each_batch
+from tillwatch.streaming.runner import each_batch
 
 # How long after a transaction's arrival a reply is still of use.
 REPLY_DEADLINE = timedelta(minutes=10)
@@ -45,11 +46,11 @@ def impossible_travel(arrivals: DataFrame, table: BatchTable, checkpoint: str) -
     def anchors_of(rows: DataFrame) -> DataFrame:
         return first_per_key(rows, ["customer_id"], anchor_order)
 
-    memory = Memory(table.spark, f"{checkpoint}/anchors", SIGHTINGS, anchors_of)
+    memory = Memory(table.spark, f"{checkpoint}/anchors", SIGHTINGS, anchors_of, key="customer_id")
 
     def find_jumps(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = Timeline(["customer_id"], schemas.ARRIVAL_ORDER).annotate(
-            memory.around(batch, batch_id, "customer_id"), anchor=before(F.max, claim)
+            memory.around(batch, batch_id), anchor=before(F.max, claim)
         )
         return (
             rows.where("is_new AND event_time > anchor.event_time")
@@ -86,7 +87,8 @@ def score_alerts(transactions: DataFrame, score_log: DataFrame, table: BatchTabl
         timely = requests.join(replies, "txn_id").where(
             micros_between("arrived_at", "scored_at").between(0, micros(REPLY_DEADLINE))
         )
-        with cached(first_per_key(timely, ["txn_id"], schemas.REPLY_ORDER)) as decided:
+        # Unless the join's partitioning is given up, Spark does not split a transaction with a flood of replies.
+        with cached(first_per_key(timely.hint("rebalance"), ["txn_id"], schemas.REPLY_ORDER)) as decided:
             raised = alerts.alerted(decided.withColumn("probability", to_score("probability")))
             undecided = _still_matchable(waiting).join(decided.select("txn_id"), "txn_id", "left_anti")
             in_parallel(table.spark, lambda: table.put(raised, batch_id), lambda: memory.replace(batch_id, undecided))
@@ -103,10 +105,10 @@ def _still_matchable(waiting: DataFrame) -> DataFrame:
 
 def escalations(raised_alerts: DataFrame, table: BatchTable, checkpoint: str) -> DataStreamWriter:
     """Escalate each alert that is at least its customer's third in seven days. Alerts come in event-time order."""
-    memory = Memory(table.spark, f"{checkpoint}/recent_alerts", RAISED_ALERTS, _last_seven_days, period=1)
+    memory = Memory(table.spark, f"{checkpoint}/recent_alerts", RAISED_ALERTS, _last_seven_days, key="customer_id")
 
     def find_escalations(batch: DataFrame, batch_id: int) -> DataFrame:
-        return alerts.escalations(memory.around(batch, batch_id, "customer_id")).where("is_new")
+        return alerts.escalations(memory.around(batch, batch_id)).where("is_new")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         in_parallel(

@@ -28,15 +28,16 @@ def topic_to_bronze(topic: DataFrame, bronze: Table, quarantine: Table, checkpoi
         nonlocal next_unwritten
         is_unwritten, next_unwritten = batch_id == next_unwritten, None
 
-        def add(table: Table, rows: DataFrame, id_column: str) -> None:
+        def add(table: Table, rows: DataFrame, *identity: str) -> None:
             if is_unwritten:
                 table.append(rows)
             else:
-                table.insert_new(rows, ["arrived_at", id_column], narrow_by=[*table.partition_by, id_column])
+                table.insert_new(rows, ["arrived_at", *identity], narrow_by=[*table.partition_by, *identity])
 
+        events = silver.with_event_date(messages.arrivals(decoded)).withColumn("from_topic", F.lit(True))
         in_parallel(
             bronze.spark,
-            lambda: add(bronze, silver.with_event_date(messages.arrivals(decoded)), "record_id"),
+            lambda: add(bronze, events, "record_id", "from_topic"),
             lambda: add(quarantine, messages.unreadable(decoded), "message_id"),
         )
         next_unwritten = batch_id + 1
@@ -69,7 +70,8 @@ def without_resends(arrivals: DataFrame) -> DataFrame:
 def category_dashboard(transactions: DataFrame, master: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
     """Keep daily totals per merchant category current in a table of :data:`DASHBOARD`, however late a row is.
 
-    Each row records the last batch that was added to it, so a repeated batch is not counted twice.
+    Each row records the last batch that was added to it, so a repeated batch is not counted twice. The stream must
+    show each transaction once; to follow a table that may be rebuilt, use :func:`dashboard_of_table`.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -89,3 +91,20 @@ def category_dashboard(transactions: DataFrame, master: DataFrame, table: Table,
         table.upsert(pending.select(*totals, stamp), dashboards.CATEGORY_KEY)
 
     return each_batch(transactions, checkpoint, handle)
+
+
+def dashboard_of_table(source: Table, master: DataFrame, table: Table, checkpoint: str) -> DataStreamWriter:
+    """Keep the same totals equal to a stored table of transactions, even if that is rebuilt.
+
+    New files only tell which dates have changed. Those dates are counted again, and their rows replaced.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        is_touched = F.col("event_date").isin(batch.agg(F.collect_set("event_date")).first()[0])
+        stored, stamp = source.read(), F.lit(batch_id).cast("long")
+        counted = dashboards.category_days(stored.where(is_touched), master).withColumn("last_batch_id", stamp)
+        table.finish_upsert()
+        untouched = table.read_or_empty().where(~is_touched & F.col("event_date").isin(source.partition_values()))
+        table.overwrite_staged(untouched.unionByName(counted))
+
+    return each_batch(source.stream(ignoreMissingFiles=True).select("event_date"), checkpoint, handle)

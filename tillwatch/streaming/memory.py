@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch import schemas
 from tillwatch.operators.keyed import with_keys_of
+from tillwatch.sources.buckets import BUCKET, in_buckets_of
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table, small_frame
 
@@ -27,8 +29,8 @@ class Memory:
 
     Batches take turns at a fixed ring of folders, and none writes to a folder that it reads. So a
     batch that is run again recalls exactly what it did the first time, and released rows are
-    overwritten in due course. ``period`` must stay the same for the life of a checkpoint. ``seed`` is
-    what the stream knows before its first batch.
+    overwritten in due course. ``period`` must stay the same for the life of a checkpoint. With a
+    ``key``, the files are laid out for :meth:`around`.
     """
 
     spark: SparkSession
@@ -36,24 +38,27 @@ class Memory:
     schema: StructType
     condense: Callable[[DataFrame], DataFrame] = _unchanged
     period: int = 8
-    seed: DataFrame | None = None
-
-    def recall(self, batch_id: int) -> DataFrame:
-        """What the batches before this one left: the last condensed rows and the additions since."""
-        if batch_id == 0 and self.seed is not None and not self._slot(-1).is_complete():
-            self._write(-1, self.seed)
-        last_condensed = batch_id - batch_id % self.period - 1
-        first = max(last_condensed, 0) if self.seed is None else last_condensed
-        if slots := [self._slot(earlier).path for earlier in range(first, batch_id)]:
-            return self.spark.read.schema(self.schema).parquet(*slots)
-        return small_frame(self.spark, [], self.schema)
-
-    def around(self, batch: DataFrame, batch_id: int, key: str) -> DataFrame:
+    key: str | None = None
+
+    def recall(self, batch_id: int, near: DataFrame | None = None) -> DataFrame:
+        """What the batches before this one left: the last condensed rows and the additions since.
+
+        With ``near``, only the buckets of those rows' keys are read.
+        """
+        last_condensed = max(batch_id - batch_id % self.period - 1, 0)
+        slots = [self._slot(earlier).path for earlier in range(last_condensed, batch_id)]
+        if not slots:
+            return small_frame(self.spark, [], self.schema)
+        stored = self.spark.read.schema(schemas.schema(self.schema, **{BUCKET: schemas.INT})).parquet(*slots)
+        return stored.drop(BUCKET) if near is None else in_buckets_of(stored, near, self.key)
+
+    def around(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """A batch's rows, marked ``is_new``, together with the recalled rows of the same keys.
 
-        All that is held is searched once, however often the result is read.
+        Only the buckets of those keys are searched, and once, however often the result is read.
         """
-        recalled = materialize(with_keys_of(self.recall(batch_id), batch, key)).withColumn("is_new", F.lit(False))
+        same_keys = with_keys_of(self.recall(batch_id, batch), batch, self.key)
+        recalled = materialize(same_keys).withColumn("is_new", F.lit(False))
         return batch.withColumn("is_new", F.lit(True)).unionByName(recalled, allowMissingColumns=True)
 
     def remember(self, batch_id: int, additions: DataFrame) -> None:
@@ -76,7 +81,7 @@ class Memory:
         self._slot(batch_id).overwrite(self._conform(rows))
 
     def _slot(self, batch_id: int) -> Table:
-        return Table(self.spark, f"{self.folder}/slot-{batch_id % (self.period + 1)}", self.schema)
+        return Table(self.spark, f"{self.folder}/slot-{batch_id % (self.period + 1)}", self.schema, lookup_key=self.key)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({field.name} AS {field.dataType.simpleString()})" for field in self.schema])
