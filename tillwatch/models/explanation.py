@@ -42,7 +42,7 @@ def explain_alerts(model: FraudModel, model_folder: str, feature_rows: DataFrame
 
     ``model_folder`` is where the model is saved; the trees' inner nodes are read from there.
     """
-    names = model.assembler.getInputCols()
+    names = model.feature_names
     baseline, leaf_credits = _leaf_credits(feature_rows.sparkSession, model, model_folder)
     scored = model.score(feature_rows).withColumn("probability", to_score("probability"))
     alert_columns = [*schemas.SUBJECT.names, "probability", "risk_level"]
@@ -86,11 +86,11 @@ def _probability(log_odds: Column) -> Column:
 
 def _leaf_credits(spark: SparkSession, model: FraudModel, model_folder: str) -> tuple[float, DataFrame]:
     """The model's baseline in log-odds, and for each ``tree`` and ``leaf`` every feature's credit on the way there."""
-    names = model.assembler.getInputCols()
+    names = model.feature_names
     # MLlib's ensembles predict half the log-odds.
     weights = [2 * weight for weight in model.trees.treeWeights]
     trees: list[dict[int, Row]] = [{} for _ in weights]
-    for tree, node in spark.read.parquet(f"{model_folder}/stages/1_{model.trees.uid}/data").collect():
+    for tree, node in spark.read.parquet(f"{model_folder}/stages/2_{model.trees.uid}/data").collect():
         trees[tree][node.id] = node
     rows = [
         (tree, leaf, *(weight * credit).tolist())
