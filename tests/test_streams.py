@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, grouped, rows_of, select, shared_rows, stated_rows, values_of
-from tests.support.rows import Feed, arrival, at, cut, lose_last_commit, write_inputs
+from tests.support.plans import rows_scanned
+from tests.support.rows import Feed, arrival, at, cut, frame, lose_last_commit, write_inputs
 from tests.support.wire import readable_arrivals
 from tillwatch import schemas
 from tillwatch.jobs import live, silver
@@ -76,6 +77,17 @@ def test_the_dashboard_counts_a_repeated_batch_once(spark, interrupted, awkward_
     assert_same_rows(dashboard.read().drop("last_batch_id"), stated_rows(awkward_data, "stream_category_dashboard"))
 
 
+def test_the_dashboard_equals_silver_after_every_rebuild(spark, lakehouse, awkward_data, tmp_path):
+    recent = select(awkward_data, "FROM card_transactions WHERE event_time >= '2026-02-25' AND record_id % 2 = 0")
+    master = select(awkward_data, "FROM merchants")
+    smaller = write_inputs(tmp_path / "smaller", card_transactions=recent, merchants=master)
+    lakehouse.merchants.overwrite(Inputs(spark, awkward_data).merchants.read())
+    for data_dir in (awkward_data, awkward_data, smaller):
+        silver.rebuild(lakehouse, Inputs(spark, data_dir).arrivals)
+        dashboard = live.follow_silver_dashboard(lakehouse).read().drop("last_batch_id")
+        assert_same_rows(dashboard, stated_rows(data_dir, "stream_category_dashboard"))
+
+
 @pytest.mark.parametrize("replies_first", [True, False])
 def test_scores_are_matched_whichever_stream_runs_ahead(spark, lakehouse, awkward_data, tmp_path, replies_first):
     requests, replies = Feed(spark, tmp_path / "requests"), Feed(spark, tmp_path / "replies", schemas.SCORE_LOG)
@@ -138,7 +150,7 @@ def drain(writer):
 
 @pytest.mark.parametrize(
     ("transform", "rows_for_one_event"),
-    [(layers.without_resends, 1), (customer_windows.live_windows, 5), (customer_windows.events_with_windows, 10)],
+    [(layers.without_resends, 1), (customer_windows.live_windows, 5), (customer_windows.events_with_windows, 6)],
 )
 def test_state_behind_the_watermark_is_released(spark, tmp_path, transform, rows_for_one_event):
     feed = Feed(spark, tmp_path / "feed").add([arrival(hour, event_time=at(hours=hour)) for hour in range(50)])
@@ -216,10 +228,21 @@ def test_memory_stays_small_and_recalls_the_same_when_a_batch_is_repeated(spark,
     def condense(rows):
         return rows.agg(F.sum("id").alias("id"))
 
-    seed = spark.range(100, 101)
-    memory = Memory(spark, str(tmp_path), seed.schema, condense, period, seed)
+    memory = Memory(spark, str(tmp_path), spark.range(0).schema, condense, period)
     for batch_id in [0, 0, 1, 2, 2, 3, 3, 4, 5, 5, 6, 7]:
         recalled = values_of(memory.recall(batch_id), "id", "id")
-        assert sum(recalled) == 100 + 3 * batch_id and len(recalled) <= period
+        assert sum(recalled) == 3 * batch_id and len(recalled) <= period
         memory.remember(batch_id, spark.range(3))
     assert len(list(tmp_path.iterdir())) == period + 1
+
+
+def test_a_small_batch_reads_a_part_of_the_stored_ids_and_state(spark, lakehouse, medium_data, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    arrivals = Inputs(spark, medium_data).arrivals
+    batch, size = frame(spark, select(medium_data, f"{BY_ARRIVAL} LIMIT 2")), arrivals.read().count()
+    silver.rebuild(lakehouse, arrivals)
+    memory = Memory(spark, str(tmp_path / "state"), schemas.SUBJECT, key="customer_id")
+    memory.remember(0, arrivals.read())
+    for found in (lakehouse.silver.read_near(batch), memory.recall(1, batch)):
+        assert rows_scanned(found) < size / 2
+        assert set(values_of(batch, "txn_id")) <= set(values_of(found, "txn_id"))
