@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.events import CURRENT_VERSION, SPANISH_SPELLINGS, avro_schema
 from tillwatch.functions.clock import midnight
-from tillwatch.jobs import end_to_end, gold, ingestion, live, reporting, silver, training
+from tillwatch.jobs import compaction, end_to_end, gold, ingestion, live, reporting, silver, training
 from tillwatch.models.classifier import STANDARD, Recipe, labelled_features
 from tillwatch.models.registry import ModelRegistry
 from tillwatch.plans import messages
 from tillwatch.plans.silver import transactions
 from tillwatch.queries import catalogue
-from tillwatch.sources.lakehouse import Lakehouse
+from tillwatch.sources.lakehouse import Lakehouse, bronze_at
 from tillwatch.sources.tables import Table
 from tillwatch.sources.topics import open_topic
 from tillwatch.streaming import layers
@@ -36,9 +36,9 @@ def _command(function: Command) -> Command:
 
 @_command
 def create(spark: SparkSession, lakehouse: str, arrivals: str, merchants: str, format: str = "parquet") -> None:
-    """Declare the three layers in the catalog and make the first load of bronze and silver."""
-    house = Lakehouse(spark, lakehouse, format)
-    silver.create_and_load(house, _arrivals(spark, arrivals), Table(spark, merchants, schemas.MERCHANTS))
+    """Declare the three layers in the catalog, and load into bronze and silver what they do not hold yet."""
+    house, master = Lakehouse(spark, lakehouse, format), Table(spark, merchants, schemas.MERCHANTS)
+    silver.create_and_load(house, _arrivals(spark, arrivals).read_checked(), master.read_checked())
     house.inventory().show(truncate=False)
 
 
@@ -82,12 +82,22 @@ def ingest(
     format: str = "parquet",
 ) -> None:
     """Stream the topic into a bronze table, resuming from the checkpoint."""
-    bronze = Table(spark, table, schemas.BRONZE, ["event_date"], format)
+    bronze = bronze_at(spark, table, format)
     rejected = Table(spark, quarantine, schemas.REJECTED_MESSAGES, ["status"], format)
     stream = open_topic(spark, topic, batch_limit).stream()
     run(layers.topic_to_bronze(stream, bronze, rejected, checkpoint), follow=not drain)
 
 
+@_command
+def compact(
+    spark: SparkSession, table: str, target_mb: int = compaction.TARGET_BYTES >> 20, format: str = "parquet"
+) -> None:
+    """Merge the small files of each date of a bronze table, while no stream writes to it."""
+    bronze = bronze_at(spark, table, format)
+    compaction.compact(bronze, target_mb << 20)
+    compaction.files_per_date(bronze).orderBy(F.desc("event_date")).show()
+
+
 @_command
 def monitor(
     spark: SparkSession,
@@ -122,7 +132,7 @@ def merge_silver(spark: SparkSession, lakehouse: str, arrivals: str, load_no: in
 def follow_silver(spark: SparkSession, lakehouse: str, drain: bool = False, format: str = "parquet") -> None:
     """Keep silver current from the files that reach bronze."""
     house = Lakehouse(spark, lakehouse, format)
-    silver.follow_bronze(house, house.bronze.stream(), follow=not drain)
+    silver.follow_bronze(house, house.bronze_by_origin.stream(), follow=not drain)
 
 
 @_command
@@ -169,7 +179,8 @@ def refresh_features(
     """Upsert the gold features that new arrivals add or alter."""
     house = Lakehouse(spark, lakehouse, format)
     rows = _arrivals_or_bronze(house, arrivals).read_checked()
-    gold.refresh_features(house, rows, F.col("arrived_at") >= midnight(since)).groupBy("change_kind").count().show()
+    changes = gold.refresh_features(house, rows.where(F.col("arrived_at") >= midnight(since)))
+    changes.groupBy("change_kind").count().show()
 
 
 @_command
@@ -239,8 +250,9 @@ def score_live(
     lakehouse: str,
     batch_limit: int | None = None,
     drain: bool = False,
+    format: str = "parquet",
 ) -> None:
-    """Score the topic as it streams and raise alerts.
+    """Score the topic as it streams, and add its alerts to gold, where the reports find them.
 
     The arrivals are the history from before the topic. If the model folder is a registry, each batch
     is scored by the version that is live at the time.
@@ -248,7 +260,15 @@ def score_live(
     versions = ModelRegistry(spark, model)
     source = versions.live if versions.live_version() else saved_model(spark, model)
     history = transactions(_arrivals(spark, arrivals).read_checked())
-    live.score(Lakehouse(spark, lakehouse), open_topic(spark, topic, batch_limit).stream(), history, source, not drain)
+    stream = open_topic(spark, topic, batch_limit).stream()
+    live.score(Lakehouse(spark, lakehouse, format), stream, history, source, not drain)
+
+
+@_command
+def check_skew(spark: SparkSession, arrivals: str, lakehouse: str) -> None:
+    """Show, for each feature, how often live scoring used another value than a batch run over the same events gives."""
+    compared = live.feature_skew(Lakehouse(spark, lakehouse), transactions(_arrivals(spark, arrivals).read_checked()))
+    compared.groupBy("feature_name").agg(F.count("*").alias("events"), F.count_if("differs").alias("differing")).show()
 
 
 @_command
@@ -284,9 +304,8 @@ def filter_resends(
 
 @_command
 def keep_dashboard(spark: SparkSession, lakehouse: str, drain: bool = False, format: str = "parquet") -> None:
-    """Keep daily totals per merchant category current from the transactions that follow-silver adds."""
-    house = Lakehouse(spark, lakehouse, format)
-    live.keep_dashboard(house, house.silver.stream(), house.merchants.read(), follow=not drain)
+    """Keep daily totals per merchant category equal to silver, as it grows or is rebuilt."""
+    live.follow_silver_dashboard(Lakehouse(spark, lakehouse, format), follow=not drain)
 
 
 @_command

@@ -32,6 +32,7 @@ OPTIONS = {
     "lakehouse": {"help": "the root folder of the bronze, silver and gold layers"},
     "format": {"help": "the tables' storage format, such as orc or delta (default: %(default)s)"},
     "table": {"help": "the folder of the bronze table"},
+    "target_mb": {"type": int, "help": "the size in MiB that a data file should have (default: %(default)s)"},
     "quarantine": {"help": "the folder of the table for rejected input"},
     "checkpoint": {"help": "the folder in which the stream records its progress"},
     "output": {"help": "a new folder for the result as Parquet; without it, the first rows are shown"},

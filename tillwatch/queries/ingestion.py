@@ -1,18 +1,26 @@
 """Queries on exports and on the raw topic."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.event_json import parse_events
-from tillwatch.jobs import end_to_end, ingestion
+from tillwatch.functions.numbers import amount_total
+from tillwatch.jobs import compaction, end_to_end, ingestion
 from tillwatch.plans import messages, quality
-from tillwatch.queries.common import REPORT_DATE, new_lakehouse, topic_stream
+from tillwatch.queries.common import REPORT_DATE, arrived_before, new_lakehouse, topic_stream
 from tillwatch.sources.exports import restore_exports
 from tillwatch.sources.inputs import Inputs
-from tillwatch.sources.scratch import intermediate_folder, scratch_folder, short_lived
+from tillwatch.sources.replay import OrderedFolder
+from tillwatch.sources.scratch import intermediate_folder, materialize, scratch_folder, short_lived
 from tillwatch.sources.topics import FolderTopic
 
+# The arrival date at which the stream into bronze is stopped for a compaction, and the batches on either side.
+MAINTENANCE_DATE = date(2026, 2, 16)
+_BATCHES_BETWEEN_COMPACTIONS = 3
+
 
 @short_lived()
 def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +55,26 @@ def ingest_topic_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.select(F.col("record_id").alias("message_id"), *schemas.EVENT.names, "event_date")
 
 
+@short_lived()
+def compact_bronze_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic into bronze in two runs, compact after each, and describe each date's rows and files."""
+    lakehouse, retained = new_lakehouse(spark), Inputs(spark, data_dir).messages.read()
+    topic = OrderedFolder(spark, intermediate_folder(spark, "topic"), schemas.MESSAGES)
+    bronze = lakehouse.bronze_by_origin
+    for is_due in (arrived_before(MAINTENANCE_DATE), ~arrived_before(MAINTENANCE_DATE)):
+        topic.append(retained.where(is_due), schemas.MESSAGE_ORDER, _BATCHES_BETWEEN_COMPACTIONS)
+        ingestion.ingest(topic.stream(), lakehouse)
+        before = materialize(compaction.files_per_date(bronze), lasting=True)
+        compaction.compact(bronze)
+    totals = bronze.read().groupBy("event_date").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("record_id").alias("messages"),
+        amount_total().alias("amount_total"),
+    )
+    after = compaction.files_per_date(bronze).toDF("event_date", "files_after", "bytes_after")
+    return totals.join(before.selectExpr("event_date", "files AS files_before"), "event_date").join(after, "event_date")
+
+
 def topic_envelope_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic partition's load, schema versions, damaged messages and wrong keys."""
     return quality.envelope_audit(Inputs(spark, data_dir).messages.read())
