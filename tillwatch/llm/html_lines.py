@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, replace
 from enum import IntEnum
 from html.parser import HTMLParser
+from itertools import accumulate
 
 
 class Standing(IntEnum):
@@ -48,8 +49,9 @@ _MAX_LINK_SHARE = 0.8
 def page_lines(html: str) -> list[tuple[str, Standing]]:
     """The text of each block in page order, with references decoded and white space reduced to single spaces.
 
-    Furniture is what is marked as such, what lies outside the article or the main part if the page marks one, and
-    lines of links. Prose inside such a part is article. Broken markup is read as far as it goes.
+    Furniture is what is marked as such, lines of links, and what lies outside the article or the main part. A page
+    that marks neither has for its main part the smallest element with a title and most of the text. Prose inside a
+    marked article is article. Broken markup is read as far as it goes.
     """
     parser = _BlockParser()
     # Browsers take a marked section for a comment, while older versions of the parser refuse one they do not know.
@@ -60,7 +62,12 @@ def page_lines(html: str) -> list[tuple[str, Standing]]:
     titles = [context for context in contexts if context.tag == "h1" and context.depth == _IN_ARTICLE]
     wrappers = min((title.hints for title in titles if not title.declared), default=0)
     innermost = max((context.depth for context in contexts if not context.is_furniture(wrappers)), default=_OUTSIDE)
-    return [(block.text, block.standing(wrappers, innermost)) for block in parser.blocks]
+    standings = [block.standing(wrappers, innermost) for block in parser.blocks]
+    main = range(len(standings)) if innermost else _titled_part(parser, standings)
+    return [
+        (block.text, standing if place in main else Standing.FURNITURE)
+        for place, (block, standing) in enumerate(zip(parser.blocks, standings))
+    ]
 
 
 @dataclass
@@ -79,6 +86,7 @@ class _Context:
     heading: bool = False
     prose: bool = False
     link: bool = False
+    first_line: int = 0
 
     def is_furniture(self, wrappers: int) -> bool:
         hinted = self.hints > (wrappers if self.depth == _IN_ARTICLE else 0)
@@ -95,16 +103,19 @@ class _Block:
         depth = self.context.depth
         if self.context.is_furniture(wrappers) or (depth < innermost and not (depth and self.context.tag == "h1")):
             return Standing.FURNITURE
-        if depth and self.context.prose:
+        if depth == _IN_ARTICLE and self.context.prose:
             return Standing.ARTICLE
         is_menu = self.link_share > _MAX_LINK_SHARE and not self.context.heading
         return Standing.FURNITURE if is_menu else Standing.UNDECIDED
 
 
 class _BlockParser(HTMLParser):
+    """Gathers the ``blocks`` of text, and in ``spans`` those of each element, inner elements first."""
+
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[_Block] = []
+        self.spans: list[range] = []
         self._open = [_Context()]
         self._open_blocks = [self._open[0]]
         self._open_tags: Counter[str] = Counter()
@@ -120,6 +131,7 @@ class _BlockParser(HTMLParser):
             self._open.append(_nested(self._open[-1], tag, {name: value or "" for name, value in attrs}))
             self._open_tags[tag] += 1
             if _breaks_line(tag):
+                self._open[-1].first_line = len(self.blocks)
                 self._open_blocks.append(self._open[-1])
 
     def handle_endtag(self, tag: str) -> None:
@@ -133,7 +145,7 @@ class _BlockParser(HTMLParser):
                     return
                 if not closed.invisible:
                     self._end_line()
-                self._open_blocks.pop()
+                self.spans.append(range(self._open_blocks.pop().first_line, len(self.blocks)))
             self._open_tags[self._open.pop().tag] -= 1
             if closed.tag == tag:
                 return
@@ -158,6 +170,18 @@ class _BlockParser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _titled_part(parsed: _BlockParser, standings: list[Standing]) -> range:
+    """The lines of the smallest element with a first-level heading and over half of the text, or else all lines."""
+    text = [block if standing != Standing.FURNITURE else None for block, standing in zip(parsed.blocks, standings)]
+    chars = list(accumulate((len(block.text) if block else 0 for block in text), initial=0))
+    titles = list(accumulate((block is not None and block.context.tag == "h1" for block in text), initial=0))
+    for span in parsed.spans:
+        has_title = len(span) > 1 and titles[span.stop] > titles[span.start]
+        if has_title and 2 * (chars[span.stop] - chars[span.start]) > chars[-1]:
+            return span
+    return range(len(standings))
+
+
 def _breaks_line(tag: str) -> bool:
     return tag not in _INLINE and tag not in _INVISIBLE
 
