@@ -27,6 +27,10 @@ Encoder = Callable[[pa.Array], pa.Array]
 # Every kind of ASCII white space between letters, digits and marks, to see whether a tokenizer merely splits at it.
 _SPACING_PROBE = " of the\tcat,\n\nit's  12\x0b3\x0c- .\r\nend "
 
+# A word of Latin-1 letters with a comma or a stop after it, and examples on which to try its simpler spelling.
+_SIMPLE_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+_SIMPLE_PROBES = ["The,", "Cat.", "ÉTÉ.", "straße,", "I", "a."]
+
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_LENGTH = 32
 
@@ -77,26 +81,29 @@ def id_array(packed: Column | str) -> Column:
 def word_by_word(encode: Callable[[list[str]], list[bytes]]) -> Encoder:
     """Speed up a function from texts to packed ids by remembering words, if it only ever splits at white space.
 
-    The memory is bounded and takes words as they come, which is the frequent ones first. A tokenizer that
-    encodes white space too is given whole texts.
+    The memory is bounded and takes words as they come, which is the frequent ones first. If the tokenizer ignores
+    case and splits off commas and stops, a word's variants share one entry. A tokenizer that encodes white space
+    too is given whole texts.
     """
     if encode([_SPACING_PROBE]) != [b"".join(encode(_SPACING_PROBE.split()))]:
         return lambda texts: pa.array(encode(texts.to_pylist()), pa.binary())
+    ignores_variants = encode(_SIMPLE_PROBES) == encode(_simplified(pa.array(_SIMPLE_PROBES)).to_pylist())
     remembered: dict[str, bytes] = {}
 
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
-        spellings = words.spellings()
+    def recall(distinct: pa.Array) -> pa.Array:
+        spellings = distinct.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(remembered.get, spellings))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
         for place, ids in zip(missing, encode([spellings[place] for place in missing])):
             encoded[place] = ids
             if len(remembered) < _REMEMBERED_WORDS and len(spellings[place]) <= _REMEMBERED_LENGTH:
                 remembered[spellings[place]] = ids
-        ids, word_offsets = flat_ids(pa.array(encoded, pa.binary()).take(words.codes))
-        return packed_runs(ids, word_offsets[words.offsets])
+        return pa.array(encoded, pa.binary())
+
+    def recall_simplified(distinct: pa.Array) -> pa.Array:
+        return _from_distinct_words(_simplified(distinct), recall)
 
-    return encode_texts
+    return lambda texts: _from_distinct_words(texts, recall_simplified if ignores_variants else recall)
 
 
 def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[], Encoder]:
@@ -120,3 +127,15 @@ def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> C
         )
 
     return per_worker(spark, build)
+
+
+def _from_distinct_words(texts: pa.Array, encode_distinct: Encoder) -> pa.Array:
+    words = Words.of(texts)
+    ids, word_offsets = flat_ids(encode_distinct(words.distinct).take(words.codes))
+    return packed_runs(ids, word_offsets[words.offsets])
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Simple words with A to Z in lower case and their mark set apart, and all others as they are."""
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ".", " ."), ",", " ,")
+    return pc.if_else(pc.match_substring_regex(words, _SIMPLE_WORD), apart, words)
