@@ -24,6 +24,7 @@ from tillwatch.llm.batches import ROW_BYTES, bounded_runs
 from tillwatch.llm.frames import texts_of
 from tillwatch.llm.tokenizing import document_encoder, flat_ids, packed_runs
 from tillwatch.llm.words import offsets_of
+from tillwatch.session import shuffle_partitions
 
 SHARD_BYTES = 8 << 20
 
@@ -44,7 +45,8 @@ class Tiers:
     def __post_init__(self) -> None:
         if not self.windows or self.windows[0] < 1 or list(self.windows) != sorted(set(self.windows)):
             raise ValueError("Window sizes must be positive and rising.")
-        if min(self.replicas, self.step_tokens) < 1 or any(self.step_tokens % (w * self.replicas) for w in self.windows):
+        rounds = [window * self.replicas for window in self.windows]
+        if min(self.replicas, self.step_tokens) < 1 or any(self.step_tokens % tokens for tokens in rounds):
             raise ValueError("A step must give each replica a whole number of windows of every size.")
 
 
@@ -80,9 +82,12 @@ def pack_documents(
             for part in parts:
                 yield from _pieces(part["doc_id"], encoder()(part["text"]), tiers, sequence_ids, step_ids)
 
-    dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(math.ceil(size / shard_bytes))))
+    shards = math.ceil(size / shard_bytes)
+    numbered = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)).cast("int"))
+    # Hashing the shard numbers would give some tasks several times their share.
+    dealt = numbered.repartitionById(min(shards, shuffle_partitions(docs.sparkSession)), "shard")
     schema = f"doc_id long, {', '.join(f'{name} long' for name in _NUMBERS)}, token_ids binary"
-    return dealt.repartition("shard").sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack_shards, schema)
+    return dealt.sortWithinPartitions("shard", "doc_id", "text").mapInArrow(pack_shards, schema)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -119,7 +124,9 @@ def fill_windows(lengths: Sequence[int], windows: Sequence[int]) -> dict[int, li
     return packed
 
 
-def balanced_steps(sequences: list[list[Piece]], per_step: int, replicas: int) -> Iterator[list[tuple[int, list[Piece]]]]:
+def balanced_steps(
+    sequences: list[list[Piece]], per_step: int, replicas: int
+) -> Iterator[list[tuple[int, list[Piece]]]]:
     """Group sequences of similar attention cost into steps, and deal each step back and forth to its replicas."""
     by_cost = sorted(sequences, key=lambda pieces: -sum(piece.length**2 for piece in pieces))
     turns = [*range(replicas), *reversed(range(replicas))]
