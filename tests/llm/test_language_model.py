@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose, tuples, words_of
-from tillwatch.llm.exchange import log_likelihood, move_gains
+from tillwatch.llm.exchange import TALLY_SCHEMA, log_likelihood, move_gains, neighbours_of, tally_bigrams
 from tillwatch.llm.language_model import ClassModel, Recipe, fit_language_model, score_texts
 from tillwatch.llm.words import Words
 
@@ -68,8 +68,19 @@ def test_clustering_finds_the_parts_of_speech_and_word_order_matters(spark):
 
     unseen = sentences(1_000)
     scored = score_texts(documents(spark, [(1, " ".join(unseen)), (2, " ".join(reversed(unseen)))]), model)
-    (_, base, score, perplexity), (_, _, reversed_score, _) = tuples(scored, "doc_id", "base_score", "score", "perplexity")
-    assert reversed_score < base < score and perplexity == pytest.approx(10 ** (-score / 31))
+    forwards, backwards = scored.orderBy("doc_id").collect()
+    assert backwards.score < forwards.base_score < forwards.score
+    assert forwards.perplexity == pytest.approx(10 ** (-forwards.score / 31))
+
+
+def test_bigrams_of_many_tasks_add_up_through_a_tree_of_merges(spark):
+    units, draw = 300, np.random.default_rng(1)
+    streams = [np.append(draw.integers(1, units, 500), 0) for _ in range(5)]
+    tallies = pa.Table.from_batches([batch for stream in streams for batch in tally_bigrams([stream], units)])
+    merged = neighbours_of(spark.createDataFrame(tallies, TALLY_SCHEMA).repartition(5), units, fan_in=2)
+    pairs = [pair for stream in streams for pair in zip(np.roll(stream, 1).tolist(), stream.tolist())]
+    found = {(row.unit, other): count for row in merged.collect() for other, count in zip(row.neighbours, row.counts)}
+    assert found == Counter(pairs) + Counter((second, units + first) for first, second in pairs)
 
 
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
@@ -82,7 +93,8 @@ def test_the_gain_of_a_move_is_the_change_in_likelihood():
         return np.bincount(4 * classes[before] + classes[stream], minlength=16).reshape(4, 4).astype(float)
 
     after, ahead = (
-        np.bincount(assignment[other[(own == 0) & (other != 0)]], minlength=4) for own, other in [(before, stream), (stream, before)]
+        np.bincount(assignment[other[(own == 0) & (other != 0)]], minlength=4)
+        for own, other in [(before, stream), (stream, before)]
     )
     gains = move_gains(bigrams_with(2), 2, after, ahead, ((stream == 0) & (before == 0)).sum())
     likelihoods = np.array([log_likelihood(bigrams_with(own_class)) for own_class in range(4)])

@@ -5,6 +5,7 @@ or a group of rare words. Their bigram counts stay in a Spark table. In each rou
 the class that would raise the likelihood most, and only those moves and the class bigrams are collected.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -35,8 +36,9 @@ def tally_bigrams(streams: Iterable[np.ndarray], units: int) -> Iterator[pa.Reco
 
     def cells_of(stream: np.ndarray) -> Tally:
         before = np.roll(stream, 1)
-        cells = np.concatenate([_slot(before, units) * 2 * units + stream, (_slot(stream, units) * 2 + 1) * units + before])
-        return np.unique(cells, return_counts=True)
+        followers = _slot(before, units) * 2 * units + stream
+        predecessors = _slot(stream, units) * 2 * units + units + before
+        return np.unique(np.concatenate([followers, predecessors]), return_counts=True)
 
     for portion in _portions(map(cells_of, streams)):
         cells, counts = _merged(portion)
@@ -45,23 +47,30 @@ def tally_bigrams(streams: Iterable[np.ndarray], units: int) -> Iterator[pa.Reco
         yield pa.record_batch({"block": blocks, "cells": as_lists(cells, offsets), "counts": as_lists(counts, offsets)})
 
 
-def neighbours_of(tallies: DataFrame, units: int) -> DataFrame:
-    """Store ``(unit, neighbours, counts)``. Whatever the corpus, no row has more than ``2 * units`` neighbours."""
+def neighbours_of(tallies: DataFrame, units: int, fan_in: int = 64) -> DataFrame:
+    """Store ``(unit, neighbours, counts)``. Whatever the corpus, no row has more than ``2 * units`` neighbours.
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: list[Tally] = []
-        parts = ((batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()) for batch in batches)
-        for portion in _portions(parts):
-            total = [_merged(total + portion)]
-        ((cells, counts),) = total
+    The tallies are merged in a tree, so that no task reads those of more than ``fan_in`` others.
+    """
+
+    def merge_some(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, counts = (as_lists(values, [0, len(values)]) for values in _total(batches))
+        yield pa.record_batch({"block": [key[0].as_py()], "cells": cells, "counts": counts, "source": [key[1].as_py()]})
+
+    def merge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells, counts = _total(batches)
         slots, sizes = np.unique(cells // (2 * units), return_counts=True)
         block, place = np.divmod(slots, _block_size(units))
         neighbours, offsets = (cells % (2 * units)).astype(np.int32), offsets_of(sizes)
         columns = [place * _BLOCKS + block, as_lists(neighbours, offsets), as_lists(counts, offsets)]
         yield pa.record_batch(columns, ["unit", "neighbours", "counts"])
 
-    merged = tallies.groupBy("block").applyInArrow(merge, "unit long, neighbours array<int>, counts array<long>")
-    return materialize(merged)
+    sources, tallies = tallies.rdd.getNumPartitions(), tallies.withColumn("source", F.spark_partition_id())
+    while sources > fan_in:
+        groups = tallies.withColumn("source", F.floor(F.col("source") / fan_in)).groupBy("block", "source")
+        sources, tallies = math.ceil(sources / fan_in), groups.applyInArrow(merge_some, f"{TALLY_SCHEMA}, source long")
+    by_block = tallies.groupBy("block")
+    return materialize(by_block.applyInArrow(merge_all, "unit long, neighbours array<int>, counts array<long>"))
 
 
 def cluster(neighbours: DataFrame, units: int, classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
@@ -148,7 +157,7 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 
 
 def _block_size(units: int) -> int:
-    return -(-units // _BLOCKS)
+    return math.ceil(units / _BLOCKS)
 
 
 def _slot(unit: np.ndarray, units: int) -> np.ndarray:
@@ -167,6 +176,15 @@ def _portions(tallies: Iterable[Tally]) -> Iterator[list[Tally]]:
         yield portion
 
 
+def _total(batches: Iterable[pa.RecordBatch]) -> Tally:
+    """The sum of one or more rows of tallies, of which only a portion is held at a time."""
+    total: list[Tally] = []
+    parts = ((batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()) for batch in batches)
+    for portion in _portions(parts):
+        total = [_merged(total + portion)]
+    return total[0]
+
+
 def _merged(tallies: list[Tally]) -> Tally:
     cells, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(cells, kind="stable")
