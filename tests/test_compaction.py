@@ -43,6 +43,14 @@ def test_only_dates_with_small_files_are_rewritten(bronze):
     assert_same_rows(bronze.read(), rows)
 
 
+def test_a_stream_that_follows_bronze_stores_nothing_twice(spark, lakehouse, bronze):
+    silver.load_bronze(lakehouse, frame(spark, [arrival(4, amount=-1)]))
+    for _ in range(2):
+        silver.follow_bronze(lakehouse, bronze.stream())
+        assert (lakehouse.silver.read().count(), lakehouse.negative_amounts.read().count()) == (4, 1)
+        compact(bronze)
+
+
 def test_a_faulty_copy_replaces_nothing(bronze, monkeypatch):
     files, write = set(bronze.read().inputFiles()), Table.overwrite_partitions_as_dealt
     monkeypatch.setattr(Table, write.__name__, lambda table, rows: write(table, rows.withColumn("mcc", F.lit(0))))

@@ -130,9 +130,9 @@ def merge_silver(spark: SparkSession, lakehouse: str, arrivals: str, load_no: in
 
 @_command
 def follow_silver(spark: SparkSession, lakehouse: str, drain: bool = False, format: str = "parquet") -> None:
-    """Keep silver current from the files that reach bronze."""
+    """Keep silver current from the files that reach bronze. Compacting bronze adds and loses nothing."""
     house = Lakehouse(spark, lakehouse, format)
-    silver.follow_bronze(house, house.bronze_by_origin.stream(), follow=not drain)
+    silver.follow_bronze(house, house.bronze_by_origin.stream(ignoreMissingFiles=True), follow=not drain)
 
 
 @_command
@@ -272,10 +272,11 @@ def check_skew(spark: SparkSession, arrivals: str, lakehouse: str) -> None:
 
 
 @_command
-def watch_travel(spark: SparkSession, lakehouse: str, drain: bool = False, format: str = "parquet") -> None:
-    """Raise impossible-travel alerts for the events that reach bronze."""
-    house = Lakehouse(spark, lakehouse, format)
-    live.watch_travel(house, house.bronze.stream(), follow=not drain)
+def watch_travel(
+    spark: SparkSession, topic: str, lakehouse: str, batch_limit: int | None = None, drain: bool = False
+) -> None:
+    """Raise impossible-travel alerts for the topic's events as they arrive."""
+    live.watch_travel(Lakehouse(spark, lakehouse), _topic_events(spark, topic, batch_limit), follow=not drain)
 
 
 @_command

@@ -52,11 +52,15 @@ def bronze_to_silver(arrivals: DataFrame, table: Table, quarantine: BatchTable,
     record of what has been seen, which also makes a repeated batch insert nothing.
     """
 
+    def set_aside(negative: DataFrame, batch_id: int) -> None:
+        earlier = quarantine.earlier_near(negative, batch_id)
+        quarantine.put(without_keys_of(negative, earlier, ["txn_id", *schemas.ARRIVAL_ORDER]), batch_id)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         in_parallel(
             table.spark,
             lambda: table.insert_new(silver.transactions(batch), ["txn_id"]),
-            lambda: quarantine.put(batch.where(~silver.is_valid()), batch_id),
+            lambda: set_aside(batch.where(~silver.is_valid()), batch_id),
         )
 
     return each_batch(arrivals, checkpoint, handle)
