@@ -27,10 +27,10 @@ def encoders(name: str) -> tuple[Encoder, Tokenizer]:
 @pytest.mark.parametrize("name", FILES)
 def test_ids_and_decoded_texts_equal_the_librarys(odd_docs, name):
     path, (_, library) = tokenizer_file(name), encoders(name)
-    decoded = bpe.decode(bpe.encode(odd_docs, path), path).withColumn("ids", id_array("token_ids"))
     ids = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in ODD_ROWS]
     expected = [(doc_id, found, library.decode(found, skip_special_tokens=False)) for doc_id, found in ids]
-    assert tuples(decoded, "doc_id", "ids", "text") == in_order(expected)
+    for decoded in (bpe.decode(bpe.encode(odd_docs, path), path), bpe.round_trip(odd_docs, path)):
+        assert tuples(decoded.withColumn("ids", id_array("token_ids")), "doc_id", "ids", "text") == in_order(expected)
 
 
 @pytest.mark.parametrize("name", FILES)

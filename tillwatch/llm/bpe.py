@@ -14,13 +14,13 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillwatch.llm.batches import column_function, per_worker
+from tillwatch.llm.batches import column_function, per_worker, record
 from tillwatch.llm.frames import texts_of
-from tillwatch.llm.tokenizing import flat_ids, pack, word_by_word
+from tillwatch.llm.tokenizing import Encoder, flat_ids, pack, word_by_word
 from tillwatch.llm.words import as_lists, offsets_of, run_sums
 
 # Options of a tokenizer file that would change the ids and that are not implemented here.
@@ -38,9 +38,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     gets its id. A null or empty text has no ids, and no text is truncated. Rows are encoded one by one without a
     shuffle, so null and repeated ids pass through.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _require_supported(json.loads(definition))
-    encoder = per_worker(docs.sparkSession, lambda: word_by_word(FragmentEncoder(definition).encode))
+    encoder = _shared_encoder(docs.sparkSession, tokenizer_path)
     ids = column_function(lambda texts: encoder()(texts), "binary")
     return texts_of(docs).select("doc_id", ids("text").alias("token_ids"))
 
@@ -51,12 +49,24 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens are spelled out, ids outside the vocabulary are skipped, and null gives the empty text. If
     the file names no decoder, the tokens are joined by spaces, as in the ``tokenizers`` library.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    decoder = per_worker(encoded.sparkSession, lambda: _decoder(definition))
+    decoder = _shared_decoder(encoded.sparkSession, tokenizer_path)
     text = column_function(lambda packed: decoder()(packed), "string")
     return encoded.withColumn("text", text(F.coalesce("token_ids", F.lit(b""))))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`, with one Python worker for each task instead of two."""
+    encoder = _shared_encoder(docs.sparkSession, tokenizer_path)
+    decoder = _shared_decoder(docs.sparkSession, tokenizer_path)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder()(texts)
+        return record(token_ids=ids, text=decoder()(ids))
+
+    both = column_function(there_and_back, "token_ids binary, text string")
+    return texts_of(docs).select("doc_id", both("text").alias("both")).select("doc_id", "both.*")
+
+
 class FragmentEncoder:
     """The merges of a tokenizer file. Normalising and splitting into pieces are left to the steps that it names."""
 
@@ -125,6 +135,17 @@ class FragmentEncoder:
         return pack([token for token in tokens if token is not None])
 
 
+def _shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    _require_supported(json.loads(definition))
+    return per_worker(spark, lambda: word_by_word(FragmentEncoder(definition).encode))
+
+
+def _shared_decoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Callable[[pa.Array], pa.Array]]:
+    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    return per_worker(spark, lambda: _decoder(definition))
+
+
 def _decoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer = Tokenizer.from_str(definition)
     spellings = pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1)), pa.string())

@@ -50,8 +50,7 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document and decode it again, and give the number of ids and the digests of both results."""
-    tokenizer = tokenizer_file(TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), tokenizer), tokenizer)
+    decoded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(TOKENIZER))
     return decoded.select(
         "doc_id",
         token_count("token_ids").alias("n_tokens"),
