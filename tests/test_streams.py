@@ -152,7 +152,8 @@ def drain(writer):
     ("transform", "rows_for_one_event"),
     [(layers.without_resends, 1), (customer_windows.live_windows, 5), (customer_windows.events_with_windows, 6)],
 )
-def test_state_behind_the_watermark_is_released(spark, tmp_path, transform, rows_for_one_event):
+def test_state_behind_the_watermark_is_released(spark, tmp_path, configure, transform, rows_for_one_event):
+    configure("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
     feed = Feed(spark, tmp_path / "feed").add([arrival(hour, event_time=at(hours=hour)) for hour in range(50)])
     writer = transform(feed.stream()).writeStream.format("noop").option("checkpointLocation", str(tmp_path / "state"))
     assert sum(operator.numRowsTotal for operator in drain(writer)[-1]) == rows_for_one_event

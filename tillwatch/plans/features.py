@@ -23,7 +23,7 @@ from tillwatch import schemas
 from tillwatch.functions.clock import utc_hour
 from tillwatch.functions.geo import distance_km, sighting, speed_kmh
 from tillwatch.functions.numbers import Moments, amount_cents, rounded_ratio, squared_cents
-from tillwatch.operators.keyed import lookup, with_keys_of, without_keys_of
+from tillwatch.operators.keyed import lookup, without_keys_of
 from tillwatch.operators.timeline import Aggregate, Measure, Timeline, older, overall, up_to_now
 from tillwatch.sources.scratch import materialize
 
@@ -73,14 +73,12 @@ def changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """
     source_names, as_struct = schemas.FEATURE_SOURCES.names, F.struct(*NAMES)
     earlier = stored.select(*source_names, as_struct.alias("old"))
-    everything = earlier.unionByName(without_keys_of(arrived, stored, ["txn_id"]), allowMissingColumns=True)
-    active = of_customers(materialize(with_keys_of(everything, arrived, "customer_id")))
-    idle = lookup(earlier, arrived.select("customer_id").distinct(), "customer_id", "left_anti")
-    candidates = active.unionByName(idle.select("*", "old.*").drop("merchant_fraud_rate"))
-    rates = _merchant_rates(with_keys_of(everything, arrived, "merchant_id"))
+    unseen = materialize(without_keys_of(arrived, stored, ["txn_id"]))
+    everything, customers = earlier.unionByName(unseen, allowMissingColumns=True), arrived.select("customer_id")
+    active = of_customers(everything.join(customers, "customer_id", "left_semi"))
+    idle = earlier.join(customers, "customer_id", "left_anti").select("*", "old.*").drop("merchant_fraud_rate")
     return (
-        lookup(candidates, rates, "merchant_id")
-        .withColumn("merchant_fraud_rate", F.coalesce("merchant_fraud_rate", "old.merchant_fraud_rate"))
+        lookup(active.unionByName(idle), _merchant_rates(everything), "merchant_id")
         .where(~as_struct.eqNullSafe(F.col("old")))
         .select(*source_names, *NAMES, F.when(F.isnull("old"), "inserted").otherwise("updated").alias("change_kind"))
     )

@@ -26,6 +26,8 @@ SETTINGS = {
     # The state of a stream may outgrow the heap. With a change log, a batch uploads only what it altered.
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # What a session needs, from its start, for tables in each format that is not built into Spark.
