@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch import schemas
-from tillwatch.operators.keyed import drop_nearby_copies
+from tillwatch.operators.keyed import drop_nearby_copies, without_keys_of
 from tillwatch.plans import dashboards, messages, silver
 from tillwatch.plans.windows import watermarked
 from tillwatch.session import in_parallel
