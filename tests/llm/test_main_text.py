@@ -90,7 +90,7 @@ def test_odd_pages_have_defined_results(spark):
         ("<article><p>Text</article><section class=comments><article><p>Reply</article></section>", ["Text"]),
         ("<form><p>Search<article><h1>Title</h1><p>Text<div class=ad>Buy</div></article></form>", ["Title", "Text"]),
         ("<div class='page-with-sidebar tag-social'><p>Text</p><div id=sidebar>More</div></div>", ["Text"]),
-        ("<div>Today</div><div><h1>Title</h1><p>The long story</div><div><p>Ann: nice</div>", ["Title", "The long story"]),
+        ("<p>Today<div><h1>Title</h1><p>The long story</div><div><p>Ann: nice</div>", ["Title", "The long story"]),
         ("<div><h1>Title</h1><p>Lead</div><div><p>The rest of it</div>", ["Title", "Lead", "The rest of it"]),
     ],
 )
