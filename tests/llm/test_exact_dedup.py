@@ -18,6 +18,10 @@ def colliding_hash(content):
     return F.octet_length(content) % 2
 
 
+def sometimes_colliding_hash(content):
+    return F.octet_length(content)
+
+
 def groups() -> dict[str, list[tuple]]:
     """The rows with each content, the one that stays first."""
     found = defaultdict(list)
@@ -26,7 +30,9 @@ def groups() -> dict[str, list[tuple]]:
     return found
 
 
-@pytest.mark.parametrize(("content_hash", "broadcast_rows"), [(md5_bytes, 100), (colliding_hash, 0)])
+@pytest.mark.parametrize(
+    ("content_hash", "broadcast_rows"), [(md5_bytes, 100), (colliding_hash, 0), (sometimes_colliding_hash, 100)]
+)
 def test_every_row_is_marked_even_if_hashes_collide(spark, configure, content_hash, broadcast_rows):
     configure(BROADCAST_ROWS, broadcast_rows)
     marked = mark_duplicates(documents(spark, ROWS), content_hash)
@@ -51,5 +57,9 @@ def test_no_python_runs_in_tasks(odd_docs):
         assert not any(node in plan for node in ("Python", "Pandas", "Arrow"))
 
 
+def test_without_a_collision_rows_meet_their_groups_by_hash_alone(odd_docs):
+    assert "content" not in final_plan(mark_duplicates(odd_docs))
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert mark_duplicates(no_docs).collect() == drop_duplicates(no_docs).collect() == []

@@ -6,7 +6,7 @@ Of rows that tie in both, exactly one stays.
 
 A first pass groups 128-bit hashes, so that no text is shuffled. Only the rows that share their hash are read
 again and grouped by their very bytes, which rules out collisions. Both groupings combine within each task
-first, so a text that makes up a third of the corpus crosses the network once per task.
+first, so a text that makes up a third of the corpus enters that comparison once per task.
 """
 
 from collections.abc import Callable
@@ -35,29 +35,18 @@ def mark_duplicates(docs: DataFrame, content_hash: ContentHash = md5_bytes) -> D
     ``keep_id`` is the id of the row that stays, and the digest is that of the text without white space.
     """
     rows = _described(docs, content_hash)
-    digest = F.sha2("content", 256).alias("text_sha256")
-    hashes = materialize(rows.select("id_key", "doc_id", "hash", digest))
-    suspects = _suspects(hashes)
-    unique = hashes.join(suspects, "id_key", "left_anti").select(
-        "doc_id",
-        F.col("doc_id").alias("keep_id"),
-        F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"),
-        "text_sha256",
-    )
-
     # The serial number tells repeated rows apart. It is stored, so every reader and every retry sees the same one.
     claim = F.col("claim").withField("serial", F.monotonically_increasing_id()).alias("claim")
-    shared = materialize(rows.join(suspects, "id_key", "left_semi").select("hash", "content", claim))
-    groups = shared.groupBy("hash", "content").agg(F.min("claim").alias("best"), F.count("*").alias("group_size"))
-    compared = lookup(shared, groups, ["hash", "content"], "inner").select(
-        "claim.doc_id",
-        F.col("best.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("claim.serial") == F.col("best.serial")).alias("kept"),
-        digest,
-    )
-    return unique.unionByName(compared)
+    digest = F.sha2("content", 256).alias("text_sha256")
+    hashes = materialize(rows.select("id_key", "hash", claim, digest))
+
+    contents = rows.join(_suspects(hashes), "id_key", "left_semi").select("hash", "content").distinct()
+    collisions = materialize(_repeated_hashes(contents))
+    if collisions.isEmpty():
+        return _marked(hashes, ["hash"])
+    colliding = materialize(rows.join(collisions, "hash", "left_semi").select("hash", "content", claim, digest))
+    proven = hashes.join(collisions, "hash", "left_anti")
+    return _marked(proven, ["hash"]).unionByName(_marked(colliding, ["hash", "content"]))
 
 
 def drop_duplicates(docs: DataFrame, content_hash: ContentHash = md5_bytes) -> DataFrame:
@@ -83,7 +72,24 @@ def _described(docs: DataFrame, content_hash: ContentHash) -> DataFrame:
     ).withColumn("hash", content_hash(F.col("content")))
 
 
+def _marked(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The result of :func:`mark_duplicates` for stored rows whose texts are equal exactly if their keys are."""
+    groups = rows.groupBy(*key).agg(F.min("claim").alias("best"), F.count("*").alias("group_size"))
+    best = F.coalesce("best", "claim")
+    return lookup(rows, groups.where("group_size > 1"), key).select(
+        "claim.doc_id",
+        best["doc_id"].alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (F.col("claim.serial") == best["serial"]).alias("kept"),
+        "text_sha256",
+    )
+
+
 def _suspects(hashes: DataFrame) -> DataFrame:
     """The id keys of the rows that share their hash. Another row with such a key is merely compared in vain."""
-    repeated = hashes.groupBy("hash").count().where("count > 1").select("hash")
-    return broadcast_if_small(materialize(lookup(hashes, repeated, "hash", "left_semi").select("id_key").distinct()))
+    sharing = lookup(hashes, _repeated_hashes(hashes), "hash", "left_semi")
+    return broadcast_if_small(materialize(sharing.select("id_key").distinct()))
+
+
+def _repeated_hashes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hash").count().where("count > 1").select("hash")
