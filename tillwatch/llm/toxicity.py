@@ -7,7 +7,7 @@ in them. The sum of weights is divided by the text's length, and a logistic curv
 A lexicon can be written by hand or learned from labelled documents.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import ahocorasick
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.llm.batches import column_function, per_worker, slices
 from tillwatch.llm.fitting import log_loss, minimize, sigmoid
@@ -23,6 +24,7 @@ from tillwatch.llm.folding import fold, fold_phrases
 from tillwatch.llm.frames import whole_text
 from tillwatch.llm.words import Words, hash_buckets, string_hashes
 from tillwatch.sources.scratch import materialize, short_lived
+from tillwatch.sources.tables import small_frame
 
 THRESHOLD = 0.7
 
@@ -55,6 +57,9 @@ _MIN_WEIGHT = 0.4
 _WORD_SIGNIFICANCE = 9.0
 _STEM_SIGNIFICANCE = 12.0
 
+# A word is excepted from a stem once it has been harmless in this many contexts.
+_HARMLESS_CONTEXTS = 3
+
 _CONTEXT_BITS = 64
 
 
@@ -129,17 +134,20 @@ def learn_lexicon(examples: DataFrame, known: Lexicon = Lexicon({}), max_terms:
     """Add to a lexicon the words and stems that mark the toxic rows of ``(text, label)``, and fit its curve.
 
     All examples count. A term's weight is how far its uses lean to the toxic side, from 0 for an ordinary word
-    to 1. ``max_terms`` bounds what is broadcast; the most significant terms come first. Without examples of both
-    kinds nothing is added.
+    to 1. A harmless word that begins with a toxic stem becomes an exception. ``max_terms`` bounds the terms and
+    the exceptions that are broadcast; the best attested come first. Without examples of both kinds nothing is added.
     """
     examples = materialize(examples.select(whole_text().alias("text"), "label"))
     evidence = materialize(_word_evidence(examples))
     toxic, clean = evidence.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
         return known
-    terms = _telling_terms(evidence, toxic / (toxic + clean)).orderBy(F.desc("significance"), "term").limit(max_terms)
+    toxic_share = toxic / (toxic + clean)
+    terms = _telling_terms(evidence, toxic_share).orderBy(F.desc("significance"), "term").limit(max_terms)
     learned = {row.term: round(row.weight, 4) for row in terms.collect()}
-    return _calibrated(replace(known, terms=learned | dict(known.terms)), examples)
+    harmless = _harmless_words(evidence, toxic_share, learned).orderBy(F.desc("clean"), "term").limit(max_terms)
+    exceptions = (*known.exceptions, *(row.term for row in harmless.collect() if row.term not in known.terms))
+    return _calibrated(replace(known, terms=learned | dict(known.terms), exceptions=exceptions), examples)
 
 
 def _word_evidence(examples: DataFrame) -> DataFrame:
@@ -183,21 +191,39 @@ def _telling_terms(evidence: DataFrame, toxic_share: float) -> DataFrame:
         return (F.col("weight") >= _MIN_WEIGHT) & (F.col("significance") >= significance)
 
     judged = {
-        "weight": ((toxic + toxic_share) / (toxic + clean + 1) - toxic_share) / (1 - toxic_share),
+        "weight": _weight(toxic_share),
         "significance": surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share),
     }
     words = evidence.withColumns(judged)
-    beginnings = [F.when(F.length("term") >= size, F.left("term", F.lit(size))) for size in _STEM_LENGTHS]
     stems = (
         words.where(~telling(_WORD_SIGNIFICANCE))
-        .select(F.explode(F.array_compact(F.array(*beginnings))).alias("stem"), toxic, clean)
-        .groupBy(F.concat("stem", F.lit("*")).alias("term"))
+        .select(F.explode(_stems()).alias("term"), toxic, clean)
+        .groupBy("term")
         .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
         .withColumns(judged)
     )
     return words.where(telling(_WORD_SIGNIFICANCE)).unionByName(stems.where(telling(_STEM_SIGNIFICANCE)))
 
 
+def _harmless_words(evidence: DataFrame, toxic_share: float, terms: Iterable[str]) -> DataFrame:
+    """The words that a stem among ``terms`` would match, although they do not lean to the toxic side themselves."""
+    harmless = evidence.where((F.col("clean") >= _HARMLESS_CONTEXTS) & (_weight(toxic_share) < _MIN_WEIGHT))
+    listed = small_frame(evidence.sparkSession, zip(terms), StructType.fromDDL("stem string"))
+    matched = harmless.withColumn("stem", F.explode(_stems())).join(F.broadcast(listed), "stem", "left_semi")
+    return matched.select("term", "clean").distinct()
+
+
+def _weight(toxic_share: float) -> Column:
+    toxic, clean = F.col("toxic"), F.col("clean")
+    return ((toxic + toxic_share) / (toxic + clean + 1) - toxic_share) / (1 - toxic_share)
+
+
+def _stems() -> Column:
+    """The stems that may be learned from a row's word."""
+    beginnings = [F.when(F.length("term") >= size, F.left("term", F.lit(size))) for size in _STEM_LENGTHS]
+    return F.array_compact(F.array(*(F.concat(beginning, F.lit("*")) for beginning in beginnings)))
+
+
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
     """Fit the curve to a histogram of all examples. Both kinds weigh the same, and the given curve is the prior."""
     root = F.round(F.least(F.sqrt(lexicon.density(examples.sparkSession)), F.lit(1.0)), 3)
