@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.sampling import uniform_draw
+from tillwatch.operators.keyed import with_keys_of
+from tillwatch.sources.scratch import materialize
 
 # Rows of a few fixed-width columns take some tens of megabytes at this count.
 BROADCAST_ROWS = "spark.tillwatch.broadcastRows"
@@ -29,13 +31,19 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= most else keys
 
 
-def labelled(docs: DataFrame, labels: DataFrame, column: str) -> DataFrame:
-    """``(doc_id, text, label)`` for the documents that have a 0 or 1 in a column of ``labels``; true stands for 1."""
+def labelled(docs: DataFrame, labels: DataFrame, column: str, max_labels: int) -> DataFrame:
+    """``(doc_id, text, label)`` for the documents that have a 0 or 1 in a column of ``labels``; true stands for 1.
+
+    Of more than ``max_labels`` such labels a :func:`training_sample` is used. It is drawn from the ids alone and
+    broadcast, so no text is shuffled.
+    """
+    texts = texts_of(docs)
     known = labels.where(F.col(column).isNotNull()).select("doc_id", F.col(column).cast("boolean").alias("label"))
-    return texts_of(docs).join(broadcast_if_small(known), "doc_id")
+    usable = materialize(with_keys_of(known, texts, "doc_id"))
+    return texts.join(F.broadcast(training_sample(usable, max_labels)), "doc_id")
 
 
-def training_sample(texts: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` rows, drawn by a hash of id and text, so that neither layout nor retries change them."""
-    drawn = texts.withColumn("draw", uniform_draw(F.struct("doc_id", "text"), "training sample"))
-    return drawn.where(F.col("draw") < size / max(1, texts.count())).orderBy("draw").limit(size).drop("draw")
+def training_sample(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows, drawn by a hash of their values, so that neither layout nor retries change them."""
+    drawn = rows.withColumn("draw", uniform_draw(F.struct(*rows.columns), "training sample"))
+    return drawn.where(F.col("draw") < size / max(1, rows.count())).orderBy("draw").limit(size).drop("draw")

@@ -97,7 +97,8 @@ def line_examples(
     least = max(3, common_share * texts.count())
     common = texts.select(line_hashes).groupBy("line").count().where(F.col("count") >= least)
 
-    sample = training_sample(labelled(docs, labels, "quality"), sample_size)
+    # Many rows may share a drawn id, so the rows are bounded as well as the labels.
+    sample = training_sample(labelled(docs, labels, "quality", sample_size), sample_size)
     sample = materialize(sample.groupBy(F.xxhash64("text").alias("key"), "text").agg(F.bool_and("label").alias("good")))
     found = lookup(sample.select("key", line_hashes), common, "line", "left_semi")
     stock = found.groupBy("key").agg(F.collect_set("line").alias("stock"))

@@ -78,10 +78,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", in_fold(*TOXICITY_FOLD).alias("held_out"), "score", "predicted")
 
 
-def learned_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
-    """The toxicity lexicon of the folder's labelled documents outside the held-out fold."""
+def learned_lexicon(spark: SparkSession, data_dir: str, sample_size: int = toxicity.SAMPLE_SIZE) -> toxicity.Lexicon:
+    """The toxicity lexicon of the folder's labels outside the held-out fold, or of ``sample_size`` if it has more."""
     labels = read_table(spark, data_dir, "labels").where(~in_fold(*TOXICITY_FOLD))
-    return toxicity.learn_lexicon(labelled(read_table(spark, data_dir, "documents"), labels, "toxic"))
+    return toxicity.learn_lexicon(labelled(read_table(spark, data_dir, "documents"), labels, "toxic", sample_size))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ from tillwatch.sources.scratch import materialize, short_lived
 from tillwatch.sources.tables import small_frame
 
 THRESHOLD = 0.7
+SAMPLE_SIZE = 500_000
 
 # Everyday English phrases in which a word of abuse is harmless.
 EXCEPTION_PHRASES = (
