@@ -17,7 +17,7 @@ _LOOK_ALIKES = {
     "e": "еЕεΕ",
     "g": "ɡ",
     "h": "һНнΗ",
-    "i": "іІιΙı",
+    "i": "іІιΙıİ",
     "j": "јЈ",
     "k": "кКκΚ",
     "l": "ӏ",
@@ -39,12 +39,17 @@ _LOOK_ALIKES = {
 # The soft hyphen, the zero-width space and joiners, the word joiner and the byte-order mark.
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
-# Digits and signs, and below each the letter that it stands in for.
-_STAND_INS = "01345789@$!"
-_STOOD_FOR = "oieastbgasi"
+# Combining marks. Those that make an accented letter are composed first, which leaves strokes and piled-up ones.
+_LOOSE_MARKS = range(0x300, 0x370)
+
+# Digits and signs, and below each the letter that it stands in for. The capital is an i that may also be an l.
+_STAND_INS = "0123456789@$!"
+_STOOD_FOR = "oIzeasgtbgasi"
+_I_OR_L = "I"
 
 _TO_LATIN = str.maketrans(
-    {shape: letter for letter, shapes in _LOOK_ALIKES.items() for shape in shapes} | dict.fromkeys(_INVISIBLE)
+    {shape: letter for letter, shapes in _LOOK_ALIKES.items() for shape in shapes}
+    | dict.fromkeys([*_INVISIBLE, *_LOOSE_MARKS])
 )
 _TO_LETTERS = str.maketrans(_STAND_INS, _STOOD_FOR)
 
@@ -59,6 +64,11 @@ _SEPARATORS = r"[^\pL\pM\pN]+"
 
 def fold(words: Words) -> pa.Array:
     """Each text in lower case and without disguises, as runs of letters and digits between single spaces."""
+    return pc.ascii_lower(fold_with_doubts(words))
+
+
+def fold_with_doubts(words: Words) -> pa.Array:
+    """Like :func:`fold`, but a digit 1 in a word becomes a capital I, since it stands for an l as often as for an i."""
     folded = _fold_spellings(words.spellings())
     remains = words.spread(pc.not_equal(folded, ""))
     return pc.binary_join(as_lists(folded.take(words.codes[remains]), offsets_of(words.total(remains))), " ")
@@ -69,6 +79,16 @@ def fold_phrases(phrases: list[str]) -> list[str]:
     return fold(Words.of(pa.array(phrases, pa.string()))).to_pylist()
 
 
+def outline(folded: str) -> str:
+    """Folded text without the difference between i and l, so that one search finds every reading of its doubts."""
+    return folded.replace(_I_OR_L, "i").replace("l", "i")
+
+
+def may_spell(found: str, phrase: str) -> bool:
+    """Whether text with a phrase's :func:`outline` differs from it only in its doubts, or by an i for every l."""
+    return "l" not in found or all(seen in (letter, _I_OR_L) for seen, letter in zip(found, phrase))
+
+
 def _fold_spellings(spellings: list[str]) -> pa.Array:
     # One long string takes each step in a single call.
     joined = unicodedata.normalize("NFKC", "\n".join(spellings)).translate(_TO_LATIN).lower()

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.llm.batches import column_function, per_worker, slices
 from tillwatch.llm.fitting import log_loss, minimize, sigmoid
-from tillwatch.llm.folding import fold, fold_phrases
+from tillwatch.llm.folding import fold, fold_phrases, fold_with_doubts, may_spell, outline
 from tillwatch.llm.frames import whole_text
 from tillwatch.llm.words import Words, hash_buckets, string_hashes
 from tillwatch.sources.scratch import materialize, short_lived
@@ -92,24 +92,33 @@ class Lexicon:
             for (term, weight), folded in zip(weights.items(), fold_phrases(list(weights)))
             if folded
         }
-        # The digit 1 is folded to an i, but stands for an l as often.
-        patterns = {pattern.replace("l", "i"): weight for pattern, weight in patterns.items()} | patterns
-        automaton = ahocorasick.Automaton()
+        by_outline: dict[str, dict[str, float]] = {}
         for pattern, weight in patterns.items():
-            automaton.add_word(pattern, (len(pattern), weight))
+            by_outline.setdefault(outline(pattern), {})[pattern] = weight
+        automaton = ahocorasick.Automaton()
+        for key, readings in by_outline.items():
+            automaton.add_word(key, (len(key), readings))
         automaton.make_automaton()
 
+        def matches(text: str) -> Iterator[tuple[int, int, float]]:
+            for end, (size, readings) in automaton.iter(outline(text)) if patterns else ():
+                found = text[end + 1 - size : end + 1]
+                if found in readings:
+                    yield end, size, readings[found]
+                elif fitting := [weight for pattern, weight in readings.items() if may_spell(found, pattern)]:
+                    yield end, size, max(fitting)
+
         def weigh(folded: str) -> float:
-            matches = automaton.iter(f" {folded} ") if patterns else ()
+            in_order = sorted((end - size, -size, end, weight) for end, size, weight in matches(f" {folded} "))
             total, covered = 0.0, -1
-            for _, _, end, weight in sorted((end - size, -size, end, weight) for end, (size, weight) in matches):
+            for _, _, end, weight in in_order:
                 if end > covered:
                     total, covered = total + weight, end
             return total
 
         def measure(texts: pa.Array) -> pa.Array:
             words = Words.of(texts)
-            totals = np.array([weigh(folded) for folded in fold(words).to_pylist()])
+            totals = np.array([weigh(folded) for folded in fold_with_doubts(words).to_pylist()])
             return pa.array(totals / (words.counts + _SMOOTHING_WORDS))
 
         return measure
