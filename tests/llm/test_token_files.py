@@ -7,7 +7,7 @@ import pytest
 import zstandard
 from pyspark.errors import AnalysisException
 
-from tests.llm.corpus import ODD_ROWS, in_order, tuples
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, tuples
 from tillwatch.llm.token_files import DamagedChunk, compress_chunks, read_span, read_token_files, write_token_files
 from tillwatch.llm.tokenizing import pack
 
@@ -29,6 +29,19 @@ def test_documents_come_back_in_order_of_id(spark, configure, odd_docs, tokenize
         assert tuples(read_token_files(spark, store, (first, last)), "doc_id", "start", "token_ids") == in_order(wanted)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_texts_with_one_id_spread_over_shards_in_order(spark, configure, tokenizer_path, tokenizer, tmp_path, doc_id):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    texts, store = [prose(seed, 40) for seed in range(400)], str(tmp_path / "store")
+    write_token_files(documents(spark, [(doc_id, text) for text in texts]), store, tokenizer_path, END_ID)
+
+    sizes = [size for _, size in spark.read.parquet(f"{store}/segments").groupBy("shard").sum("n_tokens").collect()]
+    assert max(sizes) < sum(sizes) / 4
+    ids = [[*tokenizer.encode(text, add_special_tokens=False).ids, END_ID] for text in sorted(texts, key=str.encode)]
+    expected = zip(accumulate(map(len, ids), initial=0), map(pack, ids))
+    assert tuples(read_token_files(spark, store), "start", "token_ids") == in_order(expected)
+
+
 def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, no_docs, tokenizer_path, tmp_path):
     write_token_files(no_docs, str(tmp_path), tokenizer_path, END_ID)
     assert read_token_files(spark, str(tmp_path)).collect() == []

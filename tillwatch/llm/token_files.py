@@ -34,6 +34,9 @@ from tillwatch.sources.tables import small_frame
 CHUNK_IDS = 1 << 16
 SEGMENT_BYTES = 2 << 20
 
+# A shard may end between two texts with the same id if they differ within this many characters.
+_BOUNDARY_CHARS = 32
+
 _CHUNK = pa.struct(
     [("first_id", pa.int64()), ("first_byte", pa.int64()), ("plane_bytes", pa.list_(pa.int32())), ("crc32", pa.int64())]
 )
@@ -76,8 +79,8 @@ def write_token_files(
     """Tokenize whole texts, append ``end_id`` to each, and store the ids in order of ``doc_id`` in a new folder.
 
     A null or empty text is stored as the end id alone. Null ids come first, and rows with the same id are all
-    stored, in the order of their texts. An empty table gives an empty store. A segment holds the ids of about
-    ``segment_bytes`` of text, or of one longer document.
+    stored, in the order of their texts and by several tasks if they are many. An empty table gives an empty store.
+    A segment holds the ids of about ``segment_bytes`` of text, or of one longer document.
     """
     spark = docs.sparkSession
     encoder = document_encoder(spark, tokenizer_path, end_id)
@@ -102,7 +105,8 @@ def write_token_files(
             written += len(ids)
 
     # Sorting comes first: texts are smaller than their ids, and choosing the ranges reads the input once more.
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ranges = texts_of(docs).repartitionByRange("doc_id", F.left("text", F.lit(_BOUNDARY_CHARS)))
+    ordered = ranges.sortWithinPartitions("doc_id", "text")
     segments = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(to_segments, from_arrow_schema(_SEGMENTS))
     segments.write.options(**_CONTAINER_OPTIONS).parquet(f"{path}/segments")
 
