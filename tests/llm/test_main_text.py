@@ -89,6 +89,12 @@ def test_odd_pages_have_defined_results(spark):
         ("<div hidden>No</div><div style='display: none'><p>No</div><!-- no --><div>Yes</div>", ["Yes"]),
         ("<article><p>Text</article><section class=comments><article><p>Reply</article></section>", ["Text"]),
         ("<form><p>Search<article><h1>Title</h1><p>Text<div class=ad>Buy</div></article></form>", ["Title", "Text"]),
+        (
+            "<p class=notice>Agree<form><nav>Go</nav><h1>Title</h1><p>The long story<div class=ad>Buy</div></form>",
+            ["Title", "The long story"],
+        ),
+        ("<p>The long story<form><h1>Sign in</h1><p>Name</form>", ["The long story"]),
+        ("<p>Text<div id=comments><h2>Replies</h2><p>A reply that is far longer</div>", ["Text"]),
         ("<div class='page-with-sidebar tag-social'><p>Text</p><div id=sidebar>More</div></div>", ["Text"]),
         ("<p>Today<div><h1>Title</h1><p>The long story</div><div><p>Ann: nice</div>", ["Title", "The long story"]),
         ("<div><h1>Title</h1><p>Lead</div><div><p>The rest of it</div>", ["Title", "Lead", "The rest of it"]),

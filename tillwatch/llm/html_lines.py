@@ -57,6 +57,8 @@ def page_lines(html: str) -> list[tuple[str, Standing]]:
     # Browsers take a marked section for a comment, while older versions of the parser refuse one they do not know.
     parser.feed(html.replace("<![", "<!"))
     parser.close()
+    if not any(block.context.depth for block in parser.blocks):
+        _unwrap(parser.blocks)
     contexts = [block.context for block in parser.blocks]
     # Whatever their names suggest, the elements around an article's title only wrap it.
     titles = [context for context in contexts if context.tag == "h1" and context.depth == _IN_ARTICLE]
@@ -74,7 +76,8 @@ def page_lines(html: str) -> list[tuple[str, Standing]]:
 class _Context:
     """An open element, with all that it inherits.
 
-    Furniture is ``declared`` by a tag or a role. ``hints`` counts the elements that are only likely to be furniture.
+    Furniture is ``declared`` by a tag or a role. ``hints`` counts the elements that are only likely to be furniture,
+    and ``last_hint`` stands for the innermost of them.
     """
 
     tag: str = ""
@@ -82,6 +85,7 @@ class _Context:
     invisible: bool = False
     declared: bool = False
     hints: int = 0
+    last_hint: object = None
     in_header: bool = False
     heading: bool = False
     prose: bool = False
@@ -170,6 +174,19 @@ class _BlockParser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _unwrap(blocks: list[_Block]) -> None:
+    """Clear the hint of an element, such as a form around the whole page, with a title and over half of the text."""
+    visible = [block for block in blocks if not (block.context.declared or block.context.in_header)]
+    chars: Counter[object] = Counter()
+    for block in visible:
+        chars[block.context.last_hint] += len(block.text)
+    wrapper = max(chars, key=chars.get, default=None)
+    inside = [block.context for block in visible if block.context.last_hint is wrapper]
+    if 2 * chars[wrapper] > chars.total() and len(inside) > 1 and any(context.tag == "h1" for context in inside):
+        for context in inside:
+            context.hints = 0
+
+
 def _titled_part(parsed: _BlockParser, standings: list[Standing]) -> range:
     """The lines of the smallest element with a first-level heading and over half of the text, or else all lines."""
     text = [block if standing != Standing.FURNITURE else None for block, standing in zip(parsed.blocks, standings)]
@@ -192,12 +209,14 @@ def _nested(parent: _Context, tag: str, attributes: dict[str, str]) -> _Context:
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}" if tag not in ("html", "body") else ""
     words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIBING_CLASS.sub("", names))}
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    hinted = tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
     context = _Context(
         tag=tag,
         depth=parent.depth,
         invisible=parent.invisible or tag in _INVISIBLE or hidden,
         declared=parent.declared or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES,
-        hints=parent.hints + (tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)),
+        hints=parent.hints + hinted,
+        last_hint=object() if hinted else parent.last_hint,
         in_header=parent.in_header or tag == "header" or "header" in words,
         heading=parent.heading or tag in _HEADINGS,
         prose=parent.prose or tag in _PROSE,
