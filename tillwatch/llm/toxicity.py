@@ -22,7 +22,7 @@ from tillwatch.llm.batches import column_function, per_worker, slices
 from tillwatch.llm.fitting import log_loss, minimize, sigmoid
 from tillwatch.llm.folding import fold, fold_phrases, fold_with_doubts, may_spell, outline
 from tillwatch.llm.frames import whole_text
-from tillwatch.llm.words import Words, hash_buckets, string_hashes
+from tillwatch.llm.words import Words, hash_buckets, seen_before, string_hashes
 from tillwatch.sources.scratch import materialize, short_lived
 from tillwatch.sources.tables import small_frame
 
@@ -61,8 +61,6 @@ _STEM_SIGNIFICANCE = 12.0
 # A word is excepted from a stem once it has been harmless in this many contexts.
 _HARMLESS_CONTEXTS = 3
 
-_CONTEXT_BITS = 64
-
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -147,7 +145,7 @@ def learn_lexicon(examples: DataFrame, known: Lexicon = Lexicon({}), max_terms:
     to 1. A harmless word that begins with a toxic stem becomes an exception. ``max_terms`` bounds the terms and
     the exceptions that are broadcast; the best attested come first. Without examples of both kinds nothing is added.
     """
-    examples = materialize(examples.select(whole_text().alias("text"), "label"))
+    examples = materialize(examples.select(whole_text().alias("text"), "label"), compression="zstd")
     evidence = materialize(_word_evidence(examples))
     toxic, clean = evidence.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
@@ -163,31 +161,25 @@ def learn_lexicon(examples: DataFrame, known: Lexicon = Lexicon({}), max_terms:
 def _word_evidence(examples: DataFrame) -> DataFrame:
     """``(term, toxic, clean)``: between how many different neighbours each folded word stands on either side.
 
-    Counting contexts and not uses keeps the copies of one toxic document from condemning all its rare words. The
-    contexts are counted in a small bitmap, which merges within tasks; a word that fills it counts by its uses.
+    Counting contexts and not uses keeps the copies of one toxic document from condemning its words. Each task sends
+    a context once, and the shuffle goes by context as well as by word, so a very common word spreads over all tasks.
     """
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for label in (False, True):
                 for texts in slices(batch["text"].filter(pc.equal(batch["label"], label))):
                     words = Words.of(fold(Words.of(texts)))
                     hashes = string_hashes(words.distinct)[words.codes]
-                    bits = hash_buckets(6, words.previous(hashes, 0), words.following(hashes, 0))
-                    contexts = np.zeros(len(words.distinct), np.int64)
-                    np.bitwise_or.at(contexts, words.codes, 1 << bits)
-                    uses, labels = np.bincount(words.codes), np.full(len(contexts), label)
-                    yield pa.record_batch({"term": words.distinct, "label": labels, "uses": uses, "contexts": contexts})
-
-    def contexts_where(side: Column) -> Column:
-        uses, bits = F.sum(F.when(side, F.col("uses"))), F.bit_count(F.bit_or(F.when(side, F.col("contexts"))))
-        estimate = F.when(bits < _CONTEXT_BITS, F.round(-_CONTEXT_BITS * F.log(1 - bits / _CONTEXT_BITS)).cast("long"))
-        return F.coalesce(F.least(uses, estimate), F.lit(0))
-
-    tallies = examples.mapInArrow(tally, "term string, label boolean, uses long, contexts long")
-    return tallies.groupBy("term").agg(
-        contexts_where(F.col("label")).alias("toxic"), contexts_where(~F.col("label")).alias("clean")
-    )
+                    contexts = hash_buckets(64, words.previous(hashes, 0), hashes, words.following(hashes, 0))
+                    new = np.flatnonzero(~seen_before(contexts))
+                    # The shuffle compresses better when a word's rows lie together.
+                    new = new[np.argsort(words.codes[new])]
+                    terms, labels = words.distinct.take(words.codes[new]), np.full(len(new), label)
+                    yield pa.record_batch({"term": terms, "label": labels, "context": contexts[new]})
+
+    contexts = examples.mapInArrow(list_contexts, "term string, label boolean, context long").distinct()
+    return contexts.groupBy("term").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean"))
 
 
 def _telling_terms(evidence: DataFrame, toxic_share: float) -> DataFrame:
@@ -235,9 +227,13 @@ def _stems() -> Column:
 
 
 def _calibrated(lexicon: Lexicon, examples: DataFrame) -> Lexicon:
-    """Fit the curve to a histogram of all examples. Both kinds weigh the same, and the given curve is the prior."""
+    """Fit the curve to a histogram of the distinct examples, so that the copies of one do not pull it their way.
+
+    Both kinds weigh the same, and the given curve is the prior.
+    """
     root = F.round(F.least(F.sqrt(lexicon.density(examples.sparkSession)), F.lit(1.0)), 3)
-    bins = examples.select(root.alias("root"), "label").groupBy("root", "label").count().collect()
+    measured = examples.select(root.alias("root"), "label", F.xxhash64("text")).distinct()
+    bins = measured.groupBy("root", "label").count().collect()
     roots, targets, counts = np.array(sorted(bins), float).T
     shares = counts * counts.sum() / 2 / np.bincount(targets.astype(int), counts)[targets.astype(int)]
     prior = np.array([lexicon.slope, lexicon.intercept])
