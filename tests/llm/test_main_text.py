@@ -54,6 +54,36 @@ def test_copies_and_shared_sentences_do_not_delete_an_article(spark):
     assert_extracted(spark, rows)
 
 
+@pytest.mark.parametrize("block_pages", [3, 256])
+def test_every_copy_in_a_long_run_loses_the_template_whatever_its_furniture(spark, block_pages):
+    rows = [
+        (copy, f"http://a.example/{story}?utm={copy}", "<nav>Go</nav>" * (copy % 7) + unmarked_page("x", story), story)
+        for story, copies in [("A", 3), ("B", 1), ("C", 300), ("D", 5)]
+        for copy in range(copies)
+    ]
+    alone = "Welcome to x\nRead us every day\nC\nWrite to the x desk"
+    rows += [(copy, f"http://b.example/{copy}", unmarked_page("x", "C"), alone) for copy in range(6)]
+    assert_extracted(spark, rows, block_pages=block_pages)
+
+
+@pytest.mark.parametrize("block_pages", [3, 256])
+def test_the_search_goes_past_pages_that_hold_the_whole_text_until_the_host_ends(spark, block_pages):
+    def quoting(host: str, number: int) -> tuple:
+        html = f"<aside>{unmarked_page('x', 'First')}</aside><article><p>Reply {number}</p></article>"
+        return number, f"http://{host}/x/1/{number}", html, f"Reply {number}"
+
+    alone = "Welcome to x\nRead us every day\nFirst\nWrite to the x desk"
+    rows = [
+        *((n, f"http://a.example/about/{n}", f"<p>About {n}", f"About {n}") for n in range(2)),
+        (1, "http://a.example/x/1", unmarked_page("x", "First"), "First"),
+        (2, "http://a.example/x/2", unmarked_page("x", "Second"), "Second"),
+        (3, "http://a.example/x/3", unmarked_page("x", "Third"), "Third"),
+        (4, "http://b.example/x/1", unmarked_page("x", "First"), alone),
+        *(quoting(host, number) for host in ("a.example", "b.example") for number in range(40)),
+    ]
+    assert_extracted(spark, rows, block_pages=block_pages)
+
+
 def test_odd_pages_have_defined_results(spark):
     lines = [f"line {number}" for number in range(20_000)]
     rows = [

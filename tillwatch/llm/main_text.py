@@ -8,7 +8,7 @@ comment that changes from page to page, so marked furniture goes even if it is n
 a sentence that two articles happen to share, so the prose of a marked article stays.
 
 Only hashes of lines are shuffled. Pages are ranked by a range sort and compared in blocks of consecutive ranks,
-so a host with a third of all pages spreads over the cluster like any other.
+so a host with a third of all pages spreads over the cluster like any other. Copies are ranked and compared as one.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,7 +26,8 @@ from tillwatch.llm.batches import column_function, record
 from tillwatch.llm.frames import whole_text
 from tillwatch.llm.html_lines import Standing, page_lines
 from tillwatch.llm.words import as_lists, offsets_of, string_hashes
-from tillwatch.sources.scratch import materialize
+from tillwatch.operators.keyed import first_per_key, lookup
+from tillwatch.sources.scratch import materialize, read_together
 from tillwatch.sources.tables import small_frame
 
 PARTNERS = 2
@@ -38,13 +39,23 @@ _URL_PARTS = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#]*)([^#
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
+# Each search for missing partners reaches this many times as far as the one before.
+_WIDENING = 16
+
+# Partners sort from the nearest on. One with null for ``shared`` stands for the pages beyond the search's reach.
+_NEAREST = "array<struct<path_gap int, rank_gap long, rank long, shared array<int>>>"
+_NEAREST_TYPE = pa.list_(
+    pa.struct({"path_gap": pa.int32(), "rank_gap": pa.int64(), "rank": pa.int64(), "shared": pa.list_(pa.int32())})
+)
+
 
 def extract_main_text(pages: DataFrame, partners: int = PARTNERS, block_pages: int = BLOCK_PAGES) -> DataFrame:
     """``(page_id, url, text, n_chars)`` for every row of ``(page_id, url, html)``, with one line for each block.
 
-    A line is deleted if it is aligned with each of the page's ``partners`` nearest pages: those with the longest
-    common beginning of their path, among as many on either side in the order of path and id. A page that would
-    leave nothing is a copy, and no partner.
+    A line is deleted if it is aligned with each of the page's ``partners`` nearest pages on the whole host: those
+    with the longest common beginning of their path, and then the closest in the order of path and id. Pages of a host
+    that differ only in furniture count as the first of them, and all get its text. A page that would leave nothing
+    is no partner, and the search goes on past it.
 
     Null or empty HTML gives the empty text, and long pages are read whole. A page without a host, or alone on it,
     is judged by its markup only. Repeated rows are all returned, and other columns are ignored.
@@ -65,63 +76,130 @@ def extract_main_text(pages: DataFrame, partners: int = PARTNERS, block_pages: i
         "page_id", "url", F.monotonically_increasing_id().alias("row"), parsed(whole_text("html")).alias("parsed")
     )
     lined = materialize(numbered.select("page_id", "url", "row", "parsed.*"), compression="zstd")
-    deletions = materialize(_shared_lines(_in_url_order(lined), partners, block_pages))
+    placed = _placed(lined)
+    shared = _shared_lines(_in_url_order(placed), partners, block_pages)
+
+    # The same line may have another place in each copy, as their furniture differs.
+    allowed = _without_furniture(F.transform("standings", lambda _, place: place))
+    copies = placed.select("row", "host", "content", allowed.alias("allowed"))
+    in_copy = F.transform("shared", lambda number: F.col("allowed")[number]).alias("shared")
+    deletions = materialize(lookup(copies, shared, ["host", "content"], "inner").select("row", in_copy))
 
-    allowed = F.transform("standings", lambda standing, place: F.when(standing != int(Standing.FURNITURE), place))
-    places = F.array_except(F.array_compact(allowed), F.coalesce("shared", F.array().cast("array<int>")))
+    places = F.array_except(allowed, F.coalesce("shared", F.array().cast("array<int>")))
     text = F.array_join(F.transform(places, lambda place: F.col("lines")[place]), "\n")
     extracted = lined.join(deletions, "row", "left").select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _in_url_order(lined: DataFrame) -> DataFrame:
-    """The pages that have a host and a line, each with its gapless ``rank`` by host, path and id."""
+def _without_furniture(per_line: Column | str) -> Column:
+    return F.filter(per_line, lambda _, place: F.col("standings")[place] != int(Standing.FURNITURE))
+
+
+def _placed(lined: DataFrame) -> DataFrame:
+    """The pages that have a host and a line, with a hash of all but their furniture as ``content``."""
     host, path = (F.regexp_extract("url", _URL_PARTS, group) for group in (1, 2))
-    placed = lined.select("row", F.lower(host).alias("host"), path.alias("path"), "page_id", "hashes", "standings")
-    order = ["host", "path", "page_id", F.hash("hashes"), "row"]
-    ordered = placed.where((F.col("host") != "") & (F.size("hashes") > 0)).repartitionByRange(*order)
+    content = F.xxhash64(_without_furniture("hashes"), _without_furniture("standings"))
+    placed = lined.withColumns({"host": F.lower(host), "path": path, "content": content}).drop("url", "lines")
+    return placed.where((F.col("host") != "") & (F.size("hashes") > 0))
+
+
+def _in_url_order(placed: DataFrame) -> DataFrame:
+    """The first page of each host and content, with its gapless ``rank`` by host, path and id."""
+    order = ["host", "path", "page_id", F.hash("hashes"), "content", "row"]
+    ordered = first_per_key(placed, ["host", "content"], order).repartitionByRange(*order)
     counted = materialize(ordered.sortWithinPartitions(*order).withColumn("serial", F.monotonically_increasing_id()))
 
     ranged = counted.withColumn("range", F.shiftright("serial", _ROW_BITS))
     sizes = sorted(ranged.groupBy("range").count().collect())
     starts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=0))
     # There is one range for each task of the sort.
-    firsts = F.broadcast(small_frame(lined.sparkSession, starts, StructType.fromDDL("range long, first long")))
+    firsts = F.broadcast(small_frame(placed.sparkSession, starts, StructType.fromDDL("range long, first long")))
     return ranged.join(firsts, "range").withColumn("rank", F.col("first") + F.col("serial") % (1 << _ROW_BITS))
 
 
 def _shared_lines(ranked: DataFrame, partners: int, block_pages: int) -> DataFrame:
-    """``(row, shared)``: the places of the undecided lines that a page shares with its partners, if there are any."""
-    rank = F.col("rank")
+    """``(host, content, shared)``: the undecided lines that a page shares with its partners, if there are any.
+
+    The lines are numbered without the furniture. The search widens for as long as a partner may lie beyond it.
+    """
+    unsettled = F.exists("nearest", lambda partner: partner["shared"].isNull())
+    reach = partners
+    searches = [materialize(_nearest(_with_neighbours(ranked, reach, block_pages), partners, reach))]
+    while not (waiting := searches[-1].where(unsettled)).isEmpty():
+        reach *= _WIDENING
+        seekers = ranked.join(waiting, ["host", "content"], "left_semi")
+        searches.append(materialize(_nearest_within(seekers, ranked, partners, reach, block_pages)))
+
+    shared = F.aggregate("nearest.shared", F.get("nearest.shared", 0), lambda a, b: F.array_intersect(a, b))
+    settled = read_together(searches).where(~unsettled).select("host", "content", shared.alias("shared"))
+    return settled.where(F.size("shared") > 0)
+
+
+def _in_blocks(ranked: DataFrame, reach: int, block_pages: int) -> DataFrame:
+    """Each page once for every ``block`` that has a rank within ``reach`` of its own."""
+    first, last = (F.floor((F.col("rank") + shift) / block_pages) for shift in (-reach, reach))
+    return ranked.withColumn("block", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
+
+
+def _with_neighbours(ranked: DataFrame, reach: int, block_pages: int) -> DataFrame:
+    """Each page with the pages ``around`` it, for a short reach."""
+    around = Window.partitionBy("block", "host").orderBy("rank").rowsBetween(-reach, reach)
     # A page near the edge of its block is lent to the next one, as a neighbour only.
-    blocks = F.sequence(F.floor((rank - partners) / block_pages), F.floor((rank + partners) / block_pages))
-    around = Window.partitionBy("block", "host").orderBy(rank).rowsBetween(-partners, partners)
-    surrounded = (
-        ranked.withColumn("block", F.explode(blocks))
+    return (
+        _in_blocks(ranked, reach, block_pages)
         .withColumn("around", F.collect_list(F.struct("rank", "path", "hashes")).over(around))
-        .where(F.col("block") == F.floor(rank / block_pages))
-        .select("row", "rank", "path", "hashes", "standings", "around")
+        .where(F.col("block") == F.floor(F.col("rank") / block_pages))
     )
 
+
+def _nearest_within(seekers: DataFrame, ranked: DataFrame, partners: int, reach: int, block_pages: int) -> DataFrame:
+    """:func:`_nearest` for any reach. Pages are compared in pairs, so one page's search spreads over many tasks."""
+    around = F.array(F.struct("rank", "path", "hashes")).alias("around")
+    others = _in_blocks(ranked, 0, block_pages).select("host", "block", F.col("rank").alias("other"), around)
+    pairs = _in_blocks(seekers, reach, block_pages).join(others, ["host", "block"])
+    found = _nearest(pairs.where(F.abs(F.col("other") - F.col("rank")) <= reach), partners, reach)
+    by_remoteness = Window.partitionBy("host", "content").orderBy("one.path_gap", "one.rank_gap", "one.rank")
+    return (
+        found.select("host", "content", F.explode("nearest").alias("one"))
+        .withColumn("choice", F.row_number().over(by_remoteness))
+        .where(F.col("choice") <= partners)
+        .groupBy("host", "content")
+        .agg(F.collect_list("one").alias("nearest"))
+    )
+
+
+def _nearest(surrounded: DataFrame, partners: int, reach: int) -> DataFrame:
+    """``(host, content, nearest)``: each page's best partners among those ``around`` it."""
+
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            shared = [_template_places(page.as_py(), partners) for page in batch.to_struct_array()]
-            yield pa.record_batch({"row": batch["row"], "shared": pa.array(shared, pa.list_(pa.int32()))})
-
-    return surrounded.mapInArrow(difference, "row long, shared array<int>").where(F.size("shared") > 0)
-
-
-def _template_places(page: dict, partners: int) -> list[int]:
-    def remoteness(other: dict) -> tuple[int, int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"]), other["rank"]
-
-    hashes, standings = np.array(page["hashes"]), page["standings"]
-    text = {place for place, standing in enumerate(standings) if standing != Standing.FURNITURE}
-    alignments: list[set[int]] = []
-    for other in sorted(page["around"], key=remoteness):
-        if other["rank"] != page["rank"] and len(alignments) < partners:
-            aligned = set(aligned_places(hashes, np.array(other["hashes"])).tolist())
-            if not text <= aligned:
-                alignments.append(aligned)
-    shared = set.intersection(*alignments) if alignments else ()
-    return sorted(place for place in shared if standings[place] == Standing.UNDECIDED)
+            nearest = [_partners_of(page.as_py(), partners, reach) for page in batch.to_struct_array()]
+            yield batch.select(["host", "content"]).append_column("nearest", pa.array(nearest, _NEAREST_TYPE))
+
+    # Only undecided lines can be deleted, so a page without any serves as a partner but needs none.
+    undecided = surrounded.where(F.array_contains("standings", int(Standing.UNDECIDED)))
+    pages = undecided.select("host", "content", "rank", "path", "hashes", "standings", "around")
+    return pages.mapInArrow(difference, f"host string, content long, nearest {_NEAREST}")
+
+
+def _partners_of(page: dict, partners: int, reach: int) -> list[tuple]:
+    candidates = []
+    for other in page["around"]:
+        path_gap, rank_gap = -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
+        if rank_gap:
+            candidates.append((path_gap, rank_gap, other["rank"], other["hashes"]))
+        # Paths are sorted, so no page beyond the last in reach has more of its path in common than that one.
+        if rank_gap == reach:
+            candidates.append((path_gap, rank_gap + 1, other["rank"], None))
+
+    hashes, standings = np.array(page["hashes"]), np.array(page["standings"])
+    text = np.flatnonzero(standings != Standing.FURNITURE)
+    nearest: list[tuple] = []
+    for *remoteness, theirs in sorted(candidates):
+        if len(nearest) == partners:
+            break
+        if theirs is None:
+            nearest.append((*remoteness, None))
+        elif not (aligned := np.isin(text, aligned_places(hashes, np.array(theirs)))).all():
+            nearest.append((*remoteness, np.flatnonzero(aligned & (standings[text] == Standing.UNDECIDED)).tolist()))
+    return nearest
