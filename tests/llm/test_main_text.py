@@ -84,6 +84,15 @@ def test_the_search_goes_past_pages_that_hold_the_whole_text_until_the_host_ends
     assert_extracted(spark, rows, block_pages=block_pages)
 
 
+def test_an_article_in_sibling_sections_stays_whole_and_shared_prose_beside_it_goes(spark):
+    def row(number: int) -> tuple:
+        lines = [f"Lead {number}.", f"Title {number}", f"{number}" * 600, f"Part {number}", f"{number}" * 400]
+        article = "<p>{}<section><h1>{}</h1><p>{}</section><section><h2>{}</h2><p>{}</section>".format(*lines)
+        return number, f"http://a.example/{number}", f"{article}<p>Read us every day.", "\n".join(lines)
+
+    assert_extracted(spark, [row(number) for number in range(3)])
+
+
 def test_odd_pages_have_defined_results(spark):
     lines = [f"line {number}" for number in range(20_000)]
     rows = [

@@ -45,13 +45,18 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _OUTSIDE, _IN_MAIN, _IN_ARTICLE = range(3)
 _MAX_LINK_SHARE = 0.8
 
+# A label, such as a date or a name, is short and ends no sentence.
+_MAX_LABEL_CHARS = 20
+_SENTENCE_MARK = re.compile(r"[.!?…](?!\w)|[。！？؟।]")
+
 
 def page_lines(html: str) -> list[tuple[str, Standing]]:
     """The text of each block in page order, with references decoded and white space reduced to single spaces.
 
     Furniture is what is marked as such, lines of links, and what lies outside the article or the main part. A page
-    that marks neither has for its main part the smallest element with a title and most of the text. Prose inside a
-    marked article is article. Broken markup is read as far as it goes.
+    that marks neither has for its main part the smallest element with a title and most of the text, and all that
+    precedes or follows it unless that is only labels. Prose inside a marked article is article. Broken markup is read
+    as far as it goes.
     """
     parser = _BlockParser()
     # Browsers take a marked section for a comment, while older versions of the parser refuse one they do not know.
@@ -112,6 +117,9 @@ class _Block:
         is_menu = self.link_share > _MAX_LINK_SHARE and not self.context.heading
         return Standing.FURNITURE if is_menu else Standing.UNDECIDED
 
+    def is_label(self) -> bool:
+        return not (self.context.heading or len(self.text) > _MAX_LABEL_CHARS or _SENTENCE_MARK.search(self.text))
+
 
 class _BlockParser(HTMLParser):
     """Gathers the ``blocks`` of text, and in ``spans`` those of each element, inner elements first."""
@@ -188,14 +196,19 @@ def _unwrap(blocks: list[_Block]) -> None:
 
 
 def _titled_part(parsed: _BlockParser, standings: list[Standing]) -> range:
-    """The lines of the smallest element with a first-level heading and over half of the text, or else all lines."""
+    """The lines of the smallest element with a first-level heading and over half of the text, or else all lines.
+
+    An article may go on outside that element, so each side with more than labels is left whole to differencing.
+    """
     text = [block if standing != Standing.FURNITURE else None for block, standing in zip(parsed.blocks, standings)]
     chars = list(accumulate((len(block.text) if block else 0 for block in text), initial=0))
     titles = list(accumulate((block is not None and block.context.tag == "h1" for block in text), initial=0))
     for span in parsed.spans:
         has_title = len(span) > 1 and titles[span.stop] > titles[span.start]
         if has_title and 2 * (chars[span.stop] - chars[span.start]) > chars[-1]:
-            return span
+            start = span.start if all(block.is_label() for block in text[: span.start] if block) else 0
+            stop = span.stop if all(block.is_label() for block in text[span.stop :] if block) else len(text)
+            return range(start, stop)
     return range(len(standings))
 
 
