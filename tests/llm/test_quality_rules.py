@@ -50,6 +50,13 @@ def test_a_trained_field_finds_notices_and_junk_in_unseen_documents(spark):
         assert NOTICE not in [text(seed).split("\n")[number] for number in content_lines]
 
 
+def test_a_common_line_is_boilerplate_however_long_it_is(spark):
+    notice = " ".join([NOTICE] * 50)
+    docs = documents(spark, [(seed, " ".join(words_of(prose(seed))) + f"\n{notice}") for seed in range(5)])
+    labels = spark.createDataFrame([(seed, 1) for seed in range(5)], "doc_id long, quality int")
+    assert tuples(line_examples(docs, labels), "is_content") == [([True, False],)] * 5
+
+
 def test_viterbi_and_forward_backward_equal_enumeration():
     draw = np.random.default_rng(1)
     crf = ChainCrf(draw.normal(size=6), 2 * draw.normal(size=(2, 2)))

@@ -84,16 +84,15 @@ def apply_quality_rules(docs: DataFrame, crf: ChainCrf, min_content_share: float
 
 
 def line_examples(
-    docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE, common_share: float = 0.002, short: int = 160
+    docs: DataFrame, labels: DataFrame, sample_size: int = SAMPLE_SIZE, common_share: float = 0.002
 ) -> DataFrame:
     """``(text, is_content)`` with a flag for each line, for at most ``sample_size`` documents labelled for ``quality``.
 
     Hardly anyone labels lines, so the flags are inferred. All lines of a bad document are boilerplate. So are lines
-    of up to ``short`` characters that ``common_share`` of all documents have, and three at least.
+    of any length that ``common_share`` of all documents have, and three at least.
     """
     texts, lines = texts_of(docs), F.split("text", "\n")
-    short_lines = F.array_distinct(F.filter(lines, lambda line: F.length(line) <= short))
-    line_hashes = F.explode(F.transform(short_lines, lambda line: F.xxhash64(line))).alias("line")
+    line_hashes = F.explode(F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))).alias("line")
     least = max(3, common_share * texts.count())
     common = texts.select(line_hashes).groupBy("line").count().where(F.col("count") >= least)
 
