@@ -14,3 +14,18 @@ def rows_scanned(rows: DataFrame) -> int:
     rows.collect()
     scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
     return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """Run a frame, and return how many rows all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
