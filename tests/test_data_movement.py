@@ -52,3 +52,17 @@ def test_live_scoring_joins_a_batch_with_few_of_the_ids_seen_before(spark, lakeh
     logged = scoring.LiveScoring(lakehouse).feature_log.read()
     assert values_of(logged, "in_history", "txn_id") == [True] * 10 + [False] * 10
     assert max(joined) < 200
+
+
+def test_only_repeated_keys_are_shuffled_to_find_each_first_row(spark, monkeypatch):
+    rows = spark.range(5_000).selectExpr("id", "CASE WHEN id >= 200 THEN id WHEN id >= 5 THEN id % 40 END AS key")
+    ranked, first_per_key = [], keyed.first_per_key
+
+    def recorded(candidates, *others):
+        ranked.append(candidates.count())
+        return first_per_key(candidates, *others)
+
+    monkeypatch.setattr(keyed, "first_per_key", recorded)
+    firsts = keyed.first_per_key_in_place(rows, ["key"], ["id"])
+    assert values_of(firsts, "id", "id") == [0, *range(5, 45), *range(200, 5_000)]
+    assert max(ranked) < 500
