@@ -11,6 +11,7 @@ from tillwatch import schemas
 from tillwatch.jobs import live
 from tillwatch.operators import keyed, sieve
 from tillwatch.plans import messages
+from tillwatch.plans.silver import transactions
 from tillwatch.sources import buckets
 from tillwatch.streaming import scoring
 
@@ -66,3 +67,11 @@ def test_only_repeated_keys_are_shuffled_to_find_each_first_row(spark, monkeypat
     firsts = keyed.first_per_key_in_place(rows, ["key"], ["id"])
     assert values_of(firsts, "id", "id") == [0, *range(5, 45), *range(200, 5_000)]
     assert max(ranked) < 500
+
+
+@pytest.mark.parametrize(("named", "codec"), [(None, "zstd"), ("snappy", "snappy")])
+def test_tables_are_stored_densely_unless_the_session_names_a_codec(spark, lakehouse, configure, named, codec):
+    if named:
+        configure("spark.sql.parquet.compression.codec", named)
+    lakehouse.silver.overwrite(transactions(frame(spark, purchases(0, 3))))
+    assert {file.split(".")[-2] for file in lakehouse.silver.read().inputFiles()} == {codec}
