@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import values_of
+from tests.support.plans import final_plan
 from tests.support.rows import Feed, arrival, arrivals, frame
 from tillwatch import schemas
 from tillwatch.jobs import live
 from tillwatch.operators import keyed, sieve
-from tillwatch.plans import messages
+from tillwatch.plans import features, messages
 from tillwatch.plans.silver import transactions
 from tillwatch.sources import buckets
 from tillwatch.streaming import scoring
@@ -75,3 +76,12 @@ def test_tables_are_stored_densely_unless_the_session_names_a_codec(spark, lakeh
         configure("spark.sql.parquet.compression.codec", named)
     lakehouse.silver.overwrite(transactions(frame(spark, purchases(0, 3))))
     assert {file.split(".")[-2] for file in lakehouse.silver.read().inputFiles()} == {codec}
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_features_are_shuffled_by_merchant_only_if_many_merchants_have_fraud(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(keyed, "_MOST_BROADCAST_ROWS", int(broadcast))
+    rows = arrivals({"is_fraud": True}, {}, {"merchant_id": "M2"}, {"merchant_id": None, "is_fraud": False})
+    featured = features.with_hindsight(frame(spark, rows))
+    assert ("hashpartitioning(merchant_id" not in final_plan(featured)) == broadcast
+    assert values_of(featured, "merchant_fraud_rate", "txn_id") == [0.5, 0.5, 0.0, None]

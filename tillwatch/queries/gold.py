@@ -14,6 +14,7 @@ from tillwatch.queries.common import (
     transactions,
 )
 from tillwatch.sources.inputs import Inputs
+from tillwatch.sources.scratch import short_lived
 
 
 def build_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +36,11 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.point_in_time(feature_sources(spark, data_dir)).select(*schemas.FEATURES.names)
 
 
+@short_lived()
 def gold_features_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the features as of the report date's start, apply the later arrivals, and return the upserted rows."""
     lakehouse, arrivals = new_lakehouse(spark), Inputs(spark, data_dir).arrivals.read()
-    gold.write_features(lakehouse, silver.transactions(arrivals.where(arrived_before(REPORT_DATE))))
+    gold.write_features(lakehouse, silver.transactions_in_place(arrivals.where(arrived_before(REPORT_DATE))))
     return gold.refresh_features(lakehouse, arrivals.where(~arrived_before(REPORT_DATE)))
 
 
