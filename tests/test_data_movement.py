@@ -1,5 +1,6 @@
 """What jobs and streams shuffle, write and hold must grow no faster than their input."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import values_of
 from tests.support.plans import final_plan
-from tests.support.rows import Feed, arrival, arrivals, frame
+from tests.support.rows import Feed, arrival, arrivals, at, frame
 from tillwatch import schemas
 from tillwatch.jobs import live
 from tillwatch.operators import keyed, sieve
 from tillwatch.plans import features, messages
 from tillwatch.plans.silver import transactions
+from tillwatch.session import shuffle_partitions
 from tillwatch.sources import buckets
 from tillwatch.streaming import scoring
 
@@ -85,3 +87,12 @@ def test_features_are_shuffled_by_merchant_only_if_many_merchants_have_fraud(spa
     featured = features.with_hindsight(frame(spark, rows))
     assert ("hashpartitioning(merchant_id" not in final_plan(featured)) == broadcast
     assert values_of(featured, "merchant_fraud_rate", "txn_id") == [0.5, 0.5, 0.0, None]
+
+
+def test_the_state_of_a_join_is_partitioned_by_the_cores_not_by_the_history(spark, lakehouse, tmp_path, configure):
+    enough = max(spark.sparkContext.defaultParallelism, 16)
+    configure("spark.sql.shuffle.partitions", 2 * enough)
+    events = Feed(spark, tmp_path / "feed").add(arrivals({}, {"event_time": at(hours=1)})).stream()
+    assert live.join_windows(lakehouse, events).read().count() == 5
+    assert len(list(Path(lakehouse.checkpoint("events_with_windows"), "state", "0").glob("[0-9]*"))) == enough
+    assert shuffle_partitions(spark) == 2 * enough
