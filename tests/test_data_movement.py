@@ -10,12 +10,13 @@ from tests.support.comparing import values_of
 from tests.support.plans import final_plan
 from tests.support.rows import Feed, arrival, arrivals, at, frame
 from tillwatch import schemas
-from tillwatch.jobs import live
+from tillwatch.jobs import live, silver
 from tillwatch.operators import keyed, sieve
 from tillwatch.plans import features, messages
 from tillwatch.plans.silver import transactions
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources import buckets
+from tillwatch.sources.tables import Table
 from tillwatch.streaming import scoring
 
 
@@ -96,3 +97,23 @@ def test_the_state_of_a_join_is_partitioned_by_the_cores_not_by_the_history(spar
     assert live.join_windows(lakehouse, events).read().count() == 5
     assert len(list(Path(lakehouse.checkpoint("events_with_windows"), "state", "0").glob("[0-9]*"))) == enough
     assert shuffle_partitions(spark) == 2 * enough
+
+
+def measure_writes(monkeypatch, method, measure):
+    """A list that gains the measure of each frame that a table is asked to write."""
+    measured, write = [], getattr(Table, method)
+
+    def recorded(table, rows):
+        measured.append(measure(rows))
+        write(table, rows)
+
+    monkeypatch.setattr(Table, method, recorded)
+    return measured
+
+
+def test_loads_that_are_wholly_new_or_wholly_repeated_join_no_whole_rows(spark, lakehouse, monkeypatch):
+    joins = measure_writes(monkeypatch, "append", lambda rows: "Join" in final_plan(rows))
+    for first, end in [(0, 20), (0, 20), (20, 40), (30, 50)]:
+        silver.load_bronze(lakehouse, frame(spark, purchases(first, end)))
+    assert joins == [False, False, False, True]
+    assert values_of(lakehouse.bronze.read(), "record_id", "record_id") == list(range(50))
