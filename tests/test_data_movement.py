@@ -16,8 +16,9 @@ from tillwatch.plans import features, messages
 from tillwatch.plans.silver import transactions
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources import buckets
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
-from tillwatch.streaming import scoring
+from tillwatch.streaming import memory, scoring
 
 
 @pytest.fixture(autouse=True)
@@ -117,3 +118,18 @@ def test_loads_that_are_wholly_new_or_wholly_repeated_join_no_whole_rows(spark,
         silver.load_bronze(lakehouse, frame(spark, purchases(first, end)))
     assert joins == [False, False, False, True]
     assert values_of(lakehouse.bronze.read(), "record_id", "record_id") == list(range(50))
+
+
+def test_a_large_batch_recalls_its_keys_without_a_shuffle_of_the_memory(spark, tmp_path, monkeypatch):
+    plans = []
+
+    def recorded(rows, **options):
+        plans.append(final_plan(rows))
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(memory, "materialize", recorded)
+    held = memory.Memory(spark, str(tmp_path), schemas.SUBJECT, key="customer_id")
+    held.remember(0, frame(spark, purchases(0, 2_000)))
+    recalled = values_of(held.around(frame(spark, purchases(0, 20)), 1).where("NOT is_new"), "txn_id")
+    assert {f"T{number}" for number in range(20)} <= set(recalled) and len(recalled) < 200
+    assert ["hashpartitioning(customer_id" in plan for plan in plans] == [False]

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
-from tillwatch.operators.keyed import with_keys_of
+from tillwatch.operators.sieve import near_keys_of
 from tillwatch.sources.buckets import BUCKET, in_buckets_of
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import DENSE_CODEC, materialize
 from tillwatch.sources.tables import Table, small_frame
 
 
@@ -52,21 +52,24 @@ class Memory:
         stored = self.spark.read.schema(schemas.schema(self.schema, **{BUCKET: schemas.INT})).parquet(*slots)
         return stored.drop(BUCKET) if near is None else in_buckets_of(stored, near, self.key)
 
-    def around(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """A batch's rows, marked ``is_new``, together with the recalled rows of the same keys.
+    def around(self, batch: DataFrame, batch_id: int, stored: bool = True) -> DataFrame:
+        """A batch's rows, marked ``is_new``, together with the recalled rows of the same keys and of a few more.
 
-        Only the buckets of those keys are searched, and once, however often the result is read.
+        Only the buckets of those keys are searched, and once, however often the result is read. A caller who caches
+        the result need not have the recalled rows ``stored`` for that.
         """
-        same_keys = with_keys_of(self.recall(batch_id, batch), batch, self.key)
-        recalled = materialize(same_keys).withColumn("is_new", F.lit(False))
+        same_keys = near_keys_of(self.recall(batch_id, batch).where(F.isnotnull(self.key)), batch, [self.key])
+        if stored:
+            same_keys = materialize(same_keys, compression=DENSE_CODEC)
+        recalled = same_keys.withColumn("is_new", F.lit(False))
         return batch.withColumn("is_new", F.lit(True)).unionByName(recalled, allowMissingColumns=True)
 
-    def remember(self, batch_id: int, additions: DataFrame) -> None:
-        """Add rows for the batches after this one."""
+    def remember(self, batch_id: int, additions: DataFrame, condensed: bool = False) -> None:
+        """Add rows, which may be ``condensed`` already, for the batches after this one."""
         rows = self._conform(additions)
         if self._ends_period(batch_id):
-            rows = self.recall(batch_id).unionByName(rows)
-        self._write(batch_id, self.condense(rows))
+            rows, condensed = self.recall(batch_id).unionByName(rows), False
+        self._write(batch_id, rows if condensed else self.condense(rows))
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Hold nothing but ``rows``, condensed. Only for a batch that ends a period."""
