@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import values_of
 from tests.support.plans import final_plan
-from tests.support.rows import Feed, arrival, arrivals, at, frame
+from tests.support.rows import Feed, arrival, arrivals, at, cut, frame, lose_last_commit
 from tillwatch import schemas
 from tillwatch.jobs import live, silver
 from tillwatch.operators import keyed, sieve
@@ -133,3 +133,19 @@ def test_a_large_batch_recalls_its_keys_without_a_shuffle_of_the_memory(spark, t
     recalled = values_of(held.around(frame(spark, purchases(0, 20)), 1).where("NOT is_new"), "txn_id")
     assert {f"T{number}" for number in range(20)} <= set(recalled) and len(recalled) < 200
     assert ["hashpartitioning(customer_id" in plan for plan in plans] == [False]
+
+
+@pytest.mark.parametrize("replies_first", [True, False])
+def test_rows_ahead_of_the_other_stream_are_not_carried_from_batch_to_batch(spark, lakehouse, tmp_path, replies_first):
+    sent = [arrival(hour, event_time=at(hours=hour)) for hour in range(12)]
+    answers = [
+        {"score_id": hour, "txn_id": f"T{hour}", "scored_at": at(hours=hour, minutes=hour), "probability": 0.9}
+        for hour in range(12)
+    ]
+    requests = Feed(spark, tmp_path / "requests").add(*cut(sent, 3 if replies_first else 1))
+    replies = Feed(spark, tmp_path / "replies", schemas.SCORE_LOG).add(*cut(answers, 1 if replies_first else 3))
+    live.match_scores(lakehouse, requests.stream(), replies.stream())
+    lose_last_commit(lakehouse.root)
+    raised = live.match_scores(lakehouse, requests.stream(), replies.stream())
+    assert values_of(raised.read(), "txn_id", "event_time") == [f"T{hour}" for hour in range(11)]
+    assert spark.read.parquet(f"{lakehouse.checkpoint('score_alerts')}/waiting/slot-1").isEmpty()
