@@ -6,13 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.comparing import values_of
+from tests.support.comparing import assert_same_rows, rows_of, values_of
 from tests.support.plans import final_plan
 from tests.support.rows import Feed, arrival, arrivals, at, cut, frame, lose_last_commit
 from tillwatch import schemas
 from tillwatch.jobs import live, silver
 from tillwatch.operators import keyed, sieve
-from tillwatch.plans import features, messages
+from tillwatch.plans import features, messages, windows
 from tillwatch.plans.silver import transactions
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources import buckets
@@ -149,3 +149,18 @@ def test_rows_ahead_of_the_other_stream_are_not_carried_from_batch_to_batch(spar
     raised = live.match_scores(lakehouse, requests.stream(), replies.stream())
     assert values_of(raised.read(), "txn_id", "event_time") == [f"T{hour}" for hour in range(11)]
     assert spark.read.parquet(f"{lakehouse.checkpoint('score_alerts')}/waiting/slot-1").isEmpty()
+
+
+def test_a_longer_history_has_its_windows_added_up_in_more_tasks(spark, configure):
+    rows = [
+        arrival(number, customer_id=[None, "C1"][number % 2], event_time=at(seconds=47 * number), amount=number % 5)
+        | ({} if number % 7 > 3 else {"amount": None})
+        for number in range(-100, 99)
+    ]
+    events = frame(spark, [*rows, arrival(99, event_time=None)])
+    configure(windows.ROWS_PER_TASK, 10)
+    found = windows.customer_windows(events)
+    bounds = ["window.start AS window_start", "window.end AS window_end"]
+    expected = windows.window_figures(events).selectExpr("customer_id", *bounds, *windows.FIGURES.names)
+    assert_same_rows(found, rows_of(expected))
+    assert found.rdd.getNumPartitions() == 20
