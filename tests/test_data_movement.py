@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of, values_of
 from tests.support.plans import final_plan
-from tests.support.rows import Feed, arrival, arrivals, at, cut, frame, lose_last_commit
+from tests.support.rows import Feed, arrival, arrivals, at, cut, frame, lose_last_commit, write_inputs
 from tillwatch import schemas
 from tillwatch.jobs import live, silver
 from tillwatch.operators import keyed, sieve
@@ -16,6 +16,7 @@ from tillwatch.plans import features, messages, windows
 from tillwatch.plans.silver import transactions
 from tillwatch.session import shuffle_partitions
 from tillwatch.sources import buckets
+from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
 from tillwatch.streaming import memory, scoring
@@ -164,3 +165,11 @@ def test_a_longer_history_has_its_windows_added_up_in_more_tasks(spark, configur
     expected = windows.window_figures(events).selectExpr("customer_id", *bounds, *windows.FIGURES.names)
     assert_same_rows(found, rows_of(expected))
     assert found.rdd.getNumPartitions() == 20
+
+
+def test_a_rebuild_of_silver_shuffles_no_whole_rows_by_their_id(spark, lakehouse, tmp_path, monkeypatch):
+    data_dir = write_inputs(tmp_path / "data", card_transactions=[*purchases(1, 4), arrival(4, txn_id="T1", amount=99)])
+    by_id = measure_writes(monkeypatch, "overwrite", lambda rows: "hashpartitioning(txn_id" in final_plan(rows))
+    silver.rebuild(lakehouse, Inputs(spark, data_dir).arrivals)
+    assert by_id == [False]
+    assert values_of(lakehouse.silver.read(), "amount", "txn_id") == [10, 10, 10]
