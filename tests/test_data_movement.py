@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.comparing import assert_same_rows, rows_of, values_of
-from tests.support.plans import final_plan
+from tests.support.plans import final_plan, rows_shuffled
 from tests.support.rows import Feed, arrival, arrivals, at, cut, frame, lose_last_commit, write_inputs
 from tillwatch import schemas
 from tillwatch.jobs import live, silver
@@ -173,3 +173,11 @@ def test_a_rebuild_of_silver_shuffles_no_whole_rows_by_their_id(spark, lakehouse
     silver.rebuild(lakehouse, Inputs(spark, data_dir).arrivals)
     assert by_id == [False]
     assert values_of(lakehouse.silver.read(), "amount", "txn_id") == [10, 10, 10]
+
+
+def test_a_large_batch_is_added_to_silver_without_a_shuffle_of_all_stored_ids(spark, lakehouse, tmp_path, monkeypatch):
+    lakehouse.silver.overwrite(transactions(frame(spark, purchases(0, 2_000))))
+    shuffled = measure_writes(monkeypatch, "append", rows_shuffled)
+    silver.follow_bronze(lakehouse, Feed(spark, tmp_path / "feed").add(purchases(1_990, 2_010)).stream())
+    assert 0 < max(shuffled) < 200
+    assert sorted(values_of(lakehouse.silver.read(), "txn_id")) == sorted(f"T{number}" for number in range(2_010))

@@ -59,7 +59,7 @@ def bronze_to_silver(arrivals: DataFrame, table: Table, quarantine: BatchTable,
     def handle(batch: DataFrame, batch_id: int) -> None:
         in_parallel(
             table.spark,
-            lambda: table.insert_new(silver.transactions(batch), ["txn_id"]),
+            lambda: table.insert_new(silver.transactions(batch), ["txn_id"], basis=batch),
             lambda: set_aside(batch.where(~silver.is_valid()), batch_id),
         )
 
