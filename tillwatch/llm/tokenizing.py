@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwatch.llm.batches import column_function, per_worker, slices
-from tillwatch.llm.words import Words, as_lists
+from tillwatch.llm.words import Words, as_lists, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
@@ -34,6 +34,10 @@ _SIMPLE_PROBES = ["The,", "Cat.", "ÉTÉ.", "straße,", "I", "a."]
 _REMEMBERED_WORDS = 500_000
 _REMEMBERED_LENGTH = 32
 
+# A tokenizer spends about as long on setting up a text as on a word, so new words go in lines with a mark after each.
+_WORDS_PER_LINE = 128
+_WORD_MARK = "~"
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer's file in ``folder``, by default the one in the variable ``TOKENIZER_DIR``."""
@@ -88,17 +92,22 @@ def word_by_word(encode: Callable[[list[str]], list[bytes]]) -> Encoder:
     if encode([_SPACING_PROBE]) != [b"".join(encode(_SPACING_PROBE.split()))]:
         return lambda texts: pa.array(encode(texts.to_pylist()), pa.binary())
     ignores_variants = encode(_SIMPLE_PROBES) == encode(_simplified(pa.array(_SIMPLE_PROBES)).to_pylist())
-    remembered: dict[str, bytes] = {}
+    encode_new = _in_lines(encode)
+    remembered = pa.record_batch({"word": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
     def recall(distinct: pa.Array) -> pa.Array:
-        spellings = distinct.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(remembered.get, spellings))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, encode([spellings[place] for place in missing])):
-            encoded[place] = ids
-            if len(remembered) < _REMEMBERED_WORDS and len(spellings[place]) <= _REMEMBERED_LENGTH:
-                remembered[spellings[place]] = ids
-        return pa.array(encoded, pa.binary())
+        nonlocal remembered
+        distinct = distinct.cast(pa.string())
+        # This way round, the hash table holds the few words at hand and not the whole memory.
+        places = pc.index_in(remembered["word"], distinct)
+        found, found_ids = places.drop_null().to_numpy(), remembered["ids"].filter(places.is_valid())
+        missing = np.delete(np.arange(len(distinct)), found)
+        words = distinct.take(missing)
+        new = pa.record_batch({"word": words, "ids": encode_new(words)})
+        if room := _REMEMBERED_WORDS - len(remembered):
+            short = new.filter(pc.less_equal(pc.utf8_length(words), _REMEMBERED_LENGTH))
+            remembered = pa.concat_batches([remembered, short[:room]])
+        return pa.concat_arrays([found_ids, new["ids"]]).take(np.argsort(np.concatenate([found, missing])))
 
     def recall_simplified(distinct: pa.Array) -> pa.Array:
         return _from_distinct_words(_simplified(distinct), recall)
@@ -129,6 +138,28 @@ def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> C
     return per_worker(spark, build)
 
 
+def _in_lines(encode: Callable[[list[str]], list[bytes]]) -> Encoder:
+    """An encoder of words that passes many as one text, and one by one wherever the marks would be ambiguous."""
+    mark = np.frombuffer(encode([_WORD_MARK])[0], ID_TYPE)
+
+    def one_by_one(words: pa.Array) -> pa.Array:
+        return pa.array(encode(words.to_pylist()), pa.binary())
+
+    def together(words: pa.Array) -> pa.Array:
+        has_mark = pc.match_substring(words, _WORD_MARK)
+        plain = pc.if_else(has_mark, "", words).to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(plain), _WORDS_PER_LINE)
+        lines = [f" {_WORD_MARK} ".join([*plain[start : start + _WORDS_PER_LINE], ""]) for start in starts]
+        ids = np.frombuffer(b"".join(encode(lines)), ID_TYPE)
+        ends = np.flatnonzero(ids == mark[0])
+        if len(ends) != len(words):
+            return one_by_one(words)
+        packed = packed_runs(np.delete(ids, ends), offsets_of(np.diff(ends, prepend=-1) - 1))
+        return pc.replace_with_mask(packed, has_mark, one_by_one(words.filter(has_mark)))
+
+    return together if len(mark) == 1 else one_by_one
+
+
 def _from_distinct_words(texts: pa.Array, encode_distinct: Encoder) -> pa.Array:
     words = Words.of(texts)
     ids, word_offsets = flat_ids(encode_distinct(words.distinct).take(words.codes))
