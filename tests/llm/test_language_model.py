@@ -9,6 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, prose, tuples, words_of
+from tillwatch.llm import language_model
+from tillwatch.llm.batches import SLICE_BYTES
 from tillwatch.llm.exchange import TALLY_SCHEMA, log_likelihood, move_gains, neighbours_of, tally_bigrams
 from tillwatch.llm.language_model import ClassModel, Recipe, fit_language_model, score_texts
 from tillwatch.llm.words import Words
@@ -83,6 +85,28 @@ def test_bigrams_of_many_tasks_add_up_through_a_tree_of_merges(spark):
     assert found == Counter(pairs) + Counter((second, units + first) for first, second in pairs)
 
 
+def test_a_task_sends_its_bigrams_in_small_batches():
+    units, draw = 30_000, np.random.default_rng(1)
+    streams = [np.append(draw.integers(1, units, 299_999), 0) for _ in range(5)]
+    batches = list(tally_bigrams(streams, units))
+    assert sum(batch["counts"].flatten().to_numpy().sum() for batch in batches) == 2 * 5 * 300_000
+    assert max(batch.nbytes for batch in batches) < SLICE_BYTES
+
+
+def test_texts_reach_the_counting_in_small_batches_and_the_session_stays_as_it_was(spark, monkeypatch):
+    def split_small(batches):
+        for batch in batches:
+            if batch.nbytes > 2 * SLICE_BYTES:
+                raise MemoryError(f"A batch has {batch.nbytes} bytes.")
+            yield Words.of(batch["text"])
+
+    monkeypatch.setattr(language_model, "_split", split_small)
+    docs, settings = spark.range(0, 300, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 8000) AS text"), spark.conf
+    before = settings.getAll
+    assert fit_language_model(docs, Recipe(classes=2, rounds=0)).train_tokens == 300 * 8_001
+    assert settings.getAll == before
+
+
 def test_the_gain_of_a_move_is_the_change_in_likelihood():
     draw = np.random.default_rng(1)
     stream, assignment = draw.integers(0, 9, 400), draw.integers(0, 4, 9)

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.batches import releasing_memory
 from tillwatch.llm.words import as_lists, offsets_of
 from tillwatch.sources.scratch import materialize
 
@@ -24,6 +25,9 @@ TALLY_SCHEMA = "block long, cells array<long>, counts array<long>"
 _BLOCKS = 256
 _PENDING_CELLS = 2_000_000
 
+# Working on cells and sending them takes several copies of each, so that is done for about this many at a time.
+_WORKING_CELLS = 100_000
+
 Tally = tuple[np.ndarray, np.ndarray]
 
 
@@ -40,11 +44,12 @@ def tally_bigrams(streams: Iterable[np.ndarray], units: int) -> Iterator[pa.Reco
         predecessors = _slot(stream, units) * 2 * units + units + before
         return np.unique(np.concatenate([followers, predecessors]), return_counts=True)
 
+    block_cells = 2 * units * _block_size(units)
     for portion in _portions(map(cells_of, streams)):
-        cells, counts = _merged(portion)
-        blocks, sizes = np.unique(cells // (2 * units * _block_size(units)), return_counts=True)
-        offsets = offsets_of(sizes)
-        yield pa.record_batch({"block": blocks, "cells": as_lists(cells, offsets), "counts": as_lists(counts, offsets)})
+        for cells, counts in _merged_by_blocks(portion, block_cells):
+            blocks, sizes = np.unique(cells // block_cells, return_counts=True)
+            lists = [as_lists(values, offsets_of(sizes)) for values in (cells, counts)]
+            yield pa.record_batch([blocks, *lists], ["block", "cells", "counts"])
 
 
 def neighbours_of(tallies: DataFrame, units: int, fan_in: int = 64) -> DataFrame:
@@ -91,9 +96,10 @@ def cluster(neighbours: DataFrame, units: int, classes: int, rounds: int) -> tup
 def class_bigrams(neighbours: DataFrame, assignment: np.ndarray, classes: int) -> np.ndarray:
     """How often each class follows each other. The table is bounded, and so is the number of tasks that report."""
 
+    @releasing_memory
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(classes * classes)
-        for batch in batches:
+        for batch in _few_rows(batches):
             others, counts = batch["neighbours"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()
             own = np.repeat(assignment[batch["unit"].to_numpy()], batch["neighbours"].value_lengths())
             follows = others < len(assignment)
@@ -133,6 +139,7 @@ def move_gains(bigrams: np.ndarray, current: int, after: np.ndarray, before: np.
 def _after_moves(neighbours: DataFrame, assignment: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
     units, classes = len(assignment), len(bigrams)
 
+    @releasing_memory
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sided = np.concatenate([assignment, assignment + classes])
         for batch in batches:
@@ -165,13 +172,35 @@ def _slot(unit: np.ndarray, units: int) -> np.ndarray:
     return unit % _BLOCKS * _block_size(units) + unit // _BLOCKS
 
 
+def _working_ranges(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of items with so many cells each, for about :data:`_WORKING_CELLS` in a range."""
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // _WORKING_CELLS, prepend=-1))
+    return zip(starts, [*starts[1:], len(sizes)])
+
+
+def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are bounded by the length of their ``counts``."""
+    for batch in batches:
+        yield from (batch[start:end] for start, end in _working_ranges(batch["counts"].value_lengths().to_numpy()))
+
+
+def _merged_by_blocks(tallies: list[Tally], block_cells: int) -> Iterator[Tally]:
+    """The sum of sorted tallies, a few whole blocks at a time."""
+    bounds = np.array([np.searchsorted(cells, np.arange(_BLOCKS + 1) * block_cells) for cells, _ in tallies])
+    for first, end in _working_ranges(np.diff(bounds.sum(axis=0))):
+        parts = [slice(own[first], own[end]) for own in bounds]
+        if any(part.start < part.stop for part in parts):
+            yield _merged([(cells[part], counts[part]) for (cells, counts), part in zip(tallies, parts)])
+
+
 def _portions(tallies: Iterable[Tally]) -> Iterator[list[Tally]]:
+    """Lists of tallies, each of which is emptied before the next one is gathered."""
     portion: list[Tally] = []
     for tally in tallies:
         portion.append(tally)
         if sum(len(cells) for cells, _ in portion) >= _PENDING_CELLS:
             yield portion
-            portion = []
+            portion.clear()
     if portion:
         yield portion
 
@@ -179,7 +208,7 @@ def _portions(tallies: Iterable[Tally]) -> Iterator[list[Tally]]:
 def _total(batches: Iterable[pa.RecordBatch]) -> Tally:
     """The sum of one or more rows of tallies, of which only a portion is held at a time."""
     total: list[Tally] = []
-    parts = ((batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy()) for batch in batches)
+    parts = ((rows["cells"].flatten().to_numpy(), rows["counts"].flatten().to_numpy()) for rows in _few_rows(batches))
     for portion in _portions(parts):
         total = [_merged(total + portion)]
     return total[0]

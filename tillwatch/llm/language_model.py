@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.batches import column_function, record, slices
+from tillwatch.llm.batches import column_function, record, releasing_memory, slices, small_batches
 from tillwatch.llm.exchange import END, TALLY_SCHEMA, cluster, neighbours_of, tally_bigrams
 from tillwatch.llm.frames import texts_of
 from tillwatch.llm.words import Words, as_lists, offsets_of, run_sums
@@ -116,19 +116,22 @@ def fit_language_model(docs: DataFrame, recipe: Recipe = Recipe()) -> ClassModel
     """Count all words and bigrams of all texts, and cluster. Repeated rows count each time, and null is empty."""
     texts = texts_of(docs).select("text")
 
+    @releasing_memory
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _split(batches):
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 
     tallies = texts.mapInArrow(count_words, "word string, count long")
-    word_counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        word_counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     vocabulary, unit_words = _vocabulary(word_counts, recipe)
 
+    @releasing_memory
     def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         streams = (_with_ends(vocabulary.look_up(words)[0], words) for words in _split(batches))
         return tally_bigrams(streams, vocabulary.units)
 
-    with short_lived():
+    with short_lived(), small_batches(docs.sparkSession):
         neighbours = neighbours_of(texts.mapInArrow(count_bigrams, TALLY_SCHEMA), vocabulary.units)
         unit_classes, class_bigrams = cluster(neighbours, vocabulary.units, recipe.classes, recipe.rounds)
     class_words = np.bincount(unit_classes, unit_words, recipe.classes)
@@ -161,7 +164,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     fields = "n_tokens long, known long, base double, score double, rare array<string>"
     sums = column_function(settle_frequent, fields)("text").alias("sums")
     numbered = texts_of(docs).select("doc_id", F.monotonically_increasing_id().alias("row"), sums)
-    partial = materialize(numbered.select("doc_id", "row", "sums.*"))
+    with small_batches(docs.sparkSession):
+        partial = materialize(numbered.select("doc_id", "row", "sums.*"))
 
     count = F.col("count")
     rare = (
