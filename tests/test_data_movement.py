@@ -12,6 +12,7 @@ from tests.support.rows import Feed, arrival, arrivals, at, cut, frame, lose_las
 from tillwatch import schemas
 from tillwatch.jobs import live, silver
 from tillwatch.operators import keyed, sieve
+from tillwatch.operators.timeline import Timeline, so_far
 from tillwatch.plans import features, messages, windows
 from tillwatch.plans.silver import transactions
 from tillwatch.session import shuffle_partitions
@@ -20,6 +21,8 @@ from tillwatch.sources.inputs import Inputs
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Table
 from tillwatch.streaming import memory, scoring
+from tillwatch.streaming.archive import HISTORY_BATCH
+from tillwatch.streaming.live_features import LiveFeatures
 
 
 @pytest.fixture(autouse=True)
@@ -61,6 +64,22 @@ def test_live_scoring_joins_a_batch_with_few_of_the_ids_seen_before(spark, lakeh
     assert max(joined) < 200
 
 
+def test_the_arrivals_of_a_busy_key_are_not_shuffled_once_for_each_block(spark):
+    rows = spark.range(1_000).selectExpr("0 AS key", "-id AS time", "id")
+    by_key = Timeline(["key"], ["time", "id"])
+    measured = by_key.on_arrival(rows.limit(0), rows, ["id"], F.lit(True), seen=so_far(F.sum, F.lit(1)))
+    assert values_of(measured, "seen", "id") == [1] * 1_000
+    assert rows_shuffled(measured) <= 2_000
+
+
+def test_only_busy_days_are_stored_both_as_events_and_as_totals(spark, tmp_path):
+    quiet = [arrival(day, event_time=at(days=-day)) for day in range(1, 51)]
+    busy = [arrival(100 + second, event_time=at(seconds=second)) for second in range(20)]
+    LiveFeatures(spark, str(tmp_path)).add(frame(spark, quiet + busy), HISTORY_BATCH)
+    for past in ("customers", "merchants"):
+        assert spark.read.parquet(f"{tmp_path}/{past}/history").count() == len(quiet + busy) + 1
+
+
 def test_only_repeated_keys_are_shuffled_to_find_each_first_row(spark, monkeypatch):
     rows = spark.range(5_000).selectExpr("id", "CASE WHEN id >= 200 THEN id WHEN id >= 5 THEN id % 40 END AS key")
     ranked, first_per_key = [], keyed.first_per_key
